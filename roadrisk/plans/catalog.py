@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadrisk.plans import dashboard
+from roadrisk.plans import dashboard, features
 
 QUERIES = {
     "driver_premium_dashboard": dashboard.driver_premium_dashboard,
@@ -24,4 +24,24 @@ QUERIES = {
     "event_rate_table": dashboard.event_rate_table,
     "sample_points": dashboard.sample_points,
     "risk_roster": dashboard.risk_roster,
+    "ingest_points": features.ingest_points,
+    "approx_point_caps": features.approx_point_caps,
+    "event_flags": features.event_flags,
+    "derive_acceleration": features.derive_acceleration,
+    "driver_features": features.driver_features,
+    "event_rates": features.event_rates,
+    "clean_labels": features.clean_labels,
+    "clean_profiles": features.clean_profiles,
+    "clean_vehicles": features.clean_vehicles,
+    "age_flags": features.age_flags,
+    "claim_rollup": features.claim_rollup,
+    "trip_summary": features.trip_summary,
+    "cell_coverage": features.cell_coverage,
+    "join_vehicles": features.join_vehicles,
+    "area_exposure": features.area_exposure,
+    "build_driver_features": features.build_driver_features,
+    "normalize_scores": features.normalize_scores,
+    "upsert_scores": features.upsert_scores,
+    "score_distribution": features.score_distribution,
+    "quality_gates": features.quality_gates,
 }

@@ -22,6 +22,15 @@ def duck(sql: str, base_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _missing(v) -> bool:
+    if v is None or v is pd.NaT:
+        return True
+    try:
+        return bool(pd.isna(v))
+    except (TypeError, ValueError):
+        return False
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -37,8 +46,8 @@ def _sort_key(df: pd.DataFrame) -> pd.DataFrame:
     keys = pd.DataFrame(index=df.index)
     for c in df.columns:
         s = df[c]
-        if pd.api.types.is_float_dtype(s):
-            keys[c] = s.round(6).fillna(-1e300)
+        if pd.api.types.is_numeric_dtype(s) and not pd.api.types.is_bool_dtype(s):
+            keys[c] = s.astype(float).round(6).fillna(-1e300)
         else:
             keys[c] = s.astype(str)
     return keys
@@ -63,8 +72,8 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, rtol: float = 1e-9, atol:
             assert len(bad) == 0, f"column {c}: {len(bad)} mismatches, first rows\n" \
                 f"{got.iloc[bad[:5]]}\n{exp.iloc[bad[:5]]}"
         else:
-            gl = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in g]
-            el = [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in e]
+            gl = [None if _missing(v) else v for v in g]
+            el = [None if _missing(v) else v for v in e]
             gl = [bool(v) if isinstance(v, (np.bool_,)) else v for v in gl]
             el = [bool(v) if isinstance(v, (np.bool_,)) else v for v in el]
             mism = [i for i, (a, b) in enumerate(zip(gl, el)) if a != b]
