@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadrisk.plans import dashboard, features
+from roadrisk.plans import dashboard, evaluation, features, portfolio
 
 QUERIES = {
     "driver_premium_dashboard": dashboard.driver_premium_dashboard,
@@ -44,4 +44,30 @@ QUERIES = {
     "upsert_scores": features.upsert_scores,
     "score_distribution": features.score_distribution,
     "quality_gates": features.quality_gates,
+    "pricing_inputs": portfolio.pricing_inputs,
+    "quote_premiums": portfolio.quote_premiums,
+    "quote_breakdown": portfolio.quote_breakdown,
+    "quote_batch": portfolio.quote_batch,
+    "portfolio_stats": portfolio.portfolio_stats,
+    "tier_distribution": portfolio.tier_distribution,
+    "premium_extremes": portfolio.premium_extremes,
+    "probability_tiers": portfolio.probability_tiers,
+    "expected_loss": portfolio.expected_loss,
+    "loss_ratio_calibration": portfolio.loss_ratio_calibration,
+    "segment_analysis": portfolio.segment_analysis,
+    "cumulative_curves": portfolio.cumulative_curves,
+    "proxy_risk_loss": portfolio.proxy_risk_loss,
+    "quintile_multiplier": portfolio.quintile_multiplier,
+    "exposure_rollup": portfolio.exposure_rollup,
+    "premium_waterfall": portfolio.premium_waterfall,
+    "ml_pricer": portfolio.ml_pricer,
+    "threshold_f1": evaluation.threshold_f1,
+    "threshold_youden": evaluation.threshold_youden,
+    "threshold_cost": evaluation.threshold_cost,
+    "classification_metrics": evaluation.classification_metrics,
+    "calibrate_isotonic": evaluation.calibrate_isotonic,
+    "calibrate_sigmoid": evaluation.calibrate_sigmoid,
+    "calibration_curve": evaluation.calibration_curve,
+    "decile_lift": evaluation.decile_lift,
+    "monotonicity": evaluation.monotonicity,
 }
