@@ -125,6 +125,10 @@ class ModelConfig:
     select_features: bool = True
     include_gender: bool = False
     include_boosted: bool = True
+    # The training job fits each family 20 times (out-of-fold and calibration
+    # folds); 400 sequential boosting rounds per fit make the boosted family
+    # opt-in there.
+    boosted_in_training: bool = False
     calibrate: bool = True
     max_onehot_levels: int = 16
     # Logistic regression

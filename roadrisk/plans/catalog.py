@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadrisk.plans import dashboard, evaluation, features, portfolio
+from roadrisk.plans import dashboard, evaluation, features, modeling, portfolio
 
 QUERIES = {
     "driver_premium_dashboard": dashboard.driver_premium_dashboard,
@@ -70,4 +70,26 @@ QUERIES = {
     "calibration_curve": evaluation.calibration_curve,
     "decile_lift": evaluation.decile_lift,
     "monotonicity": evaluation.monotonicity,
+    "driver_split": modeling.driver_split,
+    "guarded_threshold": modeling.guarded_threshold,
+    "claims_label": modeling.claims_label,
+    "behavior_label": modeling.behavior_label,
+    "label_cascade": modeling.label_cascade,
+    "composite_label": modeling.composite_label,
+    "ordinal_encode": modeling.ordinal_encode,
+    "one_hot": modeling.one_hot,
+    "standardize": modeling.standardize,
+    "select_features": modeling.select_features,
+    "split_hygiene": modeling.split_hygiene,
+    "feature_psi": modeling.feature_psi,
+    "train_logistic": modeling.train_logistic,
+    "train_forest": modeling.train_forest,
+    "train_boosted": modeling.train_boosted,
+    "out_of_fold": modeling.out_of_fold,
+    "train_risk_models": modeling.train_risk_models,
+    "feature_importance": modeling.feature_importance,
+    "score_drivers": modeling.score_drivers,
+    "rescore_from_bundle": modeling.rescore_from_bundle,
+    "score_and_quote": modeling.score_and_quote,
+    "severity_model": modeling.severity_model,
 }
