@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from roadrisk.plans import dashboard, evaluation, features, modeling, portfolio
+from roadrisk.streaming import ingest as streaming
 
 QUERIES = {
     "driver_premium_dashboard": dashboard.driver_premium_dashboard,
@@ -92,4 +93,7 @@ QUERIES = {
     "rescore_from_bundle": modeling.rescore_from_bundle,
     "score_and_quote": modeling.score_and_quote,
     "severity_model": modeling.severity_model,
+    "stream_ingest_points": streaming.stream_ingest_points,
+    "stream_trip_summary": streaming.stream_trip_summary,
+    "stream_driver_daily_events": streaming.stream_driver_daily_events,
 }

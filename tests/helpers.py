@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -31,6 +32,15 @@ def _missing(v) -> bool:
         return False
 
 
+def _plain(v):
+    """Missing -> None; calendar dates -> Timestamps, so both engines' dates compare."""
+    if _missing(v):
+        return None
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
+    return v
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -38,7 +48,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
         if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif s.dtype == object:
-            out[c] = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else v)
+            out[c] = s.map(_plain)
     return out
 
 
