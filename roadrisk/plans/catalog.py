@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadrisk.plans import dashboard, evaluation, features, modeling, portfolio
+from roadrisk.plans import dashboard, evaluation, features, modeling, portfolio, refresh
 from roadrisk.streaming import ingest as streaming
 
 QUERIES = {
@@ -96,4 +96,6 @@ QUERIES = {
     "stream_ingest_points": streaming.stream_ingest_points,
     "stream_trip_summary": streaming.stream_trip_summary,
     "stream_driver_daily_events": streaming.stream_driver_daily_events,
+    "upsert_driver_features": refresh.upsert_driver_features,
+    "daily_risk_refresh": refresh.daily_risk_refresh,
 }
