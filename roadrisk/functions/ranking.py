@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadrisk.functions.columns import edges_below
 
 DEFAULT_BUCKETS = 64
 
@@ -35,7 +34,10 @@ def numeric_bucket(column: str | Column, edges: Sequence[float]) -> Column:
     if not edges:
         return F.lit(0)
     c = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(edges_below(c, F.array(*[F.lit(float(e)) for e in edges])), F.lit(0))
+    # A sum of comparisons rather than a lambda over an array: the bucket is a
+    # grouping key, and plain expressions keep it resolvable after aggregation.
+    below = [F.when(c > F.lit(float(e)), F.lit(1)).otherwise(F.lit(0)) for e in edges]
+    return sum(below[1:], below[0])
 
 
 def hex_bucket(hex_col: str | Column, digits: int = 2) -> Column:

@@ -117,11 +117,13 @@ def ranking_metrics(sd: DataFrame) -> DataFrame:
     """One row: ROC AUC (ties count half) and average precision; null with one class."""
     curve = threshold_curve(sd)
     auc_term = F.col("pos") * ((F.col("n_neg") - F.col("fp")) + F.lit(0.5) * F.col("neg"))
-    ap_term = (F.col("pos") / F.col("n_pos").cast("double")) * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    ap_term = (F.try_divide(F.col("pos").cast("double"), F.col("n_pos").cast("double"))
+               * F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")))
     agg = curve.agg(F.sum(auc_term).alias("_auc"), F.sum(ap_term).alias("_ap"),
                     F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"))
     two = (F.col("n_pos") > 0) & (F.col("n_neg") > 0)
-    return agg.select(F.when(two, F.col("_auc") / (F.col("n_pos") * F.col("n_neg")).cast("double")).alias("roc_auc"),
+    return agg.select(F.when(two, F.try_divide(F.col("_auc"), (F.col("n_pos") * F.col("n_neg")).cast("double")))
+                      .alias("roc_auc"),
                       F.when(two, F.col("_ap")).alias("average_precision"))
 
 
