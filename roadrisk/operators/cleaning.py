@@ -75,15 +75,22 @@ def apply_caps(rows: DataFrame, caps: DataFrame) -> DataFrame:
 
 
 def clean_points(points: DataFrame, cfg: CleaningConfig = CleaningConfig(),
-                 caps: DataFrame | None = None) -> DataFrame:
+                 caps: DataFrame | None = None, materialize: bool = True) -> DataFrame:
     """The clean points table.
 
     Order: conform IDs, drop exact duplicates, drop null keys and null or
     negative speeds, cap speed at its 99th percentile, clip accel to its 1st and
     99th percentiles (null stays null), keep valid coordinates.
     ``caps`` overrides the fitted bounds (for example approximate or stored ones).
+
+    The caps and the capped rows both read the deduplicated rows. Spark pushes
+    the coordinate filter below the dedup on one side only, so the two sides
+    would not share the dedup shuffle; ``materialize`` checkpoints the
+    deduplicated rows once to the shared checkpoint folder instead.
     """
     rows = valid_speed_rows(points.select(*POINT_COLUMNS))
+    if caps is None and materialize:
+        rows = rows.checkpoint()
     caps = point_caps(rows, cfg) if caps is None else caps
     return valid_coordinates(apply_caps(rows, caps))
 

@@ -80,7 +80,7 @@ class FeatureStore:
         (batch.select(*clean_ops.POINT_COLUMNS).write.mode("overwrite")
          .parquet(f"{self.root}/points/batch={batch_id}"))
         received = self.spark.read.parquet(f"{self.root}/points").select(*clean_ops.POINT_COLUMNS)
-        rows = clean_ops.valid_speed_rows(received)
+        rows = clean_ops.valid_speed_rows(received).checkpoint()
         caps_row = clean_ops.point_caps(rows, self.ccfg).first().asDict()
         caps = self.spark.createDataFrame([caps_row], "speed_cap double, accel_low double, accel_high double")
         clean = clean_ops.valid_coordinates(clean_ops.apply_caps(rows, caps))
