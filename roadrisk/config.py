@@ -130,6 +130,8 @@ class ModelConfig:
     # opt-in there.
     boosted_in_training: bool = False
     calibrate: bool = True
+    # Calibration map fitted per fold: "isotonic" or "sigmoid" (Platt scaling).
+    calibration: str = "isotonic"
     max_onehot_levels: int = 16
     # Logistic regression
     lr_max_iter: int = 1000

@@ -141,6 +141,23 @@ def _prob(model, df: DataFrame, tag: str) -> DataFrame:
         f"_prob_{tag}", f"_raw_{tag}", f"_pred_{tag}")
 
 
+@dataclass(frozen=True)
+class PlattMap:
+    """Sigmoid calibration map q(s) = 1 / (1 + exp(a * s + b))."""
+    a: float
+    b: float
+
+    def apply(self, s) -> F.Column:
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(self.a) * s + F.lit(self.b)))
+
+
+class IdentityMap:
+    """No calibration: the base model's probability as is."""
+
+    def apply(self, s) -> F.Column:
+        return s
+
+
 @dataclass
 class Calibrated:
     """k (base model, isotonic map) pairs; the probability is their mean."""
@@ -149,25 +166,45 @@ class Calibrated:
 
     def predict(self, df: DataFrame, out: str = "probability") -> DataFrame:
         tags = []
-        for i, (base, iso) in enumerate(self.pairs):
+        for i, (base, cal) in enumerate(self.pairs):
             s, c = f"_s{i}", f"_c{i}"
             df = _prob(base, df, s)
-            m = iso.copy()
-            m.setFeaturesCol(s).setPredictionCol(c)
-            df = m.transform(df).drop(s)
+            if isinstance(cal, (PlattMap, IdentityMap)):
+                df = df.withColumn(c, cal.apply(F.col(s))).drop(s)
+            else:
+                m = cal.copy()
+                m.setFeaturesCol(s).setPredictionCol(c)
+                df = m.transform(df).drop(s)
             tags.append(c)
         mean = sum((F.col(t) for t in tags[1:]), F.col(tags[0])) / F.lit(float(len(tags)))
         return df.withColumn(out, F.least(F.greatest(mean, F.lit(0.0)), F.lit(1.0))).drop(*tags)
 
     def save(self, path: str) -> None:
-        for i, (base, iso) in enumerate(self.pairs):
+        for i, (base, cal) in enumerate(self.pairs):
             base.write().overwrite().save(f"{path}/fold_{i}/base")
-            iso.write().overwrite().save(f"{path}/fold_{i}/iso")
+            if isinstance(cal, PlattMap):
+                spark = SparkSession.getActiveSession()
+                _write_text(spark, f"{path}/fold_{i}/platt.json", json.dumps({"a": cal.a, "b": cal.b}))
+            elif isinstance(cal, IdentityMap):
+                _write_text(SparkSession.getActiveSession(), f"{path}/fold_{i}/identity.json", "{}")
+            else:
+                cal.write().overwrite().save(f"{path}/fold_{i}/iso")
 
     @staticmethod
-    def load(name: str, path: str, k: int) -> "Calibrated":
-        pairs = [(_LOADERS[name].load(f"{path}/fold_{i}/base"),
-                  IsotonicRegressionModel.load(f"{path}/fold_{i}/iso")) for i in range(k)]
+    def load(name: str, path: str, k: int, method: str = "isotonic") -> "Calibrated":
+        spark = SparkSession.getActiveSession()
+        pairs = []
+        for i in range(k):
+            base = _LOADERS[name].load(f"{path}/fold_{i}/base")
+            if method == "sigmoid":
+                d = json.loads(_read_text(spark, f"{path}/fold_{i}/platt.json"))
+                cal = PlattMap(d["a"], d["b"])
+            elif method == "none":
+                _read_text(spark, f"{path}/fold_{i}/identity.json")
+                cal = IdentityMap()
+            else:
+                cal = IsotonicRegressionModel.load(f"{path}/fold_{i}/iso")
+            pairs.append((base, cal))
         return Calibrated(name, pairs)
 
     def importances(self, n_features: int) -> list[float]:
@@ -185,9 +222,13 @@ def _fit_fold(train: DataFrame, folds: DataFrame, f: int, name: str, cfg: ModelC
     j = train.join(folds.select("user_id", "fold"), "user_id")
     fit_part, cal_part = j.filter(F.col("fold") != f), j.filter(F.col("fold") == f)
     base = fit_base(fit_part, name, cfg)
+    if not cfg.calibrate:
+        return base, IdentityMap()
     scored = _prob(base, cal_part.select("features", "label"), "_s")
-    iso = ev.fit_isotonic(scored.select(F.col("_s").alias("p"), F.col("label").alias("y")))
-    return base, iso
+    py = scored.select(F.col("_s").alias("p"), F.col("label").alias("y"))
+    if cfg.calibration == "sigmoid":
+        return base, PlattMap(*ev.fit_sigmoid(py))
+    return base, ev.fit_isotonic(py)
 
 
 def fit_calibrated(train: DataFrame, name: str, k: int, cfg: ModelConfig, salt: str = "cal",
@@ -303,6 +344,7 @@ def save_bundle(trained: Trained, path: str, cfg: ModelConfig) -> None:
         model.save(f"{path}/models/{name}")
     meta = {"best_model": trained.best, "thresholds": trained.thresholds,
             "models": list(trained.models), "folds": cfg.calibration_folds,
+            "calibration": cfg.calibration if cfg.calibrate else "none",
             "label_source": p.label_source,
             "metrics": [r.asDict() for r in trained.comparison.collect()]}
     prep = {"entries": [list(e) for e in p.entries], "scaler": p.scaler.to_json(),
@@ -381,13 +423,15 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
     meta = json.loads(_read_text(spark, f"{path}/metadata.json"))
     prep = json.loads(_read_text(spark, f"{path}/prep.json"))
     models = {}
+    method = meta.get("calibration", "isotonic")
+    cal_part = {"sigmoid": "platt.json", "none": "identity.json"}.get(method, "iso")
     for name in meta["models"]:
         for i in range(meta["folds"]):
-            for part in ("base", "iso"):
+            for part in ("base", cal_part):
                 if not _fs(spark, f"{path}/models/{name}/fold_{i}/{part}")[1].exists(
                         _fs(spark, f"{path}/models/{name}/fold_{i}/{part}")[0]):
                     raise FileNotFoundError(f"incomplete model bundle at {path}: {name} fold {i} {part}")
-        models[name] = Calibrated.load(name, f"{path}/models/{name}", meta["folds"])
+        models[name] = Calibrated.load(name, f"{path}/models/{name}", meta["folds"], method)
     return Bundle(meta, prep, models)
 
 

@@ -66,3 +66,16 @@ def test_incomplete_bundle_is_an_error(spark):
     import pytest
     with pytest.raises(FileNotFoundError):
         mdl.load_bundle(spark, tempfile.mkdtemp(prefix="run-empty-"))
+
+
+def test_sigmoid_calibrated_bundle_reloads(spark, small_dir):
+    cfg = ModelConfig(rf_trees=10, folds=2, calibration_folds=2, inner_calibration_folds=2,
+                      calibration="sigmoid")
+    feats = build_driver_features(spark, small_dir)
+    trained = mdl.train_models(mdl.prepare(feats, cfg), cfg)
+    path = tempfile.mkdtemp(prefix="run-bundle-") + "/bundle"
+    mdl.save_bundle(trained, path, cfg)
+    labelled = mdl.label_rows(feats)
+    a = mdl.load_bundle(spark, path).score(labelled)
+    assert a.exceptAll(mdl.load_bundle(spark, path).score(labelled)).count() == 0
+    assert a.filter((F.col("risk_probability") < 0) | (F.col("risk_probability") > 1)).count() == 0
