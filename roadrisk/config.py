@@ -175,3 +175,55 @@ class StreamConfig:
     late_days: int = 21
     max_files_per_trigger: int | None = None
     extra_options: dict = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class WaterfallRules:
+    """Rule-based trip premium: step weights, brackets, loadings and clamp."""
+    name: str = "v2"
+    risk_weight: float = 0.40
+    usage_weight: float = 0.25
+    behavior_weight: float = 0.20
+    demographic_weight: float = 0.15
+    # Annualised mileage brackets (upper bound inclusive) and factor above the last.
+    mileage: tuple = ((5000, 0.88), (10000, 0.96), (15000, 1.00), (20000, 1.08), (30000, 1.18))
+    mileage_above: float = 1.35
+    long_trip_s: float = 3600.0
+    long_trip_delta: float = 0.05
+    short_trip_s: float = 900.0
+    short_trip_delta: float = -0.03
+    # Behaviour on shares (v2) or on event counts capped at the given counts (v1).
+    behavior_on_counts: bool = False
+    speeding_delta: float = 0.18
+    speeding_cap: float = 10.0
+    braking_delta: float = 0.12
+    braking_cap: float = 5.0
+    night_share: float = 0.20
+    night_delta: float = 0.05
+    dry_share: float = 0.10
+    dry_delta: float = -0.03
+    # Age bands [lo, hi) and their factors.
+    age_factors: tuple = ((18, 25, 1.40), (25, 35, 1.10), (35, 50, 0.95), (50, 65, 1.00), (65, 1000, 1.15))
+    # Vehicle age bands [lo, hi) and factors, applied at ``vehicle_weight``.
+    vehicle_factors: tuple = ((0, 3, 0.92), (3, 7, 1.00), (7, 12, 1.08), (12, 20, 1.18), (20, 100, 1.28))
+    vehicle_weight: float = 0.10
+    safety_step: float = 0.02
+    # (threshold, factor, weight) for crime, accident and repair-cost indices.
+    crime: tuple = (70.0, 1.12, 0.05)
+    accident: tuple = (130.0, 1.15, 0.05)
+    repair: tuple = (1.20, 1.08, 0.03)
+    market: tuple = (0.97, 1.03, 1.02)
+    clamp: tuple = (0.55, 2.10)
+
+
+WATERFALL_V2 = WaterfallRules()
+# The earlier rule set: fixed risk edges, other mileage and vehicle factors,
+# behaviour on event counts, larger area loadings, other market factors.
+WATERFALL_V1 = WaterfallRules(
+    name="v1",
+    mileage=((5000, 0.85), (10000, 0.95), (15000, 1.00), (20000, 1.10), (25000, 1.25)),
+    mileage_above=1.50, behavior_on_counts=True, speeding_delta=0.15, braking_delta=0.10,
+    dry_delta=-0.05,
+    vehicle_factors=((0, 3, 0.90), (3, 7, 1.00), (7, 12, 1.10), (12, 20, 1.25)),
+    crime=(70.0, 1.15, 0.05), accident=(130.0, 1.20, 0.05), repair=(1.20, 1.10, 0.03),
+    market=(0.95, 1.03, 1.05), clamp=(0.60, 2.00))

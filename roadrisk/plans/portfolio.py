@@ -16,7 +16,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.config import ActuarialConfig, FeatureConfig, PricingConfig
+from roadrisk.config import WATERFALL_V2, FeatureConfig, PricingConfig, WaterfallRules
 from roadrisk.operators import actuarial as act_ops
 from roadrisk.operators import aggregates as agg_ops
 from roadrisk.operators import cleaning as clean_ops
@@ -170,12 +170,12 @@ def exposure_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pricing_trip_features(spark: SparkSession, base_dir: str,
-                          cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
+                          cfg: FeatureConfig = FeatureConfig(), fitted: bool = True) -> DataFrame:
     """Trip-grain actuarial inputs: exposure, behaviour shares, driver and vehicle, area."""
     t = Tables(spark, base_dir)
     clean, trips, vehicles = _trip_frames(spark, base_dir, cfg)
     proxy = act_ops.proxy_risk_loss(trips, act_ops.driver_safety(vehicles))
-    mult = act_ops.quintile_multiplier(proxy).select("trip_id", "risk_multiplier")
+    mult = act_ops.quintile_multiplier(proxy, fitted).select("trip_id", "risk_multiplier")
     profiles = clean_ops.clean_profiles(t.driver_profile, cfg)
     # One profile per driver: the row with the smallest policy_id.
     prof = (profiles.groupBy("user_id").agg(F.min(F.struct(
@@ -188,7 +188,7 @@ def pricing_trip_features(spark: SparkSession, base_dir: str,
     return (trips.join(proxy.select("trip_id", "safety_index", "expected_loss"), "trip_id")
             .join(mult, "trip_id")
             .join(prof, "user_id", "left").join(veh, "user_id", "left").join(area, "user_id", "left")
-            .select("trip_id", "user_id", "miles", "duration_sec",
+            .select("trip_id", "user_id", "miles", "duration_sec", "points",
                     F.col("over_limit_share").alias("over_limit"),
                     F.col("brake_share").alias("harsh_brakes"),
                     F.col("night_share").alias("night"), F.col("rain_share").alias("rain"),
@@ -197,8 +197,11 @@ def pricing_trip_features(spark: SparkSession, base_dir: str,
                     "safety_index", "expected_loss", "risk_multiplier"))
 
 
-def premium_waterfall(spark: SparkSession, base_dir: str, base: float = 1200.0) -> DataFrame:
-    return act_ops.premium_waterfall(pricing_trip_features(spark, base_dir), base)
+def premium_waterfall(spark: SparkSession, base_dir: str, base: float = 1200.0,
+                      rules: WaterfallRules = WATERFALL_V2) -> DataFrame:
+    """Rule-based trip premium; the earlier rule set (``WATERFALL_V1``) uses fixed risk edges."""
+    feats = pricing_trip_features(spark, base_dir, fitted=rules.name != "v1")
+    return act_ops.premium_waterfall(feats, base, rules)
 
 
 ML_PRICER_FEATURES = ["miles", "duration_sec", "over_limit", "harsh_brakes", "night", "rain",
