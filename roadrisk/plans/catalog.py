@@ -98,4 +98,5 @@ QUERIES = {
     "stream_driver_daily_events": streaming.stream_driver_daily_events,
     "upsert_driver_features": refresh.upsert_driver_features,
     "daily_risk_refresh": refresh.daily_risk_refresh,
+    "expected_loss_modelled": modeling.expected_loss_modelled,
 }

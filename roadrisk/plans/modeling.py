@@ -17,14 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.config import LabelConfig, ModelConfig, PricingConfig, PricingDefaults
+from roadrisk.operators import actuarial as act_ops
+from roadrisk.operators import cleaning as clean_ops
 from roadrisk.operators import encoding as enc
 from roadrisk.operators import labels as lab
 from roadrisk.operators import models as mdl
 from roadrisk.operators import pricing as price_ops
+from roadrisk.operators import scoring as score_ops
 from roadrisk.operators import validation as valid_ops
 from roadrisk.plans.features import build_driver_features
 from roadrisk.plans.portfolio import DEFAULT_QUOTED_AT
 from roadrisk.sources.sinks import write_table
+from roadrisk.sources.tables import Tables
 from roadrisk.session import ensure_checkpoint_dir, work_path
 
 LABEL_COLUMNS = ["user_id", "vehicle_id", "split"]
@@ -269,17 +273,27 @@ def quote_scored(scored: DataFrame, quoted_at: str, cfg: PricingConfig = Pricing
                     "monthly_premium", "pricing_tier", "behavioral_factor", "traditional_factor"))
 
 
-def severity_model(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig(),
-                   out_path: str | None = None) -> DataFrame:
-    """Linear severity model on claimant rows (log1p of cost per claim); fit quality per split."""
+def fit_severity(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig()):
+    """Linear model of log1p(cost per claim) on train claimant rows; returns (model, all rows)."""
     feats = _features(spark, base_dir)
     p = mdl.prepare(feats, cfg)
     claims = p.labelled.select("_row_id", "total_claims", "total_severity")
-    rows = (p.rows.join(claims, "_row_id").filter(F.col("total_claims") > 0)
-            .withColumn("target", F.log1p(F.col("total_severity") / F.col("total_claims"))))
+    rows = p.rows.join(claims, "_row_id")
+    claimants = (rows.filter(F.col("total_claims") > 0)
+                 .withColumn("target", F.log1p(F.col("total_severity") / F.col("total_claims"))))
     lr = LinearRegression(featuresCol="features", labelCol="target", regParam=0.0)
-    model = lr.fit(rows.filter(F.col("split") == "train"))
+    return lr.fit(claimants.filter(F.col("split") == "train")), rows
+
+
+def severity_model(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig(),
+                   out_path: str | None = None) -> DataFrame:
+    """Linear severity model on claimant rows (log1p of cost per claim); fit quality per split.
+
+    The model is saved for the expected-loss job.
+    """
+    model, rows = fit_severity(spark, base_dir, cfg)
     model.write().overwrite().save(out_path or work_path(spark, "severity_model"))
+    rows = rows.filter(F.col("total_claims") > 0)
     pred = model.transform(rows).withColumns({
         "_pred": F.greatest(F.expm1("prediction"), F.lit(0.0)),
         "_actual": F.col("total_severity") / F.col("total_claims")})
@@ -290,3 +304,21 @@ def severity_model(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelC
         F.count(F.lit(1)).cast("long").alias("rows"),
         (F.lit(1.0) - F.try_divide(F.sum(err * err), F.sum((F.col("_actual") - F.col("_mean")) ** 2))).alias("r2"),
         F.avg(F.when(F.col("_actual") > 0, F.abs(err) / F.col("_actual"))).alias("mape"))
+
+
+def expected_loss_modelled(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """Expected loss with learned severity: p x max(expm1(prediction), 0) per scored driver.
+
+    A driver's severity is the mean prediction over its feature rows; drivers
+    without feature rows keep the observed mean severity (or the fallback).
+    """
+    t = Tables(spark, base_dir)
+    model, rows = fit_severity(spark, base_dir, cfg)
+    per_driver = (model.transform(rows).groupBy("user_id")
+                  .agg(F.avg(F.greatest(F.expm1("prediction"), F.lit(0.0))).alias("_sev"))
+                  .withColumnRenamed("user_id", "driver_id"))
+    scores = score_ops.latest_scores(score_ops.normalize_scores(t.score_feed))
+    base = act_ops.expected_loss(scores, clean_ops.clean_labels(t.trip_labels))
+    return (base.join(per_driver, "driver_id", "left")
+            .select("driver_id", "p", F.coalesce("_sev", "severity").alias("severity"))
+            .withColumn("expected_loss", F.col("p") * F.col("severity")))
