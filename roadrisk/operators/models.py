@@ -98,12 +98,14 @@ def featurize(features: DataFrame, entries, scaler: enc.Scaler, selected, keep)
 
 # ------------------------------------------------------------------ estimators
 
-def _with_weights(df: DataFrame) -> DataFrame:
-    """Balanced class weights n / (2 * n_class) over the rows being fitted."""
-    counts = df.agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("label") == 1).alias("_n1"))
-    w = F.when(F.col("label") == 1, F.col("_n") / (2.0 * F.col("_n1"))) \
-        .otherwise(F.col("_n") / (2.0 * (F.col("_n") - F.col("_n1"))))
-    return df.crossJoin(F.broadcast(counts)).withColumn("weight", w.cast("double")).drop("_n", "_n1")
+def _with_weights(df: DataFrame) -> tuple[DataFrame, int]:
+    """Balanced class weights n / (2 * n_class) over the rows being fitted, and n."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1).alias("n1")).first()
+    n, n1 = int(row["n"]), int(row["n1"])
+    w1 = n / (2.0 * n1) if n1 else 1.0
+    w0 = n / (2.0 * (n - n1)) if n - n1 else 1.0
+    weight = F.when(F.col("label") == 1, F.lit(w1)).otherwise(F.lit(w0))
+    return df.withColumn("weight", weight), n
 
 
 def estimator(name: str, cfg: ModelConfig, n_rows: int):
@@ -128,8 +130,8 @@ def estimator(name: str, cfg: ModelConfig, n_rows: int):
 
 
 def fit_base(df: DataFrame, name: str, cfg: ModelConfig):
-    weighted = _with_weights(df.select("features", "label"))
-    return estimator(name, cfg, df.count()).fit(weighted)
+    weighted, n = _with_weights(df.select("features", "label"))
+    return estimator(name, cfg, n).fit(weighted)
 
 
 def _prob(model, df: DataFrame, tag: str) -> DataFrame:
@@ -218,8 +220,8 @@ class Calibrated:
         return [t / max(len(self.pairs), 1) for t in total]
 
 
-def _fit_fold(train: DataFrame, folds: DataFrame, f: int, name: str, cfg: ModelConfig):
-    j = train.join(folds.select("user_id", "fold"), "user_id")
+def _fit_fold(j: DataFrame, f: int, name: str, cfg: ModelConfig):
+    """Fit on every fold but ``f`` and calibrate on fold ``f`` (``j`` carries the fold)."""
     fit_part, cal_part = j.filter(F.col("fold") != f), j.filter(F.col("fold") == f)
     base = fit_base(fit_part, name, cfg)
     if not cfg.calibrate:
@@ -234,11 +236,14 @@ def _fit_fold(train: DataFrame, folds: DataFrame, f: int, name: str, cfg: ModelC
 def fit_calibrated(train: DataFrame, name: str, k: int, cfg: ModelConfig, salt: str = "cal",
                    pool: ThreadPoolExecutor | None = None) -> Calibrated:
     """k-fold isotonic calibration of one model family over ``train`` rows."""
-    folds = lab.stratified_folds(train.select("user_id", "label"), k, cfg.seed, salt).checkpoint()
+    folds = lab.stratified_folds(train.select("user_id", "label"), k, cfg.seed, salt)
+    # The fold column is joined once and the result checkpointed; every fold fit reads it.
+    j = train.select("user_id", "features", "label").join(
+        folds.select("user_id", "fold"), "user_id").checkpoint()
     if pool is None:
-        pairs = [_fit_fold(train, folds, f, name, cfg) for f in range(k)]
+        pairs = [_fit_fold(j, f, name, cfg) for f in range(k)]
     else:
-        pairs = list(pool.map(lambda f: _fit_fold(train, folds, f, name, cfg), range(k)))
+        pairs = list(pool.map(lambda f: _fit_fold(j, f, name, cfg), range(k)))
     return Calibrated(name, pairs)
 
 
