@@ -25,18 +25,26 @@ from roadrisk.session import work_path
 
 def clean_points_frame(spark: SparkSession, base_dir: str,
                        cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
-    """Lazy clean points (no write)."""
+    """Clean points; the deduplicated rows behind them are checkpointed once."""
     return clean_ops.clean_points(Tables(spark, base_dir).trip_points, cfg)
 
 
 def ingest_points(spark: SparkSession, base_dir: str,
-                  cfg: CleaningConfig = CleaningConfig(), out_path: str | None = None) -> DataFrame:
+                  cfg: CleaningConfig = CleaningConfig(), out_path: str | None = None,
+                  approximate: bool = False) -> DataFrame:
     """Batch job: read raw points by schema, clean them and write the clean table.
 
-    Fails when the point table is missing or empty.
+    Fails when the point table is missing or empty. ``approximate`` caps with
+    ``percentile_approx`` (actual values within a rank error of n / accuracy),
+    the bounded-memory choice for very large point tables.
     """
     raw = read_points(spark, base_dir, require_rows=True)
-    clean = clean_ops.clean_points(raw, cfg)
+    caps = None
+    if approximate:
+        caps = clean_ops.approximate_point_caps(raw, cfg).select(
+            F.col("speed_p99").alias("speed_cap"), F.col("accel_p01").alias("accel_low"),
+            F.col("accel_p99").alias("accel_high"))
+    clean = clean_ops.clean_points(raw, cfg, caps=caps)
     return write_and_reload(spark, clean, out_path or work_path(spark, "clean_points"))
 
 

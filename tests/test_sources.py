@@ -29,3 +29,28 @@ def test_conform_matches_names_ignoring_case_and_aliases(spark):
     assert df.columns == [f.name for f in POINTS.fields]
     assert (r["user_id"], r["trip_id"], r["ts"], r["speed"], r["speed_limit"]) == ("D1", "T1", 3, 10.5, 35.0)
     assert r["accel"] is None and r["recorded_at"] is None
+
+
+def test_approximate_caps_within_rank_error(spark, small_dir):
+    import numpy as np
+    from roadrisk.operators.cleaning import approximate_point_caps, valid_speed_rows
+    from roadrisk.sources.tables import read_table
+    raw = read_table(spark, small_dir, "trip_points")
+    caps = approximate_point_caps(raw).first()
+    rows = valid_speed_rows(raw).select("speed", "accel").toPandas()
+    assert caps["rows"] == len(rows)
+    for col, q, value in (("speed", 0.99, caps["speed_p99"]), ("accel", 0.01, caps["accel_p01"]),
+                          ("accel", 0.99, caps["accel_p99"])):
+        vals = np.sort(rows[col].dropna().to_numpy())
+        n = len(vals)
+        assert value in set(vals)
+        lo, hi = np.searchsorted(vals, value, "left"), np.searchsorted(vals, value, "right")
+        target = q * n
+        assert lo - 0.001 * n - 1 <= target <= hi + 0.001 * n + 1
+
+
+def test_approximate_ingest_keeps_rows(spark, small_dir):
+    from roadrisk.plans.features import ingest_points
+    exact = ingest_points(spark, small_dir)
+    approx = ingest_points(spark, small_dir, approximate=True)
+    assert exact.count() == approx.count()
