@@ -173,17 +173,37 @@ def stream_ingest_points(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/points").select(*POINT_COLUMNS)
 
 
+def compact(spark: SparkSession, changes: DataFrame, table_root: str) -> DataFrame:
+    """Write the current table from a change log as the next numbered version."""
+    jp = spark._jvm.org.apache.hadoop.fs.Path(table_root)
+    fs = jp.getFileSystem(spark._jsc.hadoopConfiguration())
+    versions = ([int(st.getPath().getName()[2:]) for st in fs.listStatus(jp)
+                 if st.getPath().getName().startswith("v=")] if fs.exists(jp) else [])
+    path = f"{table_root}/v={max(versions) + 1 if versions else 0}"
+    changes.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def stream_trip_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         cfg: StreamConfig = StreamConfig()) -> DataFrame:
+    """Run the per-trip rollup until caught up; upsert the changed trips into the trip table."""
     out_dir = out_dir or work_path(spark, "stream_trips")
     _run(stream_trip_rollup(spark, _points_source(base_dir), f"{out_dir}/changes",
                             f"{out_dir}/_checkpoint", cfg))
-    return latest_changes(spark, f"{out_dir}/changes", ["trip_id"], TRIP_VALUES)
+    current = latest_changes(spark, f"{out_dir}/changes", ["trip_id"], TRIP_VALUES)
+    return compact(spark, current, f"{out_dir}/trips")
 
 
 def stream_driver_daily_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                cfg: StreamConfig = StreamConfig()) -> DataFrame:
     out_dir = out_dir or work_path(spark, "stream_daily")
-    _run(stream_daily_events(spark, _points_source(base_dir), f"{out_dir}/changes",
-                             f"{out_dir}/_checkpoint", cfg))
-    return latest_changes(spark, f"{out_dir}/changes", ["user_id", "day"], DAILY_VALUES)
+    query = stream_daily_events(spark, _points_source(base_dir), f"{out_dir}/changes",
+                                f"{out_dir}/_checkpoint", cfg)
+    _run(query)
+    current = latest_changes(spark, f"{out_dir}/changes", ["user_id", "day"], DAILY_VALUES)
+    # Days that ended before the watermark take no more rows: they are final.
+    watermark = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
+    if watermark:
+        finished = current.filter(F.col("day") < F.to_date(F.to_timestamp(F.lit(watermark))))
+        compact(spark, finished, f"{out_dir}/finished_days")
+    return current
