@@ -68,8 +68,12 @@ def premium_table(spark: SparkSession, base_dir: str, stats: DataFrame,
 
 
 def driver_premium_dashboard_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw points -> flags -> summary -> heuristic risk -> surcharge premium."""
-    stats = _stats(spark, base_dir)
+    """Raw points -> flags -> summary -> heuristic risk -> surcharge premium.
+
+    The driver-grain summary feeds the rank, the premium and the output; it is
+    checkpointed once so the point scan and its aggregation run a single time.
+    """
+    stats = _stats(spark, base_dir).checkpoint()
     heuristic = score_ops.heuristic_risk(stats)
     attached = score_ops.attach_scores(stats, None, heuristic, use_scores=False)
     premiums = price_ops.surcharge_premium(attached, stats, use_scores=False)
