@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+import datetime
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -86,3 +88,20 @@ def edges_below(c: Column | str, edges: Column) -> Column:
     c = col(c)
     return F.size(F.filter(edges, lambda e: e < c))
 
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal read as UTC whatever the session time zone (no offset means UTC)."""
+    ts = datetime.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if ts.tzinfo is None:
+        ts = ts.replace(tzinfo=datetime.timezone.utc)
+    micros = int(ts.timestamp() * 1_000_000)
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_stamp(text: str, pattern: str = "%Y%m%d%H%M%S") -> str:
+    """The UTC wall-clock digits of a timestamp text (no offset means UTC)."""
+    ts = datetime.datetime.fromisoformat(text.replace("Z", "+00:00"))
+    if ts.tzinfo is not None:
+        ts = ts.astimezone(datetime.timezone.utc)
+    return ts.strftime(pattern)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.config import DashboardConfig, PricingConfig, PricingDefaults
-from roadrisk.functions.columns import clip, round_even, safe_div, zero_if_null
+from roadrisk.functions.columns import clip, round_even, safe_div, utc_instant, zero_if_null
 
 
 def pricing_inputs(scores: DataFrame, profiles: DataFrame, assignments: DataFrame,
@@ -135,7 +135,7 @@ def quote_breakdown(inputs: DataFrame, quoted_at: str,
         round_even(F.lit(cfg.base_premium) * F.col("_T") * F.lit(1 - w), 2).alias("traditional_component"),
         round_even(F.lit(w) * F.col("_B") + F.lit(1 - w) * F.col("_T"), 3).alias("combined_factor"),
         *[v.alias(k) for k, v in rating_classes(cfg).items()],
-        F.to_timestamp(F.lit(quoted_at)).alias("quoted_at"))
+        utc_instant(quoted_at).alias("quoted_at"))
 
 
 def _pearson(x: str, y: str) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.config import LabelConfig, ModelConfig, PricingConfig, PricingDefaults
+from roadrisk.functions.columns import utc_stamp
 from roadrisk.operators import actuarial as act_ops
 from roadrisk.operators import cleaning as clean_ops
 from roadrisk.operators import encoding as enc
@@ -262,7 +263,7 @@ def quote_scored(scored: DataFrame, quoted_at: str, cfg: PricingConfig = Pricing
         F.coalesce("num_vehicles", F.lit(d.num_vehicles)).cast("int").alias("num_vehicles"),
         F.coalesce("good_student", F.lit(d.good_student)).alias("good_student"))
     quotes = price_ops.quote_premiums(inputs.drop("risk_category"), cfg)
-    stamp = F.date_format(F.to_timestamp(F.lit(quoted_at)), "yyyyMMddHHmmss")
+    stamp = F.lit(utc_stamp(quoted_at))
     keyed = inputs.select("user_id", "policy_id", "vehicle_id", "risk_category").dropDuplicates(
         ["user_id", "policy_id", "vehicle_id"])
     return (quotes.join(keyed, [quotes[k].eqNullSafe(keyed[k]) for k in ("user_id", "policy_id", "vehicle_id")])

@@ -31,6 +31,7 @@ from roadrisk.plans.portfolio import DEFAULT_QUOTED_AT
 from roadrisk.sources.sinks import write_table
 from roadrisk.sources.tables import Tables, strip_id
 from roadrisk.session import work_path
+from roadrisk.streaming.ingest import utc_day
 
 
 class FeatureStore:
@@ -105,8 +106,8 @@ class FeatureStore:
 
 def daily_batches(points: DataFrame) -> tuple[DataFrame, DataFrame, str]:
     """Points received before the last upload day, the last day's points, and its date."""
-    last = points.agg(F.max(F.to_date("received_at")).alias("d")).first()["d"]
-    day = F.to_date("received_at")
+    day = utc_day(F.col("received_at"))
+    last = points.agg(F.max(day).alias("d")).first()["d"]
     return points.filter(day < F.lit(last)), points.filter(day == F.lit(last)), str(last)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from roadrisk.config import PricingConfig
 from roadrisk.operators.pricing import quote_breakdown, quote_premiums
@@ -65,3 +66,15 @@ def test_premium_rises_with_score(spark):
     q = quote_premiums(spark.createDataFrame(rows, SCHEMA)).orderBy("risk_score").collect()
     prems = [r["annual_premium"] for r in q]
     assert prems == sorted(prems) and 600 <= min(prems) and max(prems) <= 3500
+
+
+def test_quote_time_is_utc_in_any_session_zone(spark):
+    rows = [("a", None, None, 25.0, 35.0, 15, 2020.0, "standard", 0, False, 10000.0, 1, False)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        r = quote_breakdown(spark.createDataFrame(rows, SCHEMA), "2026-06-01 00:00:00").select(
+            F.unix_micros("quoted_at")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert r == 1780272000 * 1_000_000
