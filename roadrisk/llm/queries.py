@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import decontamination, near_duplicates, packing, quality, repeated_lines
+from roadrisk.llm import decontamination, embedding_links, html_text, language, language_model, near_duplicates, packing, quality, repeated_lines, urls
+
+#: Sites and parts of sites that are blocked or allowed outright.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +63,37 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Lines dropped from each document because ten documents or more hold them, and a digest of the rest."""
     kept = repeated_lines.drop_repeated_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with equal labels and a cosine of 0.93 or more."""
+    return embedding_links.near_embeddings(_table(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    model = language.train_language(docs.where(~in_fold("doc_id", 5)))
+    return (docs.select("doc_id", in_fold("doc_id", 5).alias("held_out"), language.language_of("text", model).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a word model of nine tenths of them."""
+    docs = _table(spark, folder, "documents")
+    scores = language_model.score_texts(docs, docs.where(~in_fold("doc_id", 10)))
+    return scores.select("doc_id", in_fold("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages to crawl or not; addresses that a rule decides teach the model for the others."""
+    pages = _table(spark, folder, "pages")
+    host, path = urls.url_host("url"), urls.url_path("url")
+    rule = urls.matching_rule(host, path, URL_RULES)
+    verdict = F.create_map(*(F.lit(x) for pair in URL_RULES.items() for x in pair))[rule]
+    return urls.judge_urls(pages, URL_RULES, pages.select(host.alias("host"), path.alias("path"), verdict.alias("verdict")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Visible text of every page."""
+    return _table(spark, folder, "pages").select("page_id", html_text.page_text("html").alias("text"))
