@@ -10,20 +10,21 @@ pieces of equal length.
 
 from __future__ import annotations
 
+import functools
 import heapq
-import re
+import json
 import zlib
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from roadrisk.session import ensure_checkpoint_dir
 
-_WORD_START = re.compile(r" (?=\S)")
-
 
 @dataclass(frozen=True)
 class PackingConfig:
@@ -32,50 +33,62 @@ class PackingConfig:
     sequence_tokens: int = 2048
     end_id: int = 1
     shares: int = 64
-    cached_words: int = 400_000
 
 
-class WordCachingTokenizer:
-    """Token ids of whole texts by a byte-level BPE file, remembering those of single words.
+def _bytes_of_symbols() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
 
-    Such a tokenizer never joins a space that a character follows to what stands
-    before it, so a text may be cut there. Ids are little-endian unsigned 32-bit.
+    Visible characters of Latin-1 stand for themselves, all other bytes for the
+    characters from 256 on, in order.
     """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [x for x in range(256) if x not in plain]
+    return {chr(x): x for x in plain} | {chr(256 + k): x for k, x in enumerate(others)}
 
-    def __init__(self, path: str, cached_words: int):
-        from tokenizers import Tokenizer
 
-        self._tokenizer, self._most, self._known = Tokenizer.from_file(path), cached_words, {}
+class TextTokenizer:
+    """Token ids of whole texts by a byte-level BPE file, as little-endian unsigned 32-bit numbers.
 
-    def encode(self, text: str) -> bytes:
-        words = _WORD_START.split(text)
-        words[1:] = [" " + x for x in words[1:]]
-        known = self._known
-        if new := [x for x in dict.fromkeys(words) if x not in known]:
-            if len(known) + len(new) > self._most:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[x] for x in words])
+    If ids follow the order of the file's merges, as in most such files, the merges
+    run by rank, several times as fast and with the same ids.
+    """
 
+    PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        model, symbols = content["model"], _bytes_of_symbols()
+        special = {x["content"]: x["id"] for x in content["added_tokens"]}
+        vocabulary = {k: x for k, x in model["vocab"].items() if k not in special}
+        merges = ["".join(x) if isinstance(x, list) else x.replace(" ", "") for x in model["merges"]]
+        first = content["pre_tokenizer"] or {}
+        by_rank = content["normalizer"] is None and first.get("type") == "ByteLevel" and (
+            first.get("use_regex", True) and not first["add_prefix_space"] and [vocabulary.get(x) for x in merges] == [*range(256, 256 + len(merges))])
+        self._by_rank = self._plain = None
+        if by_rank:
+            ranks = {bytes(map(symbols.__getitem__, k)): x for k, x in vocabulary.items()}
+            self._by_rank = tiktoken.Encoding("text", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        else:
+            self._plain = Tokenizer.from_file(path)
 
-_tokenizers: dict[tuple, WordCachingTokenizer] = {}
+    def encode(self, text: str) -> bytes:
+        if self._by_rank:
+            return self._by_rank.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        return np.array(self._plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
-def _tokenizer(path: str, config: PackingConfig) -> WordCachingTokenizer:
-    """One for each worker process, so that its cache outlives a task."""
-    key = path, config.cached_words
-    if key not in _tokenizers:
-        _tokenizers[key] = WordCachingTokenizer(*key)
-    return _tokenizers[key]
+@functools.cache
+def _tokenizer(path: str) -> TextTokenizer:
+    """One for each worker process."""
+    return TextTokenizer(path)
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, config: PackingConfig) -> DataFrame:
     """(doc_id, start, length, ids_crc32, doc_tokens) of each piece."""
 
     def run(batches):
-        encode, end, most = _tokenizer(tokenizer, config).encode, np.array([config.end_id], "<u4").tobytes(), 4 * config.sequence_tokens
+        encode, end, most = _tokenizer(tokenizer).encode, np.array([config.end_id], "<u4").tobytes(), 4 * config.sequence_tokens
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -178,7 +191,7 @@ def packed_sequences(docs: DataFrame, pieces: DataFrame, tokenizer: str, config:
     """
 
     def run(text: pa.Array) -> pa.Array:
-        encode, end = _tokenizer(tokenizer, config).encode, np.array([config.end_id], "<u4").tobytes()
+        encode, end = _tokenizer(tokenizer).encode, np.array([config.end_id], "<u4").tobytes()
         return pa.array([np.frombuffer(encode(x.as_py() or "") + end, "<u4").astype(np.int32) for x in text], pa.list_(pa.int32()))
 
     ids = docs.select("doc_id", F.arrow_udf(run, "array<int>")("text").alias("ids"))

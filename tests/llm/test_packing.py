@@ -12,7 +12,7 @@ import pytest
 from texts import invented
 from tokenizers import Tokenizer
 
-from roadrisk.llm.packing import PackingConfig, WordCachingTokenizer, pack_documents, packed_sequences, packing_patterns
+from roadrisk.llm.packing import PackingConfig, TextTokenizer, pack_documents, packed_sequences, packing_patterns
 
 
 @pytest.fixture(scope="module")
@@ -20,10 +20,10 @@ def path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def test_cached_words_give_the_ids_of_whole_texts(path):
+def test_ids_are_those_of_the_tokenizer_file(path):
     rng, whole = random.Random(4), Tokenizer.from_file(path)
     texts = ["".join(rng.choices(["a", "Bc", " ", " ", "\n", "\t", "'s", "é", "12", "<|endoftext|>", "!", " ", "　", "ok"], k=30)) for _ in range(3000)]
-    own = WordCachingTokenizer(path, 500)
+    own = TextTokenizer(path)
     for text in texts:
         assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
