@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.frames import with_results
+from roadrisk.session import ensure_checkpoint_dir
 
 SEGMENT_BYTES = 1 << 16
 
@@ -121,6 +122,7 @@ def drop_repeated_lines(docs: DataFrame, config: LineConfig = LineConfig()) -> D
     names. A null or empty text is one empty line and comes back empty. A text
     that loses all its lines is empty. No documents give no rows.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     again = docs.sparkSession.sparkContext.broadcast(_seen_again(docs.select("text"), config))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +136,9 @@ def drop_repeated_lines(docs: DataFrame, config: LineConfig = LineConfig()) -> D
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary()).cast(pa.string())], ["doc_id", "key"])
 
     held = docs.select("doc_id", "text").mapInArrow(suspects, "doc_id long, key string")
-    repeated = held.groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") >= config.min_documents).select("key")
+    # Written apart, so that the join below deals its rows anew and can split those of a very common line.
+    repeated = (held.groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") >= config.min_documents)
+                .select("key").checkpoint())
     drops = held.join(repeated, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
 
     lines = F.split(F.coalesce(F.col("row.text"), F.lit("")), "\n", -1)
