@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.textscan import chunks, text_bytes
@@ -23,7 +23,7 @@ _BUCKETS = 1 << 16
 
 @dataclass(frozen=True)
 class LanguageConfig:
-    """Learns from ``per_language`` labelled documents of each language at most, chosen by a hash of their id.
+    """Learns from about ``per_language`` labelled documents of each language, all if it has fewer, chosen by a hash of their id.
 
     ambiguous: least lead in probability over the second language.
     """
@@ -124,9 +124,10 @@ class LanguageModel:
 def train_language(labelled: DataFrame, config: LanguageConfig = LanguageConfig()) -> LanguageModel:
     """Learn from rows with doc_id, text and lang; rows without lang or text are left out."""
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id")))
-    chosen = rows.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= config.per_language).select("doc_id")
-    counts = _counts(rows.join(chosen.distinct(), "doc_id", "left_semi"))
+    # A model has a codeword for each language, so their number is small.
+    sizes = F.broadcast(rows.groupBy("lang").agg(F.count("*").alias("size")))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("size") < float(config.per_language << 30)
+    counts = _counts(rows.join(sizes, "lang").where(chosen))
     code = codewords(len(counts))
     # Languages count alike, however much text each has.
     share = np.array([(x + 0.05) / (x + 0.05).sum() for x in counts.values()]).reshape(len(counts), _BUCKETS)
