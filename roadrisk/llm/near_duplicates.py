@@ -165,8 +165,8 @@ def _full_sets(docs: DataFrame, needed: DataFrame, config: SketchConfig) -> Data
             .mapInArrow(run, "doc_id long, elements binary"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, config: SketchConfig) -> DataFrame:
-    """Those pairs (a, b) whose full shingle sets are similar enough."""
+def _confirmed(pairs: DataFrame, full: DataFrame, config: SketchConfig) -> DataFrame:
+    """Those pairs (a, b) whose full shingle sets are similar enough. full: (doc_id, elements)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,7 +178,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, config: SketchConfig) -> DataF
             keep = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([x.filter(keep) for x in batch.columns[:2]], ["a", "b"])
 
-    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), config).checkpoint()
     side = lambda x: full.select(F.col("doc_id").alias(x), F.col("elements").alias(f"set_{x}"))
     return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b")
             .mapInArrow(run, "a long, b long"))
@@ -259,10 +258,11 @@ def near_duplicates(docs: DataFrame, config: SketchConfig = SketchConfig()) -> D
     rows = distinct.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("pivot")).where("size > 1")
     crowd = rows.join(shared, "bucket").checkpoint()
+    full = _full_sets(docs, crowd, config).checkpoint()
 
     # First each member against the likeliest of its buckets' smallest members.
     stars = crowd.where("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _confirmed(_likeliest(stars, distinct, config).checkpoint(), docs, config).checkpoint()
+    links = _confirmed(_likeliest(stars, distinct, config).checkpoint(), full, config).checkpoint()
 
     # Then the buckets that still hold several components.
     group = connected_components(links)
@@ -272,7 +272,6 @@ def near_duplicates(docs: DataFrame, config: SketchConfig = SketchConfig()) -> D
     open_ = placed.join(mixed.select("bucket"), "bucket", "left_semi").join(distinct.select("doc_id", "n_shingles", "registers"), "doc_id")
     likely = _with_likely_partner(open_, config).checkpoint()
     likely = likely.join(likely.groupBy("bucket").agg(F.count("*").alias("size")), "bucket")
-    full = _full_sets(docs, likely, config)
     links = links.unionByName(_links_between_components(likely.join(full, "doc_id"), config))
 
     group = connected_components(links)
