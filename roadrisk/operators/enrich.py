@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.config import FeatureConfig
-from roadrisk.functions.joins import broadcast_if_small
 from roadrisk.operators.aggregates import cell_keys, claim_rollup
 from roadrisk.sources.tables import strip_id
 
@@ -42,7 +41,7 @@ def area_exposure(clean: DataFrame, area: DataFrame) -> DataFrame:
     """Per driver, point-weighted mean of the cell means of the cells visited."""
     visits = (cell_keys(clean).groupBy("user_id", "lat_cell", "lon_cell")
               .agg(F.count(F.lit(1)).alias("_pts")))
-    cells = broadcast_if_small(area_cells(area).withColumn("_has", F.lit(1)))
+    cells = area_cells(area).withColumn("_has", F.lit(1))
     j = visits.join(cells, ["lat_cell", "lon_cell"], "left")
     aggs = [F.sum(F.when(F.col("_has").isNotNull(), F.col("_pts")).otherwise(F.lit(0)))
             .cast("long").alias("matched_points")]

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import logging
-import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -122,7 +121,7 @@ def estimator(name: str, cfg: ModelConfig, n_rows: int):
                                       minInstancesPerNode=cfg.rf_min_leaf, featureSubsetStrategy="sqrt",
                                       seed=cfg.seed)
     if name == "xgb":
-        return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight",
+        return GBTClassifier(featuresCol="features", labelCol="label",
                              maxIter=cfg.gbt_rounds, maxDepth=cfg.gbt_depth, stepSize=cfg.gbt_step,
                              subsamplingRate=cfg.gbt_subsample,
                              featureSubsetStrategy=str(cfg.gbt_feature_subsample), seed=cfg.seed)
@@ -438,12 +437,3 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
                     raise FileNotFoundError(f"incomplete model bundle at {path}: {name} fold {i} {part}")
         models[name] = Calibrated.load(name, f"{path}/models/{name}", meta["folds"], method)
     return Bundle(meta, prep, models)
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

@@ -112,30 +112,42 @@ def price(inputs: DataFrame, cfg: PricingConfig = PricingConfig()) -> DataFrame:
     return staged.withColumn("_P", _business_rules(raw, cfg))
 
 
-def quote_premiums(inputs: DataFrame, cfg: PricingConfig = PricingConfig()) -> DataFrame:
-    priced = price(inputs, cfg)
-    return priced.select(
-        "user_id", "policy_id", "vehicle_id", "risk_score",
+def _quote_columns(cfg: PricingConfig) -> list[Column]:
+    return [
+        *map(F.col, ("user_id", "policy_id", "vehicle_id", "risk_score")),
         round_even("_B", 3).alias("behavioral_factor"),
         round_even("_T", 3).alias("traditional_factor"),
         round_even("_P", 2).alias("annual_premium"),
         round_even(F.col("_P") / F.lit(12.0), 2).alias("monthly_premium"),
-        _tier(F.col("risk_score"), F.col("_P") / F.lit(cfg.base_premium), cfg).alias("pricing_tier"))
+        _tier(F.col("risk_score"), F.col("_P") / F.lit(cfg.base_premium), cfg).alias("pricing_tier")]
 
 
-def quote_breakdown(inputs: DataFrame, quoted_at: str,
-                    cfg: PricingConfig = PricingConfig()) -> DataFrame:
-    """Components before business rules, combined factor and rating classes."""
+def quote_premiums(inputs: DataFrame, cfg: PricingConfig = PricingConfig(),
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """A quote for each row of inputs, with the columns of ``keep`` carried along."""
+    return price(inputs, cfg).select(*_quote_columns(cfg), *keep)
+
+
+def _breakdown_columns(quoted_at: str, cfg: PricingConfig) -> list[Column]:
     w = cfg.behavioral_weight
-    priced = price(inputs, cfg)
-    return priced.select(
-        "user_id", "policy_id", "vehicle_id",
+    return [
         F.lit(cfg.base_premium).alias("base_premium"),
         round_even(F.lit(cfg.base_premium) * F.col("_B") * F.lit(w), 2).alias("behavioral_component"),
         round_even(F.lit(cfg.base_premium) * F.col("_T") * F.lit(1 - w), 2).alias("traditional_component"),
         round_even(F.lit(w) * F.col("_B") + F.lit(1 - w) * F.col("_T"), 3).alias("combined_factor"),
         *[v.alias(k) for k, v in rating_classes(cfg).items()],
-        utc_instant(quoted_at).alias("quoted_at"))
+        utc_instant(quoted_at).alias("quoted_at")]
+
+
+def quote_breakdown(inputs: DataFrame, quoted_at: str,
+                    cfg: PricingConfig = PricingConfig()) -> DataFrame:
+    """Components before business rules, combined factor and rating classes."""
+    return price(inputs, cfg).select("user_id", "policy_id", "vehicle_id", *_breakdown_columns(quoted_at, cfg))
+
+
+def quote_details(inputs: DataFrame, quoted_at: str, cfg: PricingConfig = PricingConfig()) -> DataFrame:
+    """Each quote with its own breakdown, also where several rows share a key."""
+    return price(inputs, cfg).select(*_quote_columns(cfg), *_breakdown_columns(quoted_at, cfg))
 
 
 def _pearson(x: str, y: str) -> Column:

@@ -67,7 +67,9 @@ def recent_points(flags: DataFrame, n: int = 50) -> DataFrame:
 
 def speed_histogram(flags: DataFrame, bins: int = 35) -> DataFrame:
     """Equal-width speed bins per driver between the driver's min and max speed."""
-    pts = flags.filter(F.col("speed").isNotNull()).select(F.col("user_id").alias("driver_id"), "speed")
+    # One row per driver and speed value, so that a driver with very many points stays small.
+    pts = (flags.filter(F.col("speed").isNotNull()).groupBy(F.col("user_id").alias("driver_id"), "speed")
+           .agg(F.count(F.lit(1)).alias("_n")))
     bounds = pts.groupBy("driver_id").agg(F.min("speed").alias("_lo"), F.max("speed").alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
@@ -75,7 +77,8 @@ def speed_histogram(flags: DataFrame, bins: int = 35) -> DataFrame:
     binned = (pts.join(bounds, "driver_id")
               .withColumn("bin", b).withColumn("_width", width))
     out = binned.groupBy("driver_id", "bin", "_lo", "_width").agg(
-        F.count(F.lit(1)).cast("long").alias("points"), F.avg("speed").alias("mean_speed"))
+        F.sum("_n").cast("long").alias("points"),
+        (F.sum(F.col("speed") * F.col("_n")) / F.sum("_n")).alias("mean_speed"))
     low = F.col("_lo") + F.col("bin") * F.col("_width")
     return out.select("driver_id", "bin", low.alias("bin_low"),
                       (low + F.col("_width")).alias("bin_high"), "points", "mean_speed")
@@ -109,8 +112,12 @@ def sample_points(raw: DataFrame, n: int = 2000, seed: int = 42) -> DataFrame:
                    & F.col("lon").isNotNull()))
     key = F.md5(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("trip_id"), F.lit("")), F.lit(":"),
                          F.col("ts").cast("string")))
-    w = Window.partitionBy("driver_id").orderBy(key, F.col("lat"), F.col("lon"))
-    return (pts.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
+    order = [F.col("_key"), F.col("lat"), F.col("lon")]
+    # First within each leading digit pair of the key, so that no task sorts all points of a driver.
+    part = Window.partitionBy("driver_id", F.substring("_key", 1, 2)).orderBy(*order)
+    cut = pts.withColumn("_key", key).withColumn("_rn", F.row_number().over(part)).filter(F.col("_rn") <= n)
+    w = Window.partitionBy("driver_id").orderBy(*order)
+    return (cut.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
             .select("driver_id", "trip_id", "ts", "lat", "lon"))
 
 

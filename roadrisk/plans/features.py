@@ -125,21 +125,27 @@ def area_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def driver_feature_frame(spark: SparkSession, base_dir: str, clean: DataFrame,
-                         cfg: FeatureConfig = FeatureConfig()) -> DataFrame:
-    """The driver feature table from given clean points (lazy)."""
+                         cfg: FeatureConfig = FeatureConfig(),
+                         all_clean: DataFrame | None = None) -> DataFrame:
+    """The driver feature table from given clean points (lazy).
+
+    Missing profile, vehicle or assignment tables leave their columns empty. Claims
+    without a driver go to the trip's owner among ``all_clean``, by default ``clean``.
+    """
     t = Tables(spark, base_dir)
     feats = agg_ops.with_event_rates(agg_ops.driver_features(flag_ops.event_flags(clean)))
     eligible = agg_ops.eligible_drivers(feats, cfg.min_trips)
-    profiles = clean_ops.clean_profiles(t.driver_profile, cfg)
+    profiles = clean_ops.clean_profiles(t.or_empty("driver_profile"), cfg)
     vehicles = enrich_ops.join_vehicles(eligible,
-                                        clean_ops.clean_assignments(t.vehicle_assignments),
-                                        clean_ops.clean_vehicles(t.vehicle_info, cfg),
+                                        clean_ops.clean_assignments(t.or_empty("vehicle_assignments")),
+                                        clean_ops.clean_vehicles(t.or_empty("vehicle_info"), cfg),
                                         cfg.as_of_year)
     area = t.optional("area_context")
     exposure = enrich_ops.area_exposure(clean, area) if area is not None else None
     labels = t.optional("trip_labels")
     claims = enrich_ops.claim_targets(eligible, clean_ops.clean_labels(labels)
-                                      if labels is not None else None, clean)
+                                      if labels is not None else None,
+                                      clean if all_clean is None else all_clean)
     return enrich_ops.assemble_driver_features(eligible, profiles, vehicles, exposure, claims)
 
 

@@ -10,7 +10,6 @@ reuse it instead of refitting.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ from roadrisk.operators import validation as valid_ops
 from roadrisk.plans.features import build_driver_features
 from roadrisk.plans.portfolio import DEFAULT_QUOTED_AT
 from roadrisk.sources.sinks import write_table
-from roadrisk.sources.tables import Tables
+from roadrisk.sources.tables import SCHEMAS, Tables, table_path
 from roadrisk.session import ensure_checkpoint_dir, work_path
 
 LABEL_COLUMNS = ["user_id", "vehicle_id", "split"]
@@ -160,33 +159,50 @@ def out_of_fold(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConf
 
 # -------------------------------------------------------------- training job
 
+def _input_files(spark: SparkSession, base_dir: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of every file of the tables under a folder."""
+    out = []
+    for name in SCHEMAS:
+        try:
+            place = spark._jvm.org.apache.hadoop.fs.Path(table_path(spark, base_dir, name))
+        except FileNotFoundError:
+            continue
+        found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(place, True)
+        while found.hasNext():
+            x = found.next()
+            out.append((x.getPath().toString(), x.getLen(), x.getModificationTime()))
+    return sorted(out)
+
+
 def bundle_path(spark: SparkSession, base_dir: str, cfg: ModelConfig) -> str:
-    key = hashlib.sha1(f"{os.path.abspath(base_dir)}|{cfg!r}".encode()).hexdigest()[:16]
-    root = ensure_checkpoint_dir(spark)
-    return f"{root}/model_bundles/{key}"
+    """Where the models for these settings and these very input files are kept."""
+    key = hashlib.sha1(f"{_input_files(spark, base_dir)}|{cfg!r}".encode()).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark)}/model_bundles/{key}"
 
 
 def train_bundle(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig(),
                  path: str | None = None) -> str:
-    """Train every model family and save the bundle (reused if already complete)."""
+    """The model bundle for the current tables, trained unless a complete one exists."""
     path = path or bundle_path(spark, base_dir, cfg)
-    if mdl.bundle_exists(spark, path):
-        return path
-    prepared = mdl.prepare(_features(spark, base_dir), cfg)
-    trained = mdl.train_models(prepared, cfg)
-    mdl.save_bundle(trained, path, cfg)
+    return path if mdl.bundle_exists(spark, path) else _train(spark, base_dir, cfg, path)
+
+
+def _train(spark: SparkSession, base_dir: str, cfg: ModelConfig, path: str) -> str:
+    """Train every model family and save the bundle; its metadata, written last, marks it complete."""
+    trained = mdl.train_models(mdl.prepare(_features(spark, base_dir), cfg), cfg)
     write_table(trained.comparison.orderBy(F.col("roc_auc").desc_nulls_last()),
                 f"{path}/model_comparison")
     oof = None
     for frame in trained.oof.values():
         oof = frame if oof is None else oof.unionByName(frame)
     write_table(oof.select("user_id", "vehicle_id", "model", "fold", "oof_probability"), f"{path}/oof")
+    mdl.save_bundle(trained, path, cfg)
     return path
 
 
 def train_risk_models(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Model comparison (test metrics at each model's tuned threshold), best model flagged."""
-    path = train_bundle(spark, base_dir, cfg)
+    path = _train(spark, base_dir, cfg, work_path(spark, "trained_models"))
     return spark.read.parquet(f"{path}/model_comparison").select(
         "model", "roc_auc", "avg_precision", "f1", "accuracy", "brier", "log_loss", "tuned_threshold",
         "label_source", "is_best")
@@ -262,16 +278,12 @@ def quote_scored(scored: DataFrame, quoted_at: str, cfg: PricingConfig = Pricing
         F.coalesce("annual_mileage_declared", F.lit(d.annual_mileage)).alias("annual_mileage"),
         F.coalesce("num_vehicles", F.lit(d.num_vehicles)).cast("int").alias("num_vehicles"),
         F.coalesce("good_student", F.lit(d.good_student)).alias("good_student"))
-    quotes = price_ops.quote_premiums(inputs.drop("risk_category"), cfg)
-    stamp = F.lit(utc_stamp(quoted_at))
-    keyed = inputs.select("user_id", "policy_id", "vehicle_id", "risk_category").dropDuplicates(
-        ["user_id", "policy_id", "vehicle_id"])
-    return (quotes.join(keyed, [quotes[k].eqNullSafe(keyed[k]) for k in ("user_id", "policy_id", "vehicle_id")])
-            .select(F.concat(F.lit("Q"), stamp, F.lit("_"), quotes["user_id"], F.lit("_"),
-                             F.coalesce(quotes["vehicle_id"], F.lit(""))).alias("quote_id"),
-                    quotes["user_id"], quotes["vehicle_id"], "risk_score",
-                    F.col("risk_category").alias("risk_assessment"), "annual_premium",
-                    "monthly_premium", "pricing_tier", "behavioral_factor", "traditional_factor"))
+    quotes = price_ops.quote_premiums(inputs, cfg, keep=("risk_category",))
+    return quotes.select(
+        F.concat(F.lit("Q"), F.lit(utc_stamp(quoted_at)), F.lit("_"), "user_id", F.lit("_"),
+                 F.coalesce("vehicle_id", F.lit(""))).alias("quote_id"),
+        "user_id", "vehicle_id", "risk_score", F.col("risk_category").alias("risk_assessment"),
+        "annual_premium", "monthly_premium", "pricing_tier", "behavioral_factor", "traditional_factor")
 
 
 def fit_severity(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig()):

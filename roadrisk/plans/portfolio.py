@@ -77,23 +77,14 @@ def quote_batch(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     store = score_ops.ScoreStore(spark, f"{out_dir}/current_scores")
     scores = store.merge(normalized)
     inputs = _pricing_inputs(spark, base_dir, scores)
-    quotes = price_ops.quote_premiums(inputs, cfg)
-    write_table(quotes, f"{out_dir}/quotes")
+    write_table(price_ops.quote_details(inputs, quoted_at, cfg), f"{out_dir}/quote_details")
+    details = spark.read.parquet(f"{out_dir}/quote_details")
+    write_table(details.select("user_id", *QUOTE_COLUMNS[1:]), f"{out_dir}/quotes")
     quotes = spark.read.parquet(f"{out_dir}/quotes")
-    details = price_ops.quote_breakdown(inputs, quoted_at, cfg)
-    write_table(_with_details(quotes, details), f"{out_dir}/quote_details")
     write_table(price_ops.portfolio_stats(quotes), f"{out_dir}/portfolio_stats")
     return quotes.select(F.col("user_id").alias("driver_id"), *QUOTE_COLUMNS[1:])
 
 
-def _with_details(quotes: DataFrame, details: DataFrame) -> DataFrame:
-    """Quotes side by side with their breakdown (both are projections of the same rows)."""
-    key = ["user_id", "policy_id", "vehicle_id"]
-    d = details.dropDuplicates(key)
-    return quotes.join(d, [quotes[k].eqNullSafe(d[k]) for k in key], "left").drop(
-        *[d[k] for k in key])
-
-
 def portfolio_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return price_ops.portfolio_stats(quote_premiums(spark, base_dir))
 

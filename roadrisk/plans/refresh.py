@@ -89,10 +89,13 @@ class FeatureStore:
         if current is None or previous_caps != caps_row:
             table = driver_feature_frame(self.spark, self.base_dir, clean, self.cfg)
         else:
-            affected = batch.select(strip_id("user_id").alias("user_id")).filter(
-                F.col("user_id").isNotNull()).distinct()
+            # New points can move a trip's claims between the drivers who share the trip.
+            trips = batch.select(strip_id("trip_id").alias("trip_id")).distinct()
+            sharing = clean.join(trips, "trip_id", "left_semi").select("user_id")
+            affected = (batch.select(strip_id("user_id").alias("user_id")).unionByName(sharing)
+                        .filter(F.col("user_id").isNotNull()).distinct())
             fresh = driver_feature_frame(self.spark, self.base_dir,
-                                         clean.join(affected, "user_id", "left_semi"), self.cfg)
+                                         clean.join(affected, "user_id", "left_semi"), self.cfg, clean)
             table = current.join(affected, "user_id", "left_anti").unionByName(fresh)
         versions = self._versions()
         nxt = versions[-1] + 1 if versions else 0

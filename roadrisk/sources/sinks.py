@@ -31,11 +31,3 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     """
     write_table(df, path, partition_by=partition_by)
     return spark.read.parquet(path)
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df`` (idempotent per batch)."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .parquet(path))

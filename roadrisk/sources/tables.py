@@ -7,7 +7,6 @@ operator can rely on one schema per table whatever the file carried.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,11 +98,17 @@ def conform(df: DataFrame, schema: T.StructType, aliases: dict[str, str] | None
     return df.select(*cols)
 
 
-def table_path(base_dir: str, name: str) -> str:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage the path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
     """Locate a table under ``base_dir``: ``name.parquet``, a folder or ``name.csv``."""
     for candidate in (f"{base_dir}/{name}.parquet", f"{base_dir}/{name}",
                       f"{base_dir}/{name}.csv"):
-        if "://" in candidate or os.path.exists(candidate):
+        if path_exists(spark, candidate):
             return candidate
     raise FileNotFoundError(f"table {name!r} not found under {base_dir}")
 
@@ -124,7 +129,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     A missing optional table returns ``None``; a missing required one raises.
     """
     try:
-        path = table_path(base_dir, name)
+        path = table_path(spark, base_dir, name)
     except FileNotFoundError:
         if required:
             raise
@@ -152,5 +157,10 @@ class Tables:
             return read_table(self.spark, self.base_dir, name)
         raise AttributeError(name)
 
+    def or_empty(self, name: str) -> DataFrame:
+        """The table, or no rows of its columns if the insurer does not deliver it."""
+        found = self.optional(name)
+        return found if found is not None else self.spark.createDataFrame([], SCHEMAS[name])
+
     def optional(self, name: str) -> DataFrame | None:
         return read_table(self.spark, self.base_dir, name, required=False)

@@ -161,15 +161,15 @@ def stream_daily_events(spark: SparkSession, source: str, changes_path: str, che
 
 # ------------------------------------------------------------- named queries
 
-def _points_source(base_dir: str) -> str:
-    return table_path(base_dir, "trip_points")
+def _points_source(spark: SparkSession, base_dir: str) -> str:
+    return table_path(spark, base_dir, "trip_points")
 
 
 def stream_ingest_points(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          cfg: StreamConfig = StreamConfig()) -> DataFrame:
     """Run the ingest stream over the uploaded points until caught up; return the table."""
     out_dir = out_dir or work_path(spark, "stream_points")
-    _run(stream_ingest(spark, _points_source(base_dir), f"{out_dir}/points", f"{out_dir}/_checkpoint", cfg))
+    _run(stream_ingest(spark, _points_source(spark, base_dir), f"{out_dir}/points", f"{out_dir}/_checkpoint", cfg))
     return spark.read.parquet(f"{out_dir}/points").select(*POINT_COLUMNS)
 
 
@@ -188,7 +188,7 @@ def stream_trip_summary(spark: SparkSession, base_dir: str, out_dir: str | None
                         cfg: StreamConfig = StreamConfig()) -> DataFrame:
     """Run the per-trip rollup until caught up; upsert the changed trips into the trip table."""
     out_dir = out_dir or work_path(spark, "stream_trips")
-    _run(stream_trip_rollup(spark, _points_source(base_dir), f"{out_dir}/changes",
+    _run(stream_trip_rollup(spark, _points_source(spark, base_dir), f"{out_dir}/changes",
                             f"{out_dir}/_checkpoint", cfg))
     current = latest_changes(spark, f"{out_dir}/changes", ["trip_id"], TRIP_VALUES)
     return compact(spark, current, f"{out_dir}/trips")
@@ -197,7 +197,7 @@ def stream_trip_summary(spark: SparkSession, base_dir: str, out_dir: str | None
 def stream_driver_daily_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                cfg: StreamConfig = StreamConfig()) -> DataFrame:
     out_dir = out_dir or work_path(spark, "stream_daily")
-    query = stream_daily_events(spark, _points_source(base_dir), f"{out_dir}/changes",
+    query = stream_daily_events(spark, _points_source(spark, base_dir), f"{out_dir}/changes",
                                 f"{out_dir}/_checkpoint", cfg)
     _run(query)
     current = latest_changes(spark, f"{out_dir}/changes", ["user_id", "day"], DAILY_VALUES)
