@@ -129,6 +129,9 @@ class ModelConfig:
     # folds); 400 sequential boosting rounds per fit make the boosted family
     # opt-in there.
     boosted_in_training: bool = False
+    # What the decision threshold of each trained model serves: "f1", "youden" or
+    # "cost" (a missed claim costs five false alarms).
+    objective: str = "f1"
     calibrate: bool = True
     # Calibration map fitted per fold: "isotonic" or "sigmoid" (Platt scaling).
     calibration: str = "isotonic"

@@ -266,10 +266,13 @@ def out_of_fold(train: DataFrame, name: str, cfg: ModelConfig,
     return out.withColumn("model", F.lit(name))
 
 
-def tuned_threshold(oof: DataFrame) -> float:
+THRESHOLDS = {"f1": ev.threshold_f1, "youden": ev.threshold_youden, "cost": ev.threshold_cost}
+
+
+def tuned_threshold(oof: DataFrame, objective: str = "f1") -> float:
     sd = oof.select(F.col("_row_id").alias("driver_id"), F.col("oof_probability").alias("p"),
                     F.col("label").alias("y"))
-    return float(ev.threshold_f1(sd).first()["threshold"])
+    return float(THRESHOLDS[objective](sd).first()["threshold"])
 
 
 def test_metrics(model: Calibrated, test: DataFrame, threshold: float) -> DataFrame:
@@ -303,7 +306,7 @@ def train_models(prepared: Prepared, cfg: ModelConfig = ModelConfig()) -> Traine
         for name in model_names(cfg):
             oof = out_of_fold(train, name, cfg, pool)
             oofs[name] = oof
-            thresholds[name] = tuned_threshold(oof)
+            thresholds[name] = tuned_threshold(oof, cfg.objective)
             models[name] = fit_calibrated(train, name, cfg.calibration_folds, cfg, "cal", pool)
             m = test_metrics(models[name], test, thresholds[name]).first()
             metric_rows.append((name, m["roc_auc"], m["average_precision"], m["f1"], m["accuracy"],

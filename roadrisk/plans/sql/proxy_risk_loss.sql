@@ -34,7 +34,7 @@ vehicles AS (
     FROM vdedup, vmed WHERE coalesce(year, my) BETWEEN 1990 AND 2027),
 alljv AS (
     SELECT d.user_id, a.vehicle_id,
-           coalesce(v.airbags, 0.0e0) + coalesce(v.sensors, 0.0e0) + coalesce(v.safety_features_count, 0.0e0) AS tsf
+           CASE WHEN v.vehicle_id IS NOT NULL THEN coalesce(v.airbags, 0.0e0) + coalesce(v.sensors, 0.0e0) + coalesce(v.safety_features_count, 0.0e0) END AS tsf
     FROM (SELECT DISTINCT user_id FROM clean) d LEFT JOIN assign a ON d.user_id = a.user_id
          LEFT JOIN vehicles v ON a.vehicle_id = v.vehicle_id
 ), safety AS (SELECT user_id, avg(tsf) AS safety FROM alljv GROUP BY user_id),

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.config import ModelConfig
-from roadrisk.operators import reports
-from roadrisk.operators.actuarial import exposure_rollup
+from roadrisk.operators import evaluation, models, reports
+from roadrisk.operators.actuarial import driver_safety, exposure_rollup
 from roadrisk.plans.features import build_driver_features
 from roadrisk.plans.modeling import PROFILE_COLUMNS, bundle_path, quote_scored
 from roadrisk.plans.refresh import FeatureStore
@@ -83,3 +83,16 @@ def test_exposure_of_many_trips_and_vehicles(spark):
     got = {(x.level, x.group_id): (x.expected_loss, x.risk_multiplier, x.miles) for x in exposure_rollup(trips, vehicles).collect()}
     assert got["driver", "A"] == got["vehicle", "V1"] == (5.0, 1.75, 40.0)
     assert got["vehicle", "V2"] == (pytest.approx(204 / 41), pytest.approx(73 / 41), 41.0)
+
+
+def test_unknown_vehicles_do_not_lower_safety(spark):
+    rows = spark.createDataFrame([("A", 2015.0, 8.0), ("A", None, 0.0), ("B", None, 0.0)], "user_id string, year double, total_safety_features double")
+    assert {x.user_id: x.safety for x in driver_safety(rows).collect()} == {"A": 8.0, "B": None}
+
+
+@pytest.mark.parametrize("objective", ["f1", "youden", "cost"])
+def test_training_threshold_serves_its_objective(spark, objective):
+    oof = spark.createDataFrame([(i, i / 40, int(i % 7 == 0 or i > 30)) for i in range(40)], "_row_id long, oof_probability double, label int")
+    own = oof.toDF("driver_id", "p", "y")
+    expected = getattr(evaluation, f"threshold_{objective}")(own).first()["threshold"]
+    assert models.tuned_threshold(oof, objective) == expected
