@@ -124,11 +124,9 @@ class ModelConfig:
     max_features: int = 30
     select_features: bool = True
     include_gender: bool = False
+    # Boosted trees take by far the longest: the training job fits each family 20
+    # times, and each of their fits is 400 rounds one after another.
     include_boosted: bool = True
-    # The training job fits each family 20 times (out-of-fold and calibration
-    # folds); 400 sequential boosting rounds per fit make the boosted family
-    # opt-in there.
-    boosted_in_training: bool = False
     # What the decision threshold of each trained model serves: "f1", "youden" or
     # "cost" (a missed claim costs five false alarms).
     objective: str = "f1"
@@ -150,7 +148,7 @@ class ModelConfig:
     gbt_subsample: float = 0.9
     gbt_feature_subsample: float = 0.9
     # Fold fits run as concurrent Spark jobs.
-    parallelism: int = 4
+    parallelism: int = 16
     excluded_features: tuple = ("n_trips", "total_claims", "total_severity", "claim_rate",
                                 "severity_per_trip", "has_any_claim", "height_cm")
 

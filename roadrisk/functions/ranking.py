@@ -83,6 +83,28 @@ def with_global_order(df: DataFrame, bucket: Column, order: Sequence[Column], *,
     return out.drop(*drop)
 
 
+def exact_percentiles(df: DataFrame, column: str, probs: Sequence[float], out: str = "edges") -> DataFrame:
+    """One row: the percentiles of ``column`` with linear interpolation, nulls ignored, as an array.
+
+    Values are counted first, and running counts over range buckets tell which values
+    hold the wanted ranks, so no task ever keeps all distinct values. ``df`` is read
+    several times; pass a written table.
+    """
+    counts = (df.where(F.col(column).isNotNull()).groupBy(F.col(column).cast("double").alias("_value"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    ranked = with_global_order(counts, numeric_bucket("_value", quantile_edges(counts, "_value")), [F.col("_value")],
+                               position=None, running={"_upto": F.col("_n")})
+    total = counts.agg(F.sum("_n").alias("_total"))
+    place = lambda p: F.lit(float(p)) * (F.col("_total") - 1)
+    value_at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_value")))
+    found = ranked.crossJoin(F.broadcast(total)).agg(
+        F.max("_total").alias("_total"),
+        *[value_at(f(place(p))).alias(f"_{name}{i}") for i, p in enumerate(probs) for name, f in (("lo", F.floor), ("hi", F.ceil))])
+    between = lambda i, p: F.when(F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.col(f"_lo{i}")).otherwise(
+        (F.ceil(place(p)) - place(p)) * F.col(f"_lo{i}") + (place(p) - F.floor(place(p))) * F.col(f"_hi{i}"))
+    return found.select(F.array(*[between(i, p) for i, p in enumerate(probs)]).alias(out))
+
+
 def average_rank(df: DataFrame, value_col: str, out_col: str,
                  n_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Add the 1-based ascending rank of ``value_col``; ties share their mean rank.

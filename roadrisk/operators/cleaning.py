@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from roadrisk.config import CleaningConfig, FeatureConfig
 from roadrisk.functions.columns import clip
+from roadrisk.session import work_path
+from roadrisk.sources.sinks import write_and_reload
 from roadrisk.sources.tables import POINTS, strip_id
 
 POINT_COLUMNS = [f.name for f in POINTS.fields]
@@ -85,12 +87,14 @@ def clean_points(points: DataFrame, cfg: CleaningConfig = CleaningConfig(),
 
     The caps and the capped rows both read the deduplicated rows. Spark pushes
     the coordinate filter below the dedup on one side only, so the two sides
-    would not share the dedup shuffle; ``materialize`` checkpoints the
-    deduplicated rows once to the shared checkpoint folder instead.
+    would not share the dedup shuffle; ``materialize`` writes the deduplicated
+    rows once under the shared checkpoint folder instead. They are written by
+    column, so each later step reads only what it needs.
     """
     rows = valid_speed_rows(points.select(*POINT_COLUMNS))
     if caps is None and materialize:
-        rows = rows.checkpoint()
+        spark = points.sparkSession
+        rows = write_and_reload(spark, rows, work_path(spark, "distinct_points"))
     caps = point_caps(rows, cfg) if caps is None else caps
     return valid_coordinates(apply_caps(rows, caps))
 

@@ -185,9 +185,9 @@ class Calibrated:
             base.write().overwrite().save(f"{path}/fold_{i}/base")
             if isinstance(cal, PlattMap):
                 spark = SparkSession.getActiveSession()
-                _write_text(spark, f"{path}/fold_{i}/platt.json", json.dumps({"a": cal.a, "b": cal.b}))
+                write_text(spark, f"{path}/fold_{i}/platt.json", json.dumps({"a": cal.a, "b": cal.b}))
             elif isinstance(cal, IdentityMap):
-                _write_text(SparkSession.getActiveSession(), f"{path}/fold_{i}/identity.json", "{}")
+                write_text(SparkSession.getActiveSession(), f"{path}/fold_{i}/identity.json", "{}")
             else:
                 cal.write().overwrite().save(f"{path}/fold_{i}/iso")
 
@@ -198,10 +198,10 @@ class Calibrated:
         for i in range(k):
             base = _LOADERS[name].load(f"{path}/fold_{i}/base")
             if method == "sigmoid":
-                d = json.loads(_read_text(spark, f"{path}/fold_{i}/platt.json"))
+                d = json.loads(read_text(spark, f"{path}/fold_{i}/platt.json"))
                 cal = PlattMap(d["a"], d["b"])
             elif method == "none":
-                _read_text(spark, f"{path}/fold_{i}/identity.json")
+                read_text(spark, f"{path}/fold_{i}/identity.json")
                 cal = IdentityMap()
             else:
                 cal = IsotonicRegressionModel.load(f"{path}/fold_{i}/iso")
@@ -294,7 +294,7 @@ class Trained:
 
 
 def model_names(cfg: ModelConfig) -> list[str]:
-    return [m for m in MODEL_ORDER if m != "xgb" or (cfg.include_boosted and cfg.boosted_in_training)]
+    return [m for m in MODEL_ORDER if m != "xgb" or cfg.include_boosted]
 
 
 def train_models(prepared: Prepared, cfg: ModelConfig = ModelConfig()) -> Trained:
@@ -302,12 +302,16 @@ def train_models(prepared: Prepared, cfg: ModelConfig = ModelConfig()) -> Traine
     train = prepared.train.select(*ID_COLUMNS, "features").checkpoint()
     test = prepared.rows.filter(F.col("split") == "test").select(*ID_COLUMNS, "features")
     models, thresholds, oofs, metric_rows = {}, {}, {}, []
-    with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
-        for name in model_names(cfg):
-            oof = out_of_fold(train, name, cfg, pool)
-            oofs[name] = oof
-            thresholds[name] = tuned_threshold(oof, cfg.objective)
-            models[name] = fit_calibrated(train, name, cfg.calibration_folds, cfg, "cal", pool)
+    names = model_names(cfg)
+    # All families share one pool of fits; the threads that wait for them have their own.
+    with (ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool,
+          ThreadPoolExecutor(max_workers=2 * len(names)) as waiting):
+        held_out = {name: waiting.submit(out_of_fold, train, name, cfg, pool) for name in reversed(names)}
+        final = {name: waiting.submit(fit_calibrated, train, name, cfg.calibration_folds, cfg, "cal", pool)
+                 for name in reversed(names)}
+        for name in names:
+            oofs[name], models[name] = held_out[name].result(), final[name].result()
+            thresholds[name] = tuned_threshold(oofs[name], cfg.objective)
             m = test_metrics(models[name], test, thresholds[name]).first()
             metric_rows.append((name, m["roc_auc"], m["average_precision"], m["f1"], m["accuracy"],
                                 m["brier"], m["log_loss"], thresholds[name]))
@@ -356,8 +360,8 @@ def save_bundle(trained: Trained, path: str, cfg: ModelConfig) -> None:
             "metrics": [r.asDict() for r in trained.comparison.collect()]}
     prep = {"entries": [list(e) for e in p.entries], "scaler": p.scaler.to_json(),
             "selected": p.selected, "f_scores": p.f_scores}
-    _write_text(trained.prepared.rows.sparkSession, f"{path}/prep.json", json.dumps(prep))
-    _write_text(trained.prepared.rows.sparkSession, f"{path}/metadata.json", json.dumps(meta))
+    write_text(trained.prepared.rows.sparkSession, f"{path}/prep.json", json.dumps(prep))
+    write_text(trained.prepared.rows.sparkSession, f"{path}/metadata.json", json.dumps(meta))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -365,14 +369,14 @@ def _fs(spark: SparkSession, path: str):
     return jp, jp.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     jp, fs = _fs(spark, path)
     out = fs.create(jp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
 
 
-def _read_text(spark: SparkSession, path: str) -> str:
+def read_text(spark: SparkSession, path: str) -> str:
     jp, fs = _fs(spark, path)
     if not fs.exists(jp):
         raise FileNotFoundError(path)
@@ -427,8 +431,8 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
                if not _fs(spark, f"{path}/{part}")[1].exists(_fs(spark, f"{path}/{part}")[0])]
     if missing:
         raise FileNotFoundError(f"incomplete model bundle at {path}: missing {missing}")
-    meta = json.loads(_read_text(spark, f"{path}/metadata.json"))
-    prep = json.loads(_read_text(spark, f"{path}/prep.json"))
+    meta = json.loads(read_text(spark, f"{path}/metadata.json"))
+    prep = json.loads(read_text(spark, f"{path}/prep.json"))
     models = {}
     method = meta.get("calibration", "isotonic")
     cal_part = {"sigmoid": "platt.json", "none": "identity.json"}.get(method, "iso")

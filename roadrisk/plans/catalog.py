@@ -57,6 +57,8 @@ QUERIES = {
     "loss_ratio_calibration": portfolio.loss_ratio_calibration,
     "segment_analysis": portfolio.segment_analysis,
     "cumulative_curves": portfolio.cumulative_curves,
+    "fairness_audit": portfolio.fairness_audit,
+    "delivered_score_premiums": portfolio.delivered_score_premiums,
     "proxy_risk_loss": portfolio.proxy_risk_loss,
     "quintile_multiplier": portfolio.quintile_multiplier,
     "exposure_rollup": portfolio.exposure_rollup,
@@ -86,8 +88,8 @@ QUERIES = {
     "train_logistic": modeling.train_logistic,
     "train_forest": modeling.train_forest,
     "train_boosted": modeling.train_boosted,
-    "out_of_fold": modeling.out_of_fold,
     "train_risk_models": modeling.train_risk_models,
+    "out_of_fold": modeling.out_of_fold,
     "feature_importance": modeling.feature_importance,
     "score_drivers": modeling.score_drivers,
     "rescore_from_bundle": modeling.rescore_from_bundle,

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.config import DashboardConfig
 from roadrisk.operators import aggregates as agg_ops
 from roadrisk.operators import cleaning as clean_ops
 from roadrisk.operators import enrich as enrich_ops
@@ -19,16 +18,22 @@ from roadrisk.operators import pricing as price_ops
 from roadrisk.operators import reports as report_ops
 from roadrisk.operators import scoring as score_ops
 from roadrisk.sources.sinks import write_and_reload
-from roadrisk.sources.tables import Tables
-from roadrisk.session import work_path
+from roadrisk.sources.tables import ALIASES, SCHEMAS, Tables, conform, read_table
+from roadrisk.session import ensure_checkpoint_dir, work_path
+
+
+#: Kilometres that a point counts for in a feed without a distance column.
+ABSENT_DISTANCE = {"distance_km": 0.3}
 
 
 def _flags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flag_ops.behavior_flags(Tables(spark, base_dir).trip_points)
+    return flag_ops.behavior_flags(read_table(spark, base_dir, "trip_points", absent=ABSENT_DISTANCE))
 
 
 def _stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    return agg_ops.dashboard_driver_stats(_flags(spark, base_dir))
+    """The driver-grain summary, written once: ranks, premiums and outputs all read it, not the points."""
+    ensure_checkpoint_dir(spark)
+    return agg_ops.dashboard_driver_stats(_flags(spark, base_dir)).checkpoint()
 
 
 def current_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,38 +62,34 @@ def driver_claim_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg_ops.driver_claim_rate(_flags(spark, base_dir), clean_ops.clean_labels(t.trip_labels))
 
 
-def premium_table(spark: SparkSession, base_dir: str, stats: DataFrame,
-                  use_scores: bool = False, cfg: DashboardConfig = DashboardConfig()) -> DataFrame:
-    """Drivers with heuristic or model risk and the surcharge premium."""
-    heuristic = score_ops.heuristic_risk(stats)
-    scores = current_scores(spark, base_dir) if use_scores else None
-    attached = score_ops.attach_scores(stats, scores, heuristic, use_scores)
-    premiums = price_ops.surcharge_premium(attached, stats, use_scores, cfg)
-    return attached.join(premiums, "driver_id")
-
-
-def driver_premium_dashboard_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw points -> flags -> summary -> heuristic risk -> surcharge premium.
-
-    The driver-grain summary feeds the rank, the premium and the output; it is
-    checkpointed once so the point scan and its aggregation run a single time.
-    """
-    stats = _stats(spark, base_dir).checkpoint()
+def _premiums(stats: DataFrame) -> DataFrame:
+    """Driver summary -> heuristic risk -> surcharge premium."""
     heuristic = score_ops.heuristic_risk(stats)
     attached = score_ops.attach_scores(stats, None, heuristic, use_scores=False)
     premiums = price_ops.surcharge_premium(attached, stats, use_scores=False)
-    return (stats.select("driver_id", "n_trips", "events_per_100km")
+    return (stats.select("driver_id", "n_trips", "km_total", "events_per_100km")
             .join(heuristic.select("driver_id", "risk_score", "risk_category"), "driver_id")
             .join(premiums.select("driver_id", "predicted_premium"), "driver_id"))
 
 
+def feed_premiums(feed: DataFrame) -> DataFrame:
+    """Driver premiums from a partner's own table of points.
+
+    Columns are found by name, ignoring case and order; text is read as numbers where it
+    holds one, else as null. Without a distance column, a point counts as 0.3 km.
+    """
+    ensure_checkpoint_dir(feed.sparkSession)
+    points = conform(feed, SCHEMAS["trip_points"], ALIASES["trip_points"], absent=ABSENT_DISTANCE)
+    return _premiums(agg_ops.dashboard_driver_stats(flag_ops.behavior_flags(points)).checkpoint())
+
+
 def driver_premium_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entry job: what each driver should pay given how they drive.
 
     The result is written as the driver premium table under the session's
     checkpoint folder and returned from there.
     """
-    out = driver_premium_dashboard_frame(spark, base_dir)
+    out = _premiums(_stats(spark, base_dir)).drop("km_total")
     return write_and_reload(spark, out, work_path(spark, "driver_premium"))
 
 

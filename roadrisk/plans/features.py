@@ -134,7 +134,8 @@ def driver_feature_frame(spark: SparkSession, base_dir: str, clean: DataFrame,
     """
     t = Tables(spark, base_dir)
     feats = agg_ops.with_event_rates(agg_ops.driver_features(flag_ops.event_flags(clean)))
-    eligible = agg_ops.eligible_drivers(feats, cfg.min_trips)
+    # Vehicles, claims and the result all start from these drivers.
+    eligible = agg_ops.eligible_drivers(feats, cfg.min_trips).checkpoint()
     profiles = clean_ops.clean_profiles(t.or_empty("driver_profile"), cfg)
     vehicles = enrich_ops.join_vehicles(eligible,
                                         clean_ops.clean_assignments(t.or_empty("vehicle_assignments")),

@@ -28,7 +28,7 @@ from roadrisk.operators import validation as valid_ops
 from roadrisk.plans.features import build_driver_features
 from roadrisk.plans.portfolio import DEFAULT_QUOTED_AT
 from roadrisk.sources.sinks import write_table
-from roadrisk.sources.tables import SCHEMAS, Tables, table_path
+from roadrisk.sources.tables import SCHEMAS, Tables, path_exists, table_path
 from roadrisk.session import ensure_checkpoint_dir, work_path
 
 LABEL_COLUMNS = ["user_id", "vehicle_id", "split"]
@@ -174,6 +174,11 @@ def _input_files(spark: SparkSession, base_dir: str) -> list[tuple[str, int, int
     return sorted(out)
 
 
+def _bundle_note(spark: SparkSession, base_dir: str, cfg: ModelConfig) -> str:
+    """The file that names the newest complete bundle for these settings and input files."""
+    return f"{bundle_path(spark, base_dir, cfg)}/newest.txt"
+
+
 def bundle_path(spark: SparkSession, base_dir: str, cfg: ModelConfig) -> str:
     """Where the models for these settings and these very input files are kept."""
     key = hashlib.sha1(f"{_input_files(spark, base_dir)}|{cfg!r}".encode()).hexdigest()[:16]
@@ -183,10 +188,23 @@ def bundle_path(spark: SparkSession, base_dir: str, cfg: ModelConfig) -> str:
 def train_bundle(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig(),
                  path: str | None = None) -> str:
     """The model bundle for the current tables, trained unless a complete one exists."""
-    path = path or bundle_path(spark, base_dir, cfg)
+    if path is None:
+        note = _bundle_note(spark, base_dir, cfg)
+        path = mdl.read_text(spark, note) if path_exists(spark, note) else None
+        if path is None or not mdl.bundle_exists(spark, path):
+            path = _train_anew(spark, base_dir, cfg)
+        return path
     return path if mdl.bundle_exists(spark, path) else _train(spark, base_dir, cfg, path)
 
 
+def _train_anew(spark: SparkSession, base_dir: str, cfg: ModelConfig) -> str:
+    """Train into a new folder, which scoring jobs over the same tables then use."""
+    note = _bundle_note(spark, base_dir, cfg)
+    path = _train(spark, base_dir, cfg, work_path(spark, "trained_models"))
+    mdl.write_text(spark, note, path)
+    return path
+
+
 def _train(spark: SparkSession, base_dir: str, cfg: ModelConfig, path: str) -> str:
     """Train every model family and save the bundle; its metadata, written last, marks it complete."""
     trained = mdl.train_models(mdl.prepare(_features(spark, base_dir), cfg), cfg)
@@ -201,8 +219,11 @@ def _train(spark: SparkSession, base_dir: str, cfg: ModelConfig, path: str) -> s
 
 
 def train_risk_models(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
-    """Model comparison (test metrics at each model's tuned threshold), best model flagged."""
-    path = _train(spark, base_dir, cfg, work_path(spark, "trained_models"))
+    """Model comparison (test metrics at each model's tuned threshold), best model flagged.
+
+    Trains on every call; scoring jobs over the same tables use the newest bundle.
+    """
+    path = _train_anew(spark, base_dir, cfg)
     return spark.read.parquet(f"{path}/model_comparison").select(
         "model", "roc_auc", "avg_precision", "f1", "accuracy", "brier", "log_loss", "tuned_threshold",
         "label_source", "is_best")

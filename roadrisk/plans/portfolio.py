@@ -109,7 +109,8 @@ def claim_rollup_frame(spark: SparkSession, base_dir: str,
 
 
 def _portfolio(spark: SparkSession, base_dir: str) -> DataFrame:
-    return act_ops.portfolio(_current_scores(spark, base_dir), claim_rollup_frame(spark, base_dir))
+    """One row per portfolio driver, written once: totals, edges and shares all read it."""
+    return act_ops.portfolio(_current_scores(spark, base_dir), claim_rollup_frame(spark, base_dir)).checkpoint()
 
 
 def probability_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -129,16 +130,31 @@ def segment_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     return act_ops.segment_analysis(_portfolio(spark, base_dir))
 
 
+def fairness_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How scores, premiums, claims and loss ratios differ between genders and age groups."""
+    scores = _current_scores(spark, base_dir)
+    premium = _pricing_inputs(spark, base_dir, scores)
+    premium = price_ops.quote_premiums(premium).groupBy("user_id").agg(F.avg("annual_premium").alias("premium"))
+    profiles = clean_ops.clean_profiles(Tables(spark, base_dir).driver_profile).select("user_id", "gender", "age")
+    claims = claim_rollup_frame(spark, base_dir).select("user_id", F.col("total_severity").alias("loss"), F.col("has_any_claim").alias("claim"))
+    drivers = (scores.select(F.col("driver_id").alias("user_id"), "risk_score").join(premium, "user_id").join(claims, "user_id")
+               .join(profiles, "user_id", "left_semi").checkpoint())
+    spelled = F.lower(F.btrim("gender", F.lit(" \t")))
+    gender = F.when(spelled == "f", "female").when(spelled == "m", "male").when(spelled != "", spelled).otherwise("unknown")
+    pairs = F.create_map(F.lit("gender"), gender, F.lit("age"), price_ops.rating_classes()["age_category"])
+    return act_ops.fairness_audit(drivers, profiles.select("user_id", F.explode(pairs).alias("attribute", "group_name")))
+
+
 def cumulative_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return act_ops.cumulative_curves(_portfolio(spark, base_dir))
 
 
 def _trip_frames(spark: SparkSession, base_dir: str, cfg: FeatureConfig = FeatureConfig()):
-    """Clean points, trip summaries and every point driver's vehicle rows."""
+    """Clean points, trip summaries (written once, as all later steps read them) and every trip driver's vehicle rows."""
     t = Tables(spark, base_dir)
     clean = clean_ops.clean_points(t.trip_points)
-    trips = agg_ops.trip_summary(clean)
-    drivers = clean.select("user_id").distinct()
+    trips = agg_ops.trip_summary(clean).checkpoint()
+    drivers = trips.select("user_id").distinct()
     vehicles = enrich_ops.join_vehicles(drivers, clean_ops.clean_assignments(t.vehicle_assignments),
                                         clean_ops.clean_vehicles(t.vehicle_info, cfg), cfg.as_of_year)
     return clean, trips, vehicles
@@ -150,22 +166,29 @@ def proxy_risk_loss(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quintile_multiplier(spark: SparkSession, base_dir: str, fitted: bool = True) -> DataFrame:
-    return act_ops.quintile_multiplier(proxy_risk_loss(spark, base_dir), fitted)
+    return act_ops.quintile_multiplier(proxy_risk_loss(spark, base_dir).checkpoint(), fitted)
 
 
 def exposure_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     _, trips, vehicles = _trip_frames(spark, base_dir)
-    proxy = act_ops.proxy_risk_loss(trips, act_ops.driver_safety(vehicles))
+    proxy = act_ops.proxy_risk_loss(trips, act_ops.driver_safety(vehicles)).checkpoint()
     mult = act_ops.quintile_multiplier(proxy).select("trip_id", "risk_multiplier")
     return act_ops.exposure_rollup(proxy.join(mult, "trip_id"), vehicles)
 
 
 def pricing_trip_features(spark: SparkSession, base_dir: str,
-                          cfg: FeatureConfig = FeatureConfig(), fitted: bool = True) -> DataFrame:
-    """Trip-grain actuarial inputs: exposure, behaviour shares, driver and vehicle, area."""
+                          cfg: FeatureConfig = FeatureConfig(), fitted: bool = True,
+                          delivered: bool = False) -> DataFrame:
+    """Trip-grain actuarial inputs: exposure, behaviour shares, driver and vehicle, area.
+
+    With ``delivered``, safety index and expected loss come from the delivered risk scores.
+    """
     t = Tables(spark, base_dir)
     clean, trips, vehicles = _trip_frames(spark, base_dir, cfg)
     proxy = act_ops.proxy_risk_loss(trips, act_ops.driver_safety(vehicles))
+    if delivered:
+        proxy = act_ops.delivered_risk_loss(proxy, _current_scores(spark, base_dir), expected_loss(spark, base_dir))
+    proxy = proxy.checkpoint()
     mult = act_ops.quintile_multiplier(proxy, fitted).select("trip_id", "risk_multiplier")
     profiles = clean_ops.clean_profiles(t.driver_profile, cfg)
     # One profile per driver: the row with the smallest policy_id.
@@ -195,6 +218,15 @@ def premium_waterfall(spark: SparkSession, base_dir: str, base: float = 1200.0,
     return act_ops.premium_waterfall(feats, base, rules)
 
 
+def delivered_score_premiums(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trip premiums from delivered risk scores, all scaled by one factor to the target loss ratio."""
+    feats = pricing_trip_features(spark, base_dir, delivered=True)
+    premium = act_ops.premium_waterfall(feats).select("trip_id", "premium")
+    trips = feats.select("trip_id", "user_id", "safety_index", "expected_loss").join(premium, "trip_id").checkpoint()
+    factor = act_ops.loss_ratio_factor(trips.select(F.col("expected_loss").alias("loss"), "premium"))
+    return trips.crossJoin(F.broadcast(factor)).withColumn("calibrated_premium", F.col("premium") * F.col("factor"))
+
+
 ML_PRICER_FEATURES = ["miles", "duration_sec", "over_limit", "harsh_brakes", "night", "rain",
                       "age", "prior_claims_count", "tickets_count", "dui_flag", "vehicle_age",
                       "safety_score", "crime_index", "accident_index", "repair_cost_index",

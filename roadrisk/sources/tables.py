@@ -72,8 +72,11 @@ def _cast(c: Column, source: T.DataType, target: T.DataType) -> Column:
 
 
 def conform(df: DataFrame, schema: T.StructType, aliases: dict[str, str] | None = None,
-            keep_extra: bool = False) -> DataFrame:
-    """Project ``df`` onto ``schema``: names matched ignoring case, then aliases."""
+            keep_extra: bool = False, absent: dict[str, float] | None = None) -> DataFrame:
+    """Project ``df`` onto ``schema``: names matched ignoring case, then aliases.
+
+    A column that ``df`` lacks holds its value in ``absent`` on every row, else null.
+    """
     aliases = {k.lower(): v for k, v in (aliases or {}).items()}
     by_lower = {}
     for f in df.schema.fields:
@@ -88,7 +91,7 @@ def conform(df: DataFrame, schema: T.StructType, aliases: dict[str, str] | None
                     src = by_lower[alias]
                     break
         if src is None:
-            cols.append(F.lit(None).cast(target.dataType).alias(target.name))
+            cols.append(F.lit((absent or {}).get(target.name)).cast(target.dataType).alias(target.name))
         else:
             used.add(src.name)
             cols.append(_cast(F.col(f"`{src.name}`"), src.dataType, target.dataType)
@@ -122,8 +125,8 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str,
-               required: bool = True) -> DataFrame | None:
+def read_table(spark: SparkSession, base_dir: str, name: str, required: bool = True,
+               absent: dict[str, float] | None = None) -> DataFrame | None:
     """Read one named table conformed to its declared schema.
 
     A missing optional table returns ``None``; a missing required one raises.
@@ -134,7 +137,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         if required:
             raise
         return None
-    return conform(read_raw(spark, path), SCHEMAS[name], ALIASES.get(name))
+    return conform(read_raw(spark, path), SCHEMAS[name], ALIASES.get(name), absent=absent)
 
 
 def read_points(spark: SparkSession, base_dir: str, require_rows: bool = False) -> DataFrame:

@@ -46,7 +46,7 @@ def test_test_rows_never_move_fitted_values(spark, small_dir):
 
 
 def test_bundle_reload_scores_identically(spark, small_dir):
-    cfg = ModelConfig(rf_trees=20, folds=3, calibration_folds=3, inner_calibration_folds=2)
+    cfg = ModelConfig(rf_trees=20, gbt_rounds=3, folds=3, calibration_folds=3, inner_calibration_folds=2)
     feats = build_driver_features(spark, small_dir)
     prepared = mdl.prepare(feats, cfg)
     trained = mdl.train_models(prepared, cfg)
@@ -54,8 +54,12 @@ def test_bundle_reload_scores_identically(spark, small_dir):
     mdl.save_bundle(trained, path, cfg)
     labelled = mdl.label_rows(feats)
     a = mdl.load_bundle(spark, path).score(labelled)
-    b = mdl.load_bundle(spark, path).score(labelled)
+    # The models still in memory give the same probabilities as those read back.
+    held = mdl.Bundle({"best_model": trained.best, "thresholds": trained.thresholds},
+                      {"entries": prepared.entries, "scaler": prepared.scaler.to_json(), "selected": prepared.selected}, trained.models)
+    b = held.score(labelled)
     assert a.count() == feats.count()
+    assert set(trained.models) == {"logreg", "rf", "xgb"}
     assert a.exceptAll(b).count() == 0
     probs = [r["risk_probability"] for r in a.collect()]
     assert all(0.0 <= p <= 1.0 for p in probs)
@@ -69,7 +73,7 @@ def test_incomplete_bundle_is_an_error(spark):
 
 
 def test_sigmoid_calibrated_bundle_reloads(spark, small_dir):
-    cfg = ModelConfig(rf_trees=10, folds=2, calibration_folds=2, inner_calibration_folds=2,
+    cfg = ModelConfig(rf_trees=10, gbt_rounds=3, folds=2, calibration_folds=2, inner_calibration_folds=2,
                       calibration="sigmoid")
     feats = build_driver_features(spark, small_dir)
     trained = mdl.train_models(mdl.prepare(feats, cfg), cfg)
