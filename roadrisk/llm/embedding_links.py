@@ -129,7 +129,9 @@ def _cells(classes: DataFrame, config: EmbeddingConfig) -> DataFrame:
     nodes = placed.groupBy("label", "width", "cell").agg(F.max("distance").alias("radius"), F.count("*").alias("size"))
     nodes = nodes.withColumn("parts", F.ceil(F.col("size") / config.cell)).checkpoint()
     table: dict[tuple, list[tuple[int, float, int]]] = {}
-    for x in nodes.where(F.col("label").isin([k[0] for k in centres])).collect() if centres else ():
+    # The hash may pick no centre for a label: it is then one cell of several parts.
+    several = nodes.groupBy("label", "width").agg(F.sum("parts").alias("all")).where("all > 1")
+    for x in nodes.join(several, ["label", "width"], "left_semi").collect():
         table.setdefault((x.label, x.width), []).append((x.cell, x.radius, x.parts))
     table_held = spark.sparkContext.broadcast(table)
 

@@ -52,5 +52,20 @@ def test_same_links_as_all_pairs(spark, config):
     assert all(x.kept == (x.vec_id == x.component_id) for x in got)
 
 
+def test_large_label_for_which_the_hash_picks_no_centre(spark):
+    rng = np.random.default_rng(4)
+    first = rng.normal(size=(2500, 16))
+    vectors = np.concatenate([first, first + 0.1 * rng.normal(size=first.shape)])
+    got = near_embeddings(spark.createDataFrame([(i, x, 1, "x") for i, x in enumerate(vectors.tolist())], SCHEMA)).collect()
+    units = vectors.astype("float32").astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near, component = units @ units.T >= 0.93, np.arange(5000, dtype=np.int32)
+    while (least := np.where(near, component, 5000).min(axis=1)).tolist() != component.tolist():
+        component = least.astype(np.int32)
+    wanted = {i: (int(n) - 1, int(c)) for i, (n, c) in enumerate(zip(near.sum(axis=1), component, strict=True))}
+    wrong = [x.vec_id for x in got if (x.n_links, x.component_id) != wanted[x.vec_id]]
+    assert len(got) == 5000 and len(wrong) == 0
+
+
 def test_no_vectors(spark):
     assert near_embeddings(spark.createDataFrame([], SCHEMA)).count() == 0
