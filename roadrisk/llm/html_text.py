@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_CONCEALED = re.compile(r"""(?:^|[\s"'/])hidden(?=[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden""", re.I)
-_SPAN = re.compile(r"""colspan\s*=\s*["']?(\d{1,3})""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|[^\s>]*+))?""")
+#: Tags whose attributes hold none of these need no parsing.
+_TELLING = re.compile("hidden|style|colspan", re.I)
+_NUMBER = re.compile(r"\s*(\d{1,3})")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe xmp noembed noframes".split())
@@ -35,6 +37,26 @@ CELL = ("td", "th")
 WIDEST_CELL = 60
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Values by name in small letters; the first of several with one name counts."""
+    found: dict[str, str] = {}
+    if _TELLING.search(source):
+        for name, value in _ATTRIBUTE.findall(source):
+            found.setdefault(name.lower(), html.unescape(value.strip(value[0]) if value[:1] in ("'", '"') else value))
+    return found
+
+
+def _concealed(attributes: dict[str, str]) -> bool:
+    """Whether the attribute ``hidden`` or the element's own style hides it; the last declaration of a property counts."""
+    if "hidden" in attributes:
+        return True
+    style = {}
+    for declaration in attributes.get("style", "").lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.replace("!important", "").strip()
+    return style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
+
+
 class _Lines:
     """Text as it is laid out: collapses white space and holds back line breaks until more text comes."""
 
@@ -89,14 +111,14 @@ class _Page:
         self.cells: list[int] = []
         self.lists: list[int | None] = []
 
-    def start(self, tag: str, attributes: str) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in BLOCK:
             self.end_through({"p"}, {"td", "th", "table", "li", "div", "body", "button"})
         if tag in ENDS:
             self.end_through(*ENDS[tag])
         if tag == "br":
             self.lines[-1].breaks, self.lines[-1].space = self.lines[-1].breaks + (not self.hidden), False
-        hidden = tag in UNSEEN or bool(attributes and _CONCEALED.search(attributes))
+        hidden = tag in UNSEEN or _concealed(attributes)
         self.hidden += hidden
         self.apart(tag)
         if tag in VOID:
@@ -118,7 +140,7 @@ class _Page:
         elif tag in CELL and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            span = _SPAN.search(attributes)
+            span = _NUMBER.match(attributes.get("colspan", ""))
             self.cells.append(len(self.tables[-1][-1]))
             self.tables[-1][-1] += [""] * (max(1, int(span[1])) if span else 1)
             self.lines.append(_Lines())
@@ -173,11 +195,11 @@ def visible_text(source: str | None) -> str:
             page.end(tag)
         elif tag in RAW:
             close = re.compile(f"</{tag}(?=[\\s/>])[^>]*>?", re.I).search(source, at)
-            if tag == "textarea" and not _CONCEALED.search(found[3]):
+            if tag == "textarea" and not _concealed(_attributes(found[3])):
                 page.text(source[at: close.start() if close else len(source)])
             at = close.end() if close else len(source)
         elif tag:
-            page.start(tag, found[3])
+            page.start(tag, _attributes(found[3]))
     page.text(source[at:])
     while page.open:
         page.pop()

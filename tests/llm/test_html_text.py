@@ -16,6 +16,9 @@ PAGES = {
     "<pre> keep\n  this </pre>x &lt;b&gt; &amp;amp;": " keep\n  this \n\nx <b> &amp;",
     "<title>no</title>5 < 6 <unclosed": "5 < 6",
     "<textarea>typed <b></textarea><input type=text hidden>": "typed <b>",
+    '<a href="/hidden/valley">a</a> <b title="a hidden gem">b</b> <i class="hidden md:block">c</i> <u data-x="display:none">d</u>': "a b c d",
+    "a<b HIDDEN=''>no</b><b class=x hidden>no</b><b style=display:none>no</b><b style='color:red; Visibility : hidden'>no</b>b": "ab",
+    "<table><tr><td data-note='colspan=3'>a<td>b</table>": "a  b",
     "": "", None: "", "<!doctype html>": "", "plain": "plain",
 }
 
