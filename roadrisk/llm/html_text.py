@@ -19,12 +19,16 @@ _TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|[^\s>]*+))?""")
 #: Tags whose attributes hold none of these need no parsing.
-_TELLING = re.compile("hidden|style|colspan", re.I)
+_TELLING = re.compile("hidden|style|colspan|display|visibility|selected|disabled|multiple|size|label", re.I)
 _NUMBER = re.compile(r"\s*(\d{1,3})")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe xmp noembed noframes".split())
-UNSEEN = frozenset("object audio video canvas datalist svg math select".split())
+UNSEEN = frozenset("object audio video canvas datalist".split())
+#: Parts of drawings and formulas that are not shown where they stand.
+UNDRAWN = frozenset("annotation annotation-xml defs desc metadata symbol clippath mask marker pattern filter mphantom".split())
+#: Whether tags inside follow the rules of drawings and formulas, where ``/>`` ends an element.
+FOREIGN = {"svg": True, "math": True, "foreignobject": False, "desc": False, "annotation-xml": False}
 APART = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table ul ol dl figure hr".split())
 BLOCK = APART | frozenset("address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li main menu nav section summary caption".split())
 #: Open tags that a new tag ends, and the tags that keep it from looking further up.
@@ -40,12 +44,27 @@ WIDEST_CELL = 60
 def _attributes(source: str) -> dict[str, str]:
     """Values by name in small letters; the first of several with one name counts."""
     found: dict[str, str] = {}
-    if _TELLING.search(source):
+    if source and _TELLING.search(source):
         for name, value in _ATTRIBUTE.findall(source):
             found.setdefault(name.lower(), html.unescape(value.strip(value[0]) if value[:1] in ("'", '"') else value))
     return found
 
 
+class _Select:
+    """A closed list shows its last selected option, else the first that can be chosen; an open list shows all."""
+
+    def __init__(self, attributes: dict[str, str]) -> None:
+        rows = _NUMBER.match(attributes.get("size", ""))
+        self.opened = "multiple" in attributes or bool(rows and int(rows[1]) > 1)
+        self.options: list[tuple[dict[str, str], str]] = []
+
+    def shown(self) -> list[str]:
+        if self.opened:
+            return [text for _, text in self.options]
+        selected = [text for own, text in self.options if "selected" in own]
+        return selected[-1:] or [text for own, text in self.options if "disabled" not in own][:1]
+
+
 def _concealed(attributes: dict[str, str]) -> bool:
     """Whether the attribute ``hidden`` or the element's own style hides it; the last declaration of a property counts."""
     if "hidden" in attributes:
@@ -110,15 +129,26 @@ class _Page:
         self.tables: list[list[list[str]]] = []
         self.cells: list[int] = []
         self.lists: list[int | None] = []
-
-    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        self.foreign: list[bool] = []
+        self.selects: list[_Select] = []
+        self.options: list[dict[str, str]] = []
+
+    def start(self, tag: str, attributes: dict[str, str], closed: bool = False) -> None:
+        """An element begins; closed: its tag ends in ``/>``."""
+        if tag in BLOCK and self.drawing():
+            self.end_through({"svg", "math"}, set())
         if tag in BLOCK:
             self.end_through({"p"}, {"td", "th", "table", "li", "div", "body", "button"})
         if tag in ENDS:
             self.end_through(*ENDS[tag])
         if tag == "br":
             self.lines[-1].breaks, self.lines[-1].space = self.lines[-1].breaks + (not self.hidden), False
-        hidden = tag in UNSEEN or _concealed(attributes)
+        if tag == "option" and self.selects and not self.selects[-1].opened:
+            hidden = False
+        else:
+            hidden = tag in UNSEEN or bool(attributes and _concealed(attributes))
+        if self.foreign:
+            hidden |= tag in UNDRAWN or attributes.get("display") == "none" or attributes.get("visibility") in ("hidden", "collapse")
         self.hidden += hidden
         self.apart(tag)
         if tag in VOID:
@@ -126,7 +156,15 @@ class _Page:
             return
         self.open.append((tag, hidden))
         self.pre += tag == "pre"
-        if tag in ("ul", "ol", "menu"):
+        if tag in FOREIGN and (self.foreign or FOREIGN[tag]):
+            self.foreign.append(FOREIGN[tag])
+        if tag == "select":
+            self.selects.append(_Select(attributes))
+            self.lines.append(_Lines())
+        elif tag == "option" and self.selects:
+            self.options.append(attributes)
+            self.lines.append(_Lines())
+        elif tag in ("ul", "ol", "menu"):
             self.lists.append(0 if tag == "ol" else None)
         elif tag == "li" and not self.hidden:
             number = self.lists[-1] if self.lists else None
@@ -144,11 +182,32 @@ class _Page:
             self.cells.append(len(self.tables[-1][-1]))
             self.tables[-1][-1] += [""] * (max(1, int(span[1])) if span else 1)
             self.lines.append(_Lines())
+        if closed and self.drawing():
+            self.pop()
+
+    def drawing(self) -> bool:
+        """Whether the innermost content is that of a drawing or formula."""
+        return bool(self.foreign) and self.foreign[-1]
 
     def pop(self) -> None:
         tag, hidden = self.open.pop()
         self.pre -= tag == "pre"
-        if tag in CELL and self.tables:
+        if tag in FOREIGN and self.foreign:
+            self.foreign.pop()
+        if tag == "select":
+            self.lines.pop()
+            chosen = self.selects.pop()
+            for text in chosen.shown() if not self.hidden else ():
+                if chosen.opened:
+                    self.lines[-1].block(1)
+                self.lines[-1].add(text)
+            if chosen.opened and not self.hidden:
+                self.lines[-1].block(1)
+        elif tag == "option" and self.selects:
+            own, text = self.options.pop(), self.lines.pop().text()
+            if not (hidden and self.selects[-1].opened):
+                self.selects[-1].options.append((own, own.get("label") or text))
+        elif tag in CELL and self.tables:
             cell = _SPACE.sub(" ", self.lines.pop().text())
             self.tables[-1][-1][self.cells.pop()] = cell
         elif tag == "table":
@@ -164,6 +223,8 @@ class _Page:
         """A visible block begins or ends: one line break, or two around paragraphs and their like."""
         if tag in BLOCK and not self.hidden:
             self.lines[-1].block(2 if tag in APART and not (tag in ("ul", "ol") and self.lists) else 1)
+        elif tag == "text" and self.foreign and not self.hidden:
+            self.lines[-1].add(" ")
 
     def end_through(self, tags: set[str], barrier: set[str]) -> None:
         """End the nearest open element of these tags and all inside it, unless a barrier stands before it."""
@@ -193,13 +254,15 @@ def visible_text(source: str | None) -> str:
         at, tag = found.end(), (found[2] or "").lower()
         if tag and found[1]:
             page.end(tag)
+        elif tag in RAW and page.drawing() and found[3].endswith("/"):
+            continue
         elif tag in RAW:
             close = re.compile(f"</{tag}(?=[\\s/>])[^>]*>?", re.I).search(source, at)
             if tag == "textarea" and not _concealed(_attributes(found[3])):
                 page.text(source[at: close.start() if close else len(source)])
             at = close.end() if close else len(source)
         elif tag:
-            page.start(tag, _attributes(found[3]))
+            page.start(tag, _attributes(found[3]), found[3].endswith("/"))
     page.text(source[at:])
     while page.open:
         page.pop()

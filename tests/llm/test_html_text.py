@@ -19,6 +19,13 @@ PAGES = {
     '<a href="/hidden/valley">a</a> <b title="a hidden gem">b</b> <i class="hidden md:block">c</i> <u data-x="display:none">d</u>': "a b c d",
     "a<b HIDDEN=''>no</b><b class=x hidden>no</b><b style=display:none>no</b><b style='color:red; Visibility : hidden'>no</b>b": "ab",
     "<table><tr><td data-note='colspan=3'>a<td>b</table>": "a  b",
+    "so <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math>.": "so x=2.",
+    "a<svg><title/><defs><text>no</text></defs><desc>no<p>no</desc><path d='M0'/><text>Sales</text><text>2024</text><g display=none>no</g></svg>b": "a Sales 2024 b",
+    "<svg><defs/><text>a</text><p>b": "a\n\nb",
+    "Size <select><option>S<option selected>M<option>L</select>!": "Size M!",
+    "<select>no<option disabled>no<option label=One>1</option><optgroup label=no><option>no</select>": "One",
+    "a<select multiple><option>b<option hidden>no<option>c</select>d": "a\nb\nc\nd",
+    "a<div hidden><select><option>no</select><svg><text>no</text></svg></div>b": "ab",
     "": "", None: "", "<!doctype html>": "", "plain": "plain",
 }
 
