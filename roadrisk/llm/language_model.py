@@ -1,19 +1,16 @@
 """Log probability of texts under a word model with backoff.
 
-Every word of the corpus has a smoothed probability. Word sequences that make up
-a fixed share of the corpus are states of an automaton with an arc for each
-continuation that is as common; a failure arc leads, at a price, to the state of
-the shorter context. One pass over a text carries the state and adds up the
-prices and log probabilities.
+Every word of the corpus has a smoothed probability. All pairs and triples of
+words are counted, however rare: a context gives its continuations their share,
+less a discount, and leaves the rest to the context without its first word.
 
 At most 1 / share words or sequences can each make up that share of a corpus,
-however large, so the automaton and the table of common words have a fixed bound.
-The counts of all other words stay a table; texts meet them in a join.
+however large, so the tables of common ones that every task gets have a fixed
+bound. All other counts stay tables; texts meet them in joins.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,17 +18,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.textscan import scan_words
+from roadrisk.llm.textscan import mix, scan_words
 from roadrisk.session import ensure_checkpoint_dir
 
-END = np.uint64(1)
+END, START = np.uint64(1), np.uint64(2)
 
 
 @dataclass(frozen=True)
 class LanguageModelConfig:
-    """order: longest sequence. word_share and state_share: least share of all tokens for the table and the automaton."""
+    """word_share and state_share: least share of all tokens for the tables of common words and triples that every task gets."""
 
-    order: int = 3
     smoothing: float = 0.1
     discount: float = 0.5
     word_share: float = 1e-6
@@ -67,105 +63,71 @@ def _positions(names: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(names[at] == values, at, -1)
 
 
-def _count_sequences(texts: DataFrame, names: np.ndarray, shorter: np.ndarray, size: int, least: float) -> dict[tuple[int, ...], int]:
-    """Sequences of ``size`` common words with ``least`` occurrences, whose parts are as common (``shorter``: codes of those)."""
-    base = len(names) + 1
+def _pair_codes(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the one before it, the code of both, and the code of the pair before; texts begin after two START."""
+    before = np.concatenate([[START], tokens[:-1]]).astype(np.uint64)
+    before[first[:-1]] = START
+    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
+    context = np.concatenate([[START], pair[:-1]]).astype(np.uint64)
+    context[first[:-1]] = START
+    return before, pair, context
+
+
+def _count_sequences(corpus: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """All sequences of two or three tokens: n in the corpus, asked in docs; each batch sends a sequence once.
+
+    Pairs have the columns pair, context (the first word) and word; triples have pair and context, the codes of
+    their last and first two words.
+    """
+    names = ["pair", "context", "word"][: 5 - size]
 
     def run(batches):
         for batch in batches:
-            found = []
+            for_batch = [[np.zeros(0, np.uint64)] * len(names)]
             for tokens, first in _tokens(batch.column(0)):
-                word = _positions(names, tokens)
-                code, usable = np.zeros(max(0, len(word) - size + 1), np.int64), np.ones(max(0, len(word) - size + 1), bool)
-                for k in range(size):
-                    part = word[k: len(word) - size + 1 + k]
-                    code, usable = code * base + part + 1, usable & (part >= 0)
-                if len(code):
-                    ends = (first[1:-1, None] - np.arange(1, size)).ravel()
-                    usable[ends[(ends >= 0) & (ends < len(code))]] = False
-                code = code[usable]
-                if size > 2:
-                    code = code[(_positions(shorter, code // base) >= 0) & (_positions(shorter, code % base ** (size - 1)) >= 0)]
-                found.append(code)
-            codes, n = np.unique(np.concatenate(found) if found else np.zeros(0, np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes), pa.array(n)], ["code", "n"])
-
-    counted = texts.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    out = {}
-    for code, n in counted.toLocalIterator():
-        word = []
-        while code:
-            code, last = divmod(code, base)
-            word.append(last - 1)
-        out[tuple(reversed(word))] = n
-    return out
-
-
-class Automaton:
-    """States are contexts, numbered from 0, the empty one; all logarithms are to base 10.
-
-    word_log holds the probability of each common word without context.
+                before, pair, context = _pair_codes(tokens, first)
+                for_batch.append([pair, before, tokens] if size == 2 else [pair, context])
+            columns = [np.concatenate(x) for x in zip(*for_batch, strict=True)]
+            code = columns[0] if size == 2 else mix(columns[1] * np.uint64(0x9E3779B97F4A7C15) + columns[0])
+            _, at, n = np.unique(code, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[at].view(np.int64)) for x in columns), pa.array(n)], [*names, "n"])
+
+    found = [x.select("text").mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"])) for x in (corpus, docs)]
+    both = found[0].withColumn("asked", F.lit(0).cast("long")).unionByName(found[1].select(*names, F.lit(0).cast("long").alias("n"), F.col("n").alias("asked")))
+    return both.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("asked").alias("asked"))
+
+
+def _with_context(sequences: DataFrame, lower: DataFrame, discount: float) -> DataFrame:
+    """Sequences of docs with ``chance``: the discounted share of their context, whose rest goes by the chance without its first word.
+
+    lower: that chance, as ``lower``, and other columns, by the column that it shares with sequences.
     """
+    # Each use of sequences reads both counts, so that Spark counts once for all.
+    contexts = sequences.where("n > 0 and asked >= 0").groupBy("context").agg(F.sum("n").alias("all"), F.count("*").alias("kinds"))
+    own = (F.greatest(F.col("n") - discount, F.lit(0.0)) + discount * F.col("kinds") * F.col("lower")) / F.col("all")
+    return (sequences.where("asked > 0").join(contexts, "context", "left").join(lower, lower.columns[0])
+            .withColumn("chance", F.coalesce(own, "lower")))
+
 
-    def __init__(self, counts: dict[tuple[int, ...], int], word_log: np.ndarray, discount: float):
-        follow: dict[tuple[int, ...], list[int]] = defaultdict(list)
-        for sequence in counts:
-            if len(sequence) > 1:
-                follow[sequence[:-1]].append(sequence[-1])
-        states = {(): 0}
-        for context in sorted(follow, key=lambda x: (len(x), x)):
-            states[context] = len(states)
-        longest = lambda x: next(states[x[k:]] for k in range(len(x) + 1) if x[k:] in states)
-        self.words, self.fail, self.price = len(word_log), [0] * len(states), [0.0] * len(states)
-        #: By state and word: the log probability beyond that of the word alone, and the next state.
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.alone = [longest((w,)) for w in range(self.words)]
-        for context, state in states.items():
-            if not state:
-                continue
-            self.fail[state] = longest(context[1:])
-            own = {w: (counts[(*context, w)] - discount) / counts[context] for w in follow[context]}
-            lower = sum(10 ** (self._log(self.fail[state], w) + word_log[w]) for w in own)
-            self.price[state] = float(np.log10(max(1e-12, 1 - sum(own.values())) / max(1e-12, 1 - lower)))
-            for w, chance in own.items():
-                self.arcs[state * self.words + w] = float(np.log10(chance) - word_log[w]), longest((*context, w)[-len(max(states, key=len)):] if states else ())
-        self.down = [0.0] * len(states)
-        for state in range(1, len(states)):
-            self.down[state] = self.price[state] + self.down[self.fail[state]]
-
-    def _log(self, state: int, word: int) -> float:
-        total = 0.0
-        while state:
-            if arc := self.arcs.get(state * self.words + word):
-                return total + arc[0]
-            total, state = total + self.price[state], self.fail[state]
-        return total
-
-    def walk(self, words: list[int]) -> float:
-        """What context adds to the log probability of a text's words; -1 is a word that no state knows."""
-        total, state, size, arcs, price, fail = 0.0, 0, self.words, self.arcs, self.price, self.fail
-        for word in words:
-            if word < 0:
-                if state:
-                    total, state = total + self.down[state], 0
-                continue
-            while state:
-                if arc := arcs.get(state * size + word):
-                    total, state = total + arc[0], arc[1]
-                    break
-                total, state = total + price[state], fail[state]
-            else:
-                state = self.alone[word]
-        return total
+def _gains(corpus: DataFrame, docs: DataFrame, counts: DataFrame, whole: float, config: LanguageModelConfig) -> DataFrame:
+    """(context, pair, asked, gain) of all triples in docs: what context adds to the log probability of the last word."""
+    pairs = _count_sequences(corpus, docs, 2)
+    words = pairs.where("asked > 0 and n >= 0").select("word").distinct().join(counts, "word", "left")
+    words = words.select("word", ((F.coalesce("n", F.lit(0)) + config.smoothing) / 10**whole).alias("lower"))
+    pairs = _with_context(pairs, words, config.discount).select("pair", F.col("lower").alias("alone"), F.col("chance").alias("lower"))
+    triples = _with_context(_count_sequences(corpus, docs, 3), pairs, config.discount)
+    return triples.select("context", "pair", "asked", F.log10(F.col("chance") / F.col("alone")).alias("gain"))
 
 
 def score_texts(docs: DataFrame, corpus: DataFrame, config: LanguageModelConfig = LanguageModelConfig()) -> DataFrame:
     """Log10 probability of every text under a model of the corpus.
 
-    docs: doc_id (long, unique, not null) and text; corpus: text. Tokens are runs of
+    docs: doc_id (long; rows with equal or null ids are scored apart) and text; corpus: text. Tokens are runs of
     characters other than ASCII white space, A-Z in lower case, and one end for each
     text; a null text is empty. A token without context has the probability
     (c + 0.1) / (N + 0.1 * (V + 1)) with its count c, all N and the V distinct tokens.
+    After a context that the corpus has C times with K continuations, it has
+    (max(c - 0.5, 0) + 0.5 * K * p) / C, where p is its probability after the shorter one.
 
     Returns doc_id, n_tokens, n_known (tokens that the corpus has), train_tokens (N),
     base_score (without context) and score. Over an empty corpus every token has
@@ -182,39 +144,41 @@ def score_texts(docs: DataFrame, corpus: DataFrame, config: LanguageModelConfig
     whole = np.log10(total + config.smoothing * (distinct + 1))
     logs = np.log10(n + config.smoothing) - whole
 
-    held = n >= config.state_share * total
-    state_names, sequences, shorter = names[held], {(i,): int(x) for i, x in enumerate(n[held])}, np.zeros(0, np.int64)
-    for size in range(2, config.order + 1):
-        new = _count_sequences(corpus, state_names, shorter, size, config.state_share * total)
-        sequences |= new
-        base = len(state_names) + 1
-        shorter = np.sort(np.array([sum((w + 1) * base ** (size - 1 - k) for k, w in enumerate(x)) for x in new], np.int64))
-    model = spark.sparkContext.broadcast((names, logs, state_names, Automaton(sequences, logs[held], config.discount)))
+    model = spark.sparkContext.broadcast((names, logs))
 
     def run(batches):
-        names, logs, state_names, automaton = model.value
+        names, logs = model.value
         for batch in batches:
-            n_tokens, known, base, context, rare = ([np.zeros(0, kind)] for kind in (np.int64, np.int64, float, float, np.uint64))
+            n_tokens, known, base, rare, pairs = ([np.zeros(0, kind)] for kind in (np.int64, np.int64, float, np.uint64, np.uint64))
             for tokens, first in _tokens(batch.column(1)):
                 at = _positions(names, tokens)
                 in_table = at >= 0
                 n_tokens.append(np.diff(first))
                 known.append(np.add.reduceat(in_table, first[:-1], dtype=np.int64))
                 base.append(np.add.reduceat(np.where(in_table, logs[at], 0.0) if len(logs) else np.zeros(len(at)), first[:-1]))
-                words = _positions(state_names, tokens).tolist()
-                context.append(np.array([automaton.walk(words[a:b]) for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]))
                 rare.append(tokens[~in_table])
-            n_tokens, known, base, context, rare = (np.concatenate(x) for x in (n_tokens, known, base, context, rare))
-            ends = np.concatenate([[0], np.cumsum(n_tokens - known)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n_tokens, known, base, context)),
-                                              pa.ListArray.from_arrays(ends, rare.view(np.int64))], ["doc_id", "n_tokens", "n_known", "base", "context", "rare"])
+                pairs.append(_pair_codes(tokens, first)[1])
+            n_tokens, known, base, rare, pairs = (np.concatenate(x) for x in (n_tokens, known, base, rare, pairs))
+            lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), x.view(np.int64)) for n, x in ((n_tokens - known, rare), (n_tokens, pairs))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n_tokens, known, base)), *lists], ["doc_id", "n_tokens", "n_known", "base", "rare", "pairs"])
 
-    walked = (docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, n_known long, base double, context double, rare array<long>").checkpoint())
+    walked = (docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, n_known long, base double, rare array<long>, pairs array<long>")
+              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
     # Words outside the table of common ones find their counts by a join.
     others = counts.where(F.col("n") < max(1.0, config.word_share * total))
-    met = (walked.select("doc_id", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("doc_id")
+    met = (walked.select("row", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("row")
            .agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + config.smoothing) - float(whole)).alias("more")))
+    # So do triples; every task gets the most common ones.
+    gains = _gains(corpus, docs, counts, float(whole), config).checkpoint()
+    often = F.col("asked") >= config.state_share * int(walked.agg(F.sum("n_tokens")).first()[0] or 0)
+    common = F.broadcast(gains.where(often).drop("asked"))
+    before = F.concat(F.array(F.lit(int(START)).cast("long")), F.slice("pairs", 1, F.size("pairs") - 1))
+    places = walked.select("row", F.explode(F.arrays_zip(before.alias("context"), F.col("pairs").alias("pair"))).alias("at")).select("row", "at.context", "at.pair")
+    key = ["context", "pair"]
+    gained = places.join(common, key).select("row", "gain").unionByName(
+        places.join(common, key, "left_anti").join(gains.where(~often).drop("asked"), key).select("row", "gain"))
+    context = gained.groupBy("row").agg(F.sum("gain").alias("context"))
     base = F.col("base") + F.coalesce("more", F.lit(0.0))
-    return (walked.drop("rare").join(met, "doc_id", "left")
+    return (walked.drop("rare", "pairs").join(met, "row", "left").join(context, "row", "left")
             .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    base.alias("base_score"), (base + F.col("context")).alias("score")))
+                    base.alias("base_score"), (base + F.coalesce("context", F.lit(0.0))).alias("score")))

@@ -1,16 +1,16 @@
-"""Word model: unigram part against its formula, and probabilities that sum to one."""
+"""Word model against its formulas, and probabilities that sum to one."""
 
 from __future__ import annotations
 
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 from texts import invented
 
-from roadrisk.llm.language_model import Automaton, LanguageModelConfig, score_texts
+from roadrisk.llm.language_model import LanguageModelConfig, score_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -33,20 +33,39 @@ def test_base_score_is_the_smoothed_unigram_formula(spark):
         assert math.isclose(got[i].base_score, base, abs_tol=1e-6)
 
 
-def test_continuations_of_every_state_sum_to_one():
-    rng, counts = random.Random(5), Counter()
-    text = [0]
-    for _ in range(20_000):
-        text.append((text[-1] * 3 + rng.choice([0, 0, 1, 2])) % 6)
-    for size in (1, 2, 3):
-        found = Counter(tuple(text[i: i + size]) for i in range(len(text) - size + 1))
-        counts |= {k: n for k, n in found.items() if n > 300 or size == 1}
-    logs = np.log10([counts[(w,)] / len(text) for w in range(6)])
-    model = Automaton(counts, logs, 0.5)
-    for past in ([1], [2, 0], [5, 4, 1], [3, 3]):
-        before = model.walk(past)
-        assert abs(sum(10 ** (model.walk([*past, w]) - before + logs[w]) for w in range(6)) - 1) < 0.01
-    assert model.walk(text) > 0
+def plain_model(texts):
+    """Chance of a word after two others, from counts of all sequences."""
+    alone, follow = Counter(w for t in texts for w in tokens(t)), defaultdict(Counter)
+    for text in texts:
+        own = ["start", "start", *tokens(text)]
+        for i in range(2, len(own)):
+            follow[own[i - 1],][own[i]] += 1
+            follow[own[i - 2], own[i - 1]][own[i]] += 1
+
+    def chance(word, past):
+        if not past:
+            return (alone[word] + 0.1) / (sum(alone.values()) + 0.1 * (len(alone) + 1))
+        lower, own = chance(word, past[1:]), follow.get(past)
+        return (max(own[word] - 0.5, 0) + 0.5 * len(own) * lower) / sum(own.values()) if own else lower
+
+    return chance, [*alone, "a word that no text has"]
+
+
+def test_rare_sequences_count_in_a_large_corpus(spark):
+    texts = invented(400, seed=12, vocabulary=60)
+    docs = spark.createDataFrame([(i // 2 if i % 9 else None, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    corpus = spark.createDataFrame([(t,) for t in texts[:300]], "text string")
+    chance, words = plain_model(texts[:300])
+    for past in (("start", "start"), (words[1], words[2]), ("start", words[3]), ("new", words[4])):
+        assert math.isclose(sum(chance(w, past) for w in words), 1)
+    wanted = []
+    for i, text in enumerate(texts):
+        own = ["start", "start", *tokens(text)]
+        wanted.append((i // 2 if i % 9 else -1, sum(math.log10(chance(own[k], (own[k - 2], own[k - 1]))) for k in range(2, len(own)))))
+    for config in (LanguageModelConfig(), LanguageModelConfig(word_share=0.01, state_share=0.01)):
+        got = sorted((-1 if x.doc_id is None else x.doc_id, x.score) for x in score_texts(docs, corpus, config).collect())
+        assert [x[0] for x in got] == [x[0] for x in sorted(wanted)]
+        assert np.allclose([x[1] for x in got], [x[1] for x in sorted(wanted)])
 
 
 def test_context_helps_on_held_out_texts(spark):
