@@ -25,16 +25,40 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.where(quality.quality_score("text", model) >= 0.3)
 
 
+def told_apart(docs: DataFrame) -> DataFrame:
+    """docs with an own doc_id for each document, and the one that it came with as ``given_id``.
+
+    Rows with equal doc_id and text are one document, and one of them stays. Documents
+    without doc_id, or with one that several rows have, get a number of 2**62 or more from
+    a hash of both; so of near duplicates, those with an own doc_id come first.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    shared = docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select("doc_id").checkpoint()
+    docs = docs.withColumn("given_id", F.col("doc_id"))
+    if shared.isEmpty():
+        return docs
+    others = docs.where("doc_id is null").unionByName(docs.join(shared, "doc_id", "left_semi"))
+    number = F.shiftrightunsigned(F.xxhash64(F.col("doc_id").isNull(), "doc_id", "text"), 2) + F.lit(1 << 62)
+    others = others.withColumn("doc_id", number).dropDuplicates(["doc_id"])
+    return docs.where("doc_id is not null").join(shared, "doc_id", "left_anti").unionByName(others)
+
+
+def as_given(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """These columns, with each doc_id as it came."""
+    return docs.withColumn("doc_id", F.col("given_id")).select(*columns)
+
+
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that ten documents or more hold; n_chars follows the text."""
-    kept = repeated_lines.drop_repeated_lines(docs).select(*docs.columns)
+    kept = as_given(repeated_lines.drop_repeated_lines(told_apart(docs)), docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    own = told_apart(docs)
+    kept = near_duplicates.near_duplicates(own).where("kept").select("doc_id")
+    return as_given(own.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
