@@ -24,15 +24,15 @@ from roadrisk.llm.textscan import alphanumeric, scan_words, sequence_hash
 class WindowConfig:
     """A document is contaminated if 1 / ``share`` of its words or more lie in benchmark windows.
 
-    At most ``block_items`` items make up one broadcast set; a larger benchmark is
-    compared one block after another, each with all documents. An item longer than
-    ``item_chars`` characters is refused, as no benchmark question is that long and
-    the set's size rests on it.
+    About ``block_items`` items or ``block_chars`` characters make up one broadcast set;
+    a larger benchmark is compared one block after another, each with all documents. An
+    item longer than ``item_chars`` characters is split into parts that share their windows.
     """
 
     words: int = 13
     share: int = 20
     block_items: int = 50_000
+    block_chars: int = 10_000_000
     item_chars: int = 1_000_000
 
 
@@ -41,6 +41,26 @@ def _spelled(words, at: int, size: int) -> bytes:
     return b" ".join(words.data[a:b].tobytes() for a, b in zip(words.start[at: at + size], words.end[at: at + size], strict=True)).lower()
 
 
+def _parts(items: DataFrame, config: WindowConfig) -> DataFrame:
+    """Long items in parts; each but the first begins with the last words of the one before, so no window is lost."""
+
+    def run(batches):
+        for batch in batches:
+            ids, parts = [], []
+            for row in range(batch.num_rows):
+                for words in scan_words(batch.column(1).slice(row, 1), alphanumeric):
+                    at, n = 0, len(words.start)
+                    while at < n:
+                        to = int(np.searchsorted(words.end, words.start[at] + config.item_chars, "right"))
+                        to = min(n, max(to, at + config.words))
+                        ids.append(batch.column(0)[row].as_py())
+                        parts.append(words.data[words.start[at]: words.end[to - 1]].tobytes().decode())
+                        at = n if to == n else to - config.words + 1
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(parts, pa.string())], ["item_id", "text"])
+
+    return items.mapInArrow(run, "item_id long, text string")
+
+
 def benchmark_windows(ids: list[int | None], texts: list[str | None], size: int) -> dict[int, tuple[np.ndarray, dict]]:
     """By window length: the sorted window hashes, and for each hash its items by spelled window."""
     found: dict[int, dict[int, dict[bytes, set]]] = defaultdict(lambda: defaultdict(lambda: defaultdict(set)))
@@ -92,10 +112,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, config: WindowConf
     those names. Null and wordless texts have no hits. Items without id mark words
     but are not listed. An empty benchmark marks nothing.
     """
-    items = benchmark.select("item_id", "text").where("text is not null")
-    if items.where(F.length("text") > config.item_chars).limit(1).count():
-        raise ValueError(f"a benchmark item is longer than {config.item_chars} characters")
-    blocks = max(1, -(-items.count() // config.block_items))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    long = F.length("text") > config.item_chars
+    if items.where(long).limit(1).count():
+        items = items.where(~long).unionByName(_parts(items.where(long), config))
+    count, chars = items.agg(F.count("*"), F.sum(F.length("text").cast("long"))).first()
+    blocks = max(1, -(-count // config.block_items), -(-(chars or 0) // config.block_chars))
     items = items.withColumn("block", F.pmod(F.xxhash64("text", "item_id"), F.lit(blocks)))
     out, found = docs.select(F.struct(*docs.columns).alias("row")), []
     for k in range(blocks):

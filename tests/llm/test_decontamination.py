@@ -57,6 +57,14 @@ def test_same_hits_as_plain_search(spark, rows, block_items):
     assert any(x[3] for x in found) and not all(x[3] for x in found)
 
 
+def test_long_items_are_split_without_losing_windows(spark, rows):
+    texts, items = rows
+    items = [*items, (11, " ".join(x for x in texts if x)), (12, "é" * 300 + " " + items[4][1])]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = find_contamination(docs, spark.createDataFrame(items, "item_id long, text string"), WindowConfig(item_chars=150, block_chars=40_000))
+    assert [(x.n_words, sorted(x.hit_places), x.item_ids, x.contaminated) for x in got.orderBy("doc_id").collect()] == brute(texts, items)
+
+
 def test_removal_of_documents_and_spans(spark):
     passage = " ".join(f"w{i}" for i in range(13))
     docs = spark.createDataFrame([(1, f"Before {passage}, after."), (2, "clean text"), (3, None)], "doc_id long, text string")
