@@ -50,32 +50,44 @@ class TextTokenizer:
     """Token ids of whole texts by a byte-level BPE file, as little-endian unsigned 32-bit numbers.
 
     If ids follow the order of the file's merges, as in most such files, the merges
-    run by rank, several times as fast and with the same ids.
+    run by rank, several times as fast and with the same ids. Texts that this way
+    refuses, such as a million spaces in a row, take the usual one. With
+    ``special`` false, the names of special tokens in a text are ordinary text.
     """
 
     PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special: bool = True):
+        self._path, self._special = path, special
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         model, symbols = content["model"], _bytes_of_symbols()
-        special = {x["content"]: x["id"] for x in content["added_tokens"]}
-        vocabulary = {k: x for k, x in model["vocab"].items() if k not in special}
+        added = {x["content"]: x["id"] for x in content["added_tokens"]}
+        vocabulary = {k: x for k, x in model["vocab"].items() if k not in added}
         merges = ["".join(x) if isinstance(x, list) else x.replace(" ", "") for x in model["merges"]]
         first = content["pre_tokenizer"] or {}
         by_rank = content["normalizer"] is None and first.get("type") == "ByteLevel" and (
             first.get("use_regex", True) and not first["add_prefix_space"] and [vocabulary.get(x) for x in merges] == [*range(256, 256 + len(merges))])
-        self._by_rank = self._plain = None
+        #: The bytes of each id.
+        self.token_bytes = {x: bytes(map(symbols.__getitem__, k)) for k, x in vocabulary.items()} if set("".join(vocabulary)) <= symbols.keys() else {}
+        self._by_rank = None
         if by_rank:
-            ranks = {bytes(map(symbols.__getitem__, k)): x for k, x in vocabulary.items()}
-            self._by_rank = tiktoken.Encoding("text", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        else:
-            self._plain = Tokenizer.from_file(path)
+            ranks = {k: x for x, k in self.token_bytes.items()}
+            self._by_rank = tiktoken.Encoding("text", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens=added if special else {})
+
+    @functools.cached_property
+    def _usual(self) -> Tokenizer:
+        usual = Tokenizer.from_file(self._path)
+        usual.encode_special_tokens = not self._special
+        return usual
 
     def encode(self, text: str) -> bytes:
         if self._by_rank:
-            return self._by_rank.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
-        return np.array(self._plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            try:
+                return self._by_rank.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+            except ValueError:
+                pass
+        return np.array(self._usual.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @functools.cache

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import decontamination, embedding_links, html_text, language, language_model, near_duplicates, packing, quality, repeated_lines, urls
+from roadrisk.llm import (centroids, decontamination, embedding_links, exact_duplicates, html_text, language, language_model, near_duplicates, packing,
+                          quality, repeated_lines, token_alignment, urls)
 
 #: Sites and parts of sites that are blocked or allowed outright.
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -22,9 +23,9 @@ def in_fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % folds == 0
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE file of the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A file, by default the byte-level BPE, of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +98,25 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Visible text of every page."""
     return _table(spark, folder, "pages").select("page_id", html_text.page_text("html").alias("text"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for each embedding, how far it is, and a digest of that centroid."""
+    placed, clusters = centroids.cluster_vectors(_table(spark, folder, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return (placed.join(F.broadcast(clusters), "cluster")
+            .select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common its matches are."""
+    found = token_alignment.align_tokens(_table(spark, folder, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    groups = F.when(F.col("groups") != "", F.size(F.split("groups", ";"))).otherwise(0).cast("long").alias("n_groups")
+    return found.select("doc_id", "n_a", "n_b", groups, "n_links", "n_best", "count_sum", digest)
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space, and which one stays."""
+    found = exact_duplicates.exact_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -28,6 +28,19 @@ def test_ids_are_those_of_the_tokenizer_file(path):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_long_white_space(path):
+    text = "a" + " " * 2_000_000 + "b"
+    ids = np.frombuffer(TextTokenizer(path).encode(text), "<u4")
+    whole = Tokenizer.from_file(path)
+    assert whole.decode(ids.tolist()) == text and ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_names_of_special_tokens_as_text(path):
+    own, text = TextTokenizer(path, special=False), " a<|endoftext|>b"
+    ids = np.frombuffer(own.encode(text), "<u4").tolist()
+    assert 50256 not in ids and b"".join(own.token_bytes[x] for x in ids) == text.encode()
+
+
 def test_every_token_lies_in_one_place(spark, path):
     config = PackingConfig(sequence_tokens=64, shares=3)
     texts = [*invented(300, seed=6), "long " * 1000]
