@@ -216,11 +216,11 @@ def _with_likely_partner(members: DataFrame, config: SketchConfig) -> DataFrame:
 
 
 def _links_between_components(members: DataFrame, config: SketchConfig) -> DataFrame:
-    """Enough exact links (a, b) to connect the components that any members of a bucket connect."""
+    """Enough links (a, b) between components to connect those of which any members in a bucket are similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in runs(batches):
-            component, ids = np.asarray(rows["component"]).copy(), np.asarray(rows["doc_id"])
+            component = np.asarray(rows["component"]).copy()
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for chunk in rows["elements"].chunks for x in chunk]
             sizes = np.array([len(x) for x in sets])
             start = np.concatenate([[0], np.cumsum(sizes)[:-1]])
@@ -232,7 +232,7 @@ def _links_between_components(members: DataFrame, config: SketchConfig) -> DataF
                 common = np.add.reduceat(mark[place], start)
                 near = (component != component[x]) & (100 * common >= config.percent * (sizes + sizes[x] - common))
                 for other in np.unique(component[near]):
-                    links.append((ids[x], ids[np.flatnonzero(near & (component == other))[0]]))
+                    links.append((component[x], other))
                     component[component == other] = component[x]
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
@@ -272,11 +272,10 @@ def near_duplicates(docs: DataFrame, config: SketchConfig = SketchConfig()) -> D
     open_ = placed.join(mixed.select("bucket"), "bucket", "left_semi").join(distinct.select("doc_id", "n_shingles", "registers"), "doc_id")
     likely = _with_likely_partner(open_, config).checkpoint()
     likely = likely.join(likely.groupBy("bucket").agg(F.count("*").alias("size")), "bucket")
-    links = links.unionByName(_links_between_components(likely.join(full, "doc_id"), config))
-
-    group = connected_components(links)
-    found = (first.join(group, first.first_id == group.node, "left")
-             .select("set_key", F.coalesce("component", "first_id").alias("component")))
+    wider = connected_components(_links_between_components(likely.join(full, "doc_id"), config))
+    wider = wider.select(F.col("node").alias("component"), F.col("component").alias("wider"))
+    found = (first.join(group, first.first_id == group.node, "left").select("set_key", F.coalesce("component", "first_id").alias("component"))
+             .join(wider, "component", "left").select("set_key", F.coalesce("wider", "component").alias("component")))
     return (sketches.join(found, "set_key", "left")
             .select("doc_id", "n_shingles", F.coalesce(F.when(F.col("n_shingles") > 0, F.col("component")), "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.frames import with_results
@@ -37,14 +37,14 @@ class LineConfig:
     probes: int = 3
 
 
-def line_key(line: Column) -> Column:
+def _key(line: bytes) -> bytes:
     """A line without ASCII white space at its ends, A-Z in lower case."""
-    return F.translate(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return line.strip().lower()
 
 
 def _keys(text: str | None) -> list[bytes]:
     """The distinct keys of a text, without the empty one."""
-    return list({x.strip().lower() for x in (text or "").encode().split(b"\n")} - {b""})
+    return list({_key(x) for x in (text or "").encode().split(b"\n")} - {b""})
 
 
 def _places(keys: list[bytes], config: LineConfig) -> np.ndarray:
@@ -100,8 +100,8 @@ def _seen_again(texts: DataFrame, config: LineConfig) -> np.ndarray:
         if at is not None and again.any():
             yield done()
 
-    # One pair of filters for each core, however many splits it reads.
-    tasks = 2 * texts.sparkSession.sparkContext.defaultParallelism
+    # A task fills one pair of filters from up to 16 splits, or from more where the cores are too few.
+    tasks = max(2 * texts.sparkSession.sparkContext.defaultParallelism, -(-texts.rdd.getNumPartitions() // 16))
     found = (texts.coalesce(tasks).mapInArrow(fill, "at long, once binary, again binary")
              .repartition("at").sortWithinPartitions("at").mapInArrow(combine, "at long, again binary"))
     bits = np.zeros(config.filter_bits // 8, np.uint8)
@@ -110,12 +110,25 @@ def _seen_again(texts: DataFrame, config: LineConfig) -> np.ndarray:
     return bits
 
 
+def _without(text: pa.Array, keys: pa.Array) -> pa.Array:
+    """Each text without the lines of its keys, and their number; null where there are no keys."""
+    rows = []
+    for own, drop in zip(text, keys.to_pylist(), strict=True):
+        if drop is not None:
+            drop, lines = {x.encode() for x in drop}, (own.as_py() or "").encode().split(b"\n")
+            left = [x for x in lines if _key(x) not in drop]
+            rows.append({"text": b"\n".join(left).decode(), "dropped": len(lines) - len(left)})
+        else:
+            rows.append(None)
+    return pa.array(rows, pa.struct([("text", pa.string()), ("dropped", pa.int64())]))
+
+
 def drop_repeated_lines(docs: DataFrame, config: LineConfig = LineConfig()) -> DataFrame:
     """Drop every line whose key ``min_documents`` documents or more hold, wherever it stands.
 
-    docs: doc_id (unique, not null), text and any other columns. Lines end at
-    ``\\n``; a line's key is the line without ASCII white space at both ends, A-Z
-    in lower case. Lines with an empty key always stay.
+    docs: doc_id, text and any other columns. Each row is a document, also where its
+    doc_id is null or repeated. Lines end at ``\\n``; a line's key is the line without
+    ASCII white space at both ends, A-Z in lower case. Lines with an empty key always stay.
 
     Returns the columns of docs, with the other lines joined by ``\\n`` as text, and
     n_lines (before dropping) and n_dropped, which replace input columns of those
@@ -127,24 +140,25 @@ def drop_repeated_lines(docs: DataFrame, config: LineConfig = LineConfig()) -> D
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, found = [], []
-            for doc_id, text in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
+            names, found = [], []
+            for name, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 if keys := _keys(text):
                     own = [keys[i] for i in np.flatnonzero(_has(again.value, _places(keys, config)))]
                     found += own
-                    ids += [doc_id.as_py()] * len(own)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(found, pa.binary()).cast(pa.string())], ["doc_id", "key"])
+                    names += [name] * len(own)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(found, pa.binary()).cast(pa.string())], ["name", "key"])
 
-    held = docs.select("doc_id", "text").mapInArrow(suspects, "doc_id long, key string")
+    # Documents that share a name only share the list of lines to look for, which are dropped everywhere anyway.
+    name = F.xxhash64("doc_id", "text").alias("name")
+    held = docs.select(name, "text").mapInArrow(suspects, "name long, key string")
     # Written apart, so that the join below deals its rows anew and can split those of a very common line.
     repeated = (held.groupBy("key").agg(F.count("*").alias("documents")).where(F.col("documents") >= config.min_documents)
                 .select("key").checkpoint())
-    drops = held.join(repeated, "key").groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
-
-    lines = F.split(F.coalesce(F.col("row.text"), F.lit("")), "\n", -1)
-    kept = F.when(F.col("keys").isNull(), lines).otherwise(F.filter(lines, lambda x: ~F.array_contains("keys", line_key(x))))
-    joined = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(drops, "doc_id", "left")
-    changed = joined.select("row", lines.alias("lines"), kept.alias("kept"))
-    out = with_results(changed, {"text": F.array_join("kept", "\n"), "n_lines": F.size("lines").cast("long"),
-                                 "n_dropped": (F.size("lines") - F.size("kept")).cast("long")})
+    drops = held.join(repeated, "key").groupBy("name").agg(F.collect_set("key").alias("keys"))
+
+    joined = docs.select(name, F.struct(*docs.columns).alias("row")).join(drops, "name", "left")
+    text = F.coalesce("row.text", F.lit(""))
+    changed = joined.select("row", F.arrow_udf(_without, "text string, dropped long")(F.when(F.col("keys").isNotNull(), text), "keys").alias("changed"))
+    out = with_results(changed, {"text": F.coalesce("changed.text", text), "n_lines": F.size(F.split(text, "\n", -1)).cast("long"),
+                                 "n_dropped": F.coalesce("changed.dropped", F.lit(0).cast("long"))})
     return out.select(*docs.columns, *(x for x in ("n_lines", "n_dropped") if x not in docs.columns))

@@ -37,3 +37,11 @@ def test_same_lines_as_plain_counts(spark, bits, least):
 
 def test_no_documents(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shared_ids_and_very_many_repeated_lines(spark):
+    many = "\n".join(f"Line {k} " for k in range(100_000))
+    docs = spark.createDataFrame([(None if i % 3 else 7, f"{many}\nown {i % 6}") for i in range(12)], "doc_id long, text string")
+    found = drop_repeated_lines(docs).collect()
+    assert sorted(x.text for x in found) == sorted(f"own {i % 6}" for i in range(12))
+    assert all((x.n_lines, x.n_dropped) == (100_001, 100_000) for x in found)
