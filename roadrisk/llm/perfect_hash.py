@@ -1,4 +1,4 @@
-"""A minimal perfect hash: n distinct 64-bit keys get the numbers 0 to n - 1."""
+"""A minimal perfect hash: n distinct 64-bit keys, fewer than 2**31, get the numbers 0 to n - 1."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ class PerfectHash:
         while len(left):
             at = self._places(left, len(self._tables), 2 * len(left))
             alone = np.bincount(at, minlength=2 * len(left)) == 1
-            self._tables.append(np.where(alone, first + np.cumsum(alone) - 1, -1))
+            self._tables.append(np.where(alone, first + np.cumsum(alone) - 1, -1).astype(np.int32))
             settled = alone[at]
             self.keys[self._tables[-1][at[settled]]] = left[settled]
             first, left = first + int(settled.sum()), left[~settled]

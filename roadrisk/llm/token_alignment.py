@@ -6,12 +6,14 @@ bytes. That bounds the distinct pairs by the two vocabularies, however many
 documents there are. A minimal perfect hash numbers these pairs, so counts are a
 dense vector of a few megabytes; each task fills its own, and these are added up
 in two steps. A second pass aligns the documents again and looks up the counts.
+Texts are encoded once; both passes read the ids, which take less room than texts.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -24,17 +26,18 @@ from pyspark.sql import DataFrame
 
 from roadrisk.llm.packing import TextTokenizer
 from roadrisk.llm.perfect_hash import PerfectHash
-from roadrisk.session import ensure_checkpoint_dir
+from roadrisk.session import work_path
 
 SEGMENT = 1 << 13
+CHUNK_ROWS = 512
 #: Tasks whose vectors are added up together first.
 LANES = 64
 
 
 class PieceTokenizer:
-    """Token ids of whole texts by a SentencePiece file, as little-endian unsigned 32-bit numbers.
+    """Token ids of whole texts by a SentencePiece file.
 
-    If no piece goes on after a word's end, words are encoded one by one, and each
+    If no piece goes on after a word's end, words are encoded apart, and each
     common word only once, with the same ids.
     """
 
@@ -51,30 +54,26 @@ class PieceTokenizer:
                             for x, piece in pieces.items()}
         # Pieces only begin with spaces, and the text is taken as it is, with a space before it.
         self._by_word = not any(self.SPACE in x.lstrip(self.SPACE) for x in pieces.values()) and model.normalize(" ﬁ  a ") == "▁▁ﬁ▁▁a▁"
-        self._held: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._model.encode(text), "<u4").tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """Ids of a word with the spaces before it; the model adds one of them itself."""
-        ids = self._whole(word[1:]) if len(word) > 1 else self._lone_space
-        if len(word) <= self.LONGEST_HELD:
-            if len(self._held) >= self.WORDS_HELD:
-                self._held.clear()
-            self._held[word] = ids
-        return ids
-
-    @functools.cached_property
-    def _lone_space(self) -> bytes:
-        """A text that ends with one space more ends with this id more."""
-        return self._whole("a ")[len(self._whole("a")):]
-
-    def encode(self, text: str) -> bytes:
-        if not self._by_word or not text:
-            return self._whole(text)
+        # A text that ends with one space more ends with this id more.
+        self._held = {" ": self._whole(["a "])[0][len(self._whole(["a"])[0]):]}
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [array("I", x).tobytes() for x in self._model.encode(texts, num_threads=1)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as unsigned 32-bit numbers."""
+        if not self._by_word:
+            return self._whole(texts)
+        words = [self.WORDS.findall(" " + x.replace(self.SPACE, " ")) if x else [] for x in texts]
         held = self._held
-        return b"".join([held.get(x) or self._word(x) for x in self.WORDS.findall(" " + text.replace(self.SPACE, " "))])
+        new = list({x for own in words for x in own} - held.keys())
+        # The model itself puts one of the spaces before a word.
+        ids = dict(zip(new, self._whole([x[1:] for x in new]), strict=True))
+        found = [b"".join([held.get(x) or ids[x] for x in own]) for own in words]
+        if len(held) > self.WORDS_HELD:
+            self._held = {" ": held[" "]}
+        self._held.update((k, x) for k, x in ids.items() if len(k) <= self.LONGEST_HELD)
+        return found
 
 
 def _linkable(first: dict[int, bytes], second: dict[int, bytes]) -> np.ndarray:
@@ -106,13 +105,13 @@ class Aligned(NamedTuple):
 class Aligner:
     """Aligns texts by a byte-level BPE file and a SentencePiece file."""
 
-    NONE = Aligned(*(np.zeros(0, np.uint32) for _ in range(2)), *(np.zeros(0, np.int64) for _ in range(2)))
-
     def __init__(self, byte_path: str, piece_path: str):
         self._first, self._second = TextTokenizer(byte_path, special=False), PieceTokenizer(piece_path)
         tables = self._first.token_bytes, self._second.token_bytes
         self._bytes = [[x.get(k, b"") for k in range(max(x) + 1)] for x in tables]
         self._lengths = [np.array([len(x) for x in own]) for own in self._bytes]
+        #: Ids are stored in as few bytes as the vocabularies allow.
+        self._stored = ["<u2" if len(x) <= 1 << 16 else "<u4" for x in self._bytes]
         # Each id as text, before a token of its group or as the last one.
         names = [f"{k}{end}" for own, ends in zip(self._bytes, (",|", ",;"), strict=True) for k in range(len(own)) for end in ends]
         self._names = np.array(names, object)
@@ -120,17 +119,21 @@ class Aligner:
     def linkable_pairs(self) -> np.ndarray:
         return _linkable(self._first.token_bytes, self._second.token_bytes)
 
-    def align(self, text: str | None) -> Aligned:
-        """Nothing for texts that are null or empty or that a tokenizer alters."""
-        if not text:
-            return self.NONE
-        ids = [np.frombuffer(x, "<u4") for x in (self._first.encode(" " + text), self._second.encode(text))]
-        whole = b" " + text.encode()
-        if any(b"".join(map(own.__getitem__, x.tolist())) != whole for own, x in zip(self._bytes, ids, strict=True)):
-            return self.NONE
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes]]:
+        """The ids of each text by both tokenizers; none for texts that are null or empty or that a tokenizer alters."""
+        texts = [x or "" for x in texts]
+        for text, second in zip(texts, self._second.encode(texts), strict=True):
+            ids = [np.frombuffer(x, "<u4") for x in (self._first.encode(" " + text), second)]
+            whole = b" " + text.encode()
+            same = all(b"".join(map(own.__getitem__, x.tolist())) == whole for own, x in zip(self._bytes, ids, strict=True))
+            yield tuple(x.astype(kind).tobytes() if text and same else b"" for x, kind in zip(ids, self._stored, strict=True))
+
+    def align(self, first: pa.Scalar, second: pa.Scalar) -> Aligned:
+        """Match the stored ids of a text."""
+        ids = [np.frombuffer(x.as_buffer(), kind) for x, kind in zip((first, second), self._stored, strict=True)]
         ends = [np.cumsum(own[x]) for own, x in zip(self._lengths, ids, strict=True)]
         near = np.searchsorted(ends[1], ends[0])
-        both = np.flatnonzero(ends[1][near] == ends[0])
+        both = np.flatnonzero(ends[1][near] == ends[0]) if len(near) else near
         return Aligned(*ids, both, near[both])
 
     def groups(self, found: Aligned) -> str:
@@ -181,22 +184,39 @@ def _added_up(parts: DataFrame, *by: str) -> DataFrame:
     return parts.repartition(*by).sortWithinPartitions(*by).mapInArrow(run, "segment long, lane long, counts binary")
 
 
-def count_links(docs: DataFrame, byte_path: str, piece_path: str, pairs: Broadcast) -> np.ndarray:
-    """How often each pair of the perfect hash ``pairs`` is linked in all texts of docs."""
+def encoded(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
+    """(doc_id, first, second): the ids of each text by both tokenizers, written to a table so that texts are encoded once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(byte_path, piece_path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, CHUNK_ROWS):
+                part = batch.slice(at, CHUNK_ROWS)
+                first, second = zip(*aligner.encode(part.column(1).to_pylist()), strict=True)
+                yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), pa.array(first, pa.binary()), pa.array(second, pa.binary())],
+                                                 ["doc_id", "first", "second"])
+
+    path = work_path(docs.sparkSession, "token-ids") + "/ids"
+    docs.select("doc_id", "text").mapInArrow(run, "doc_id long, first binary, second binary").write.parquet(path, compression="zstd")
+    return docs.sparkSession.read.parquet(path)
+
+
+def count_links(ids: DataFrame, byte_path: str, piece_path: str, pairs: Broadcast) -> np.ndarray:
+    """How often each pair of the perfect hash ``pairs`` is linked in all texts of ``encoded``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, counts = _aligner(byte_path, piece_path), np.zeros(len(pairs.value), np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                linked = [aligner.align(x.as_py()).pairs() for x in batch.column(0)[at: at + 256]]
-                numbers, times = np.unique(pairs.value.find(np.concatenate(linked)), return_counts=True)
-                counts[numbers] += times
+            for at in range(0, batch.num_rows, CHUNK_ROWS):
+                part = batch.slice(at, CHUNK_ROWS)
+                linked = [aligner.align(*x).pairs() for x in zip(part.column(0), part.column(1), strict=True)]
+                counts += np.bincount(pairs.value.find(np.concatenate(linked)), minlength=len(counts))
         lane = TaskContext.get().partitionId() % LANES
         for at in range(0, len(counts), SEGMENT):
             if (part := counts[at: at + SEGMENT]).any():
                 yield pa.RecordBatch.from_arrays([pa.array([at]), pa.array([lane]), pa.array([part.tobytes()], pa.binary())], ["segment", "lane", "counts"])
 
-    parts = docs.select("text").mapInArrow(run, "segment long, lane long, counts binary")
+    parts = ids.select("first", "second").mapInArrow(run, "segment long, lane long, counts binary")
     counts = np.zeros(len(pairs.value), np.int64)
     for x in _added_up(_added_up(parts, "segment", "lane"), "segment").collect():
         own = np.frombuffer(x.counts, np.int64)
@@ -220,9 +240,9 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     No documents give no rows.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     pairs = spark.sparkContext.broadcast(PerfectHash(Aligner(byte_path, piece_path).linkable_pairs()))
-    counts = count_links(docs, byte_path, piece_path, pairs)
+    ids = encoded(docs, byte_path, piece_path)
+    counts = count_links(ids, byte_path, piece_path, pairs)
     second = (pairs.value.keys & np.uint64(2**32 - 1)).astype(np.int64)
     highest = np.zeros(second.max(initial=0) + 1, np.int64)
     np.maximum.at(highest, second, counts)
@@ -231,14 +251,14 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, (counts, best) = _aligner(byte_path, piece_path), known.value
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part, rows = batch.slice(at, 256), []
-                for text in part.column(1):
-                    found = aligner.align(text.as_py())
+            for at in range(0, batch.num_rows, CHUNK_ROWS):
+                part, rows = batch.slice(at, CHUNK_ROWS), []
+                for first, second in zip(part.column(1), part.column(2), strict=True):
+                    found = aligner.align(first, second)
                     numbers = pairs.value.find(found.pairs())
                     rows.append((len(found.first), len(found.second), aligner.groups(found), len(numbers), int(best[numbers].sum()), int(counts[numbers].sum())))
                 names = ["n_a", "n_b", "groups", "n_links", "n_best", "count_sum"]
                 columns = [pa.array([x[k] for x in rows], pa.string() if name == "groups" else pa.int64()) for k, name in enumerate(names)]
-                yield pa.RecordBatch.from_arrays([part.column(0).cast(pa.int64()), *columns], ["doc_id", *names])
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", *names])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_a long, n_b long, groups string, n_links long, n_best long, count_sum long")
+    return ids.mapInArrow(run, "doc_id long, n_a long, n_b long, groups string, n_links long, n_best long, count_sum long")

@@ -34,9 +34,9 @@ def test_perfect_hash():
 def test_word_by_word_ids_are_those_of_the_model(paths):
     rng, own, whole = random.Random(3), PieceTokenizer(paths[1]), sentencepiece.SentencePieceProcessor(model_file=paths[1])
     parts = ["a", "word", "Ünï", " ", " ", "  ", "\n", "\t", "▁", "日本", "é́", "1", "...", "\x00", "<s>", "\U0001F600"]
-    for _ in range(5000):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == whole.encode(text), repr(text)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(5000)]
+    for k in range(0, 5000, 100):
+        assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts[k: k + 100])] == whole.encode(texts[k: k + 100])
 
 
 def plain_alignment(texts: list[str | None], paths: tuple[str, str]) -> list[tuple]:
@@ -82,6 +82,6 @@ def test_same_as_plain_loops(spark, paths):
 
 def test_long_texts_repeated_rows_and_no_rows(spark, paths):
     docs = spark.createDataFrame([(None, "b"), (1, "b"), (1, "b"), (2, " " * 1_000_000), (3, "ab" * 300_000)], "doc_id long, text string")
-    found = align_tokens(docs, *paths).collect()
+    found = align_tokens(docs, *paths).orderBy("doc_id").collect()
     assert [(x.doc_id, x.count_sum) for x in found[:3]] == [(None, 3), (1, 3), (1, 3)] and all(x.n_links > 0 for x in found)
     assert align_tokens(docs.where("doc_id > 5"), *paths).count() == 0
