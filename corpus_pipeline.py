@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadrisk.llm import decontamination, near_duplicates, packing, quality, repeated_lines
+from roadrisk.llm.frames import with_results
 from roadrisk.llm.queries import in_fold, tokenizer_path
 from roadrisk.session import ensure_checkpoint_dir
 
@@ -26,7 +27,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def told_apart(docs: DataFrame) -> DataFrame:
-    """docs with an own doc_id for each document, and the one that it came with as ``given_id``.
+    """(doc_id, text, row): each document with an own doc_id, and the row that it came as.
 
     Rows with equal doc_id and text are one document, and one of them stays. Documents
     without doc_id, or with one that several rows have, get a number of 2**62 or more from
@@ -34,7 +35,7 @@ def told_apart(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     shared = docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select("doc_id").checkpoint()
-    docs = docs.withColumn("given_id", F.col("doc_id"))
+    docs = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
     if shared.isEmpty():
         return docs
     others = docs.where("doc_id is null").unionByName(docs.join(shared, "doc_id", "left_semi"))
@@ -43,22 +44,18 @@ def told_apart(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").join(shared, "doc_id", "left_anti").unionByName(others)
 
 
-def as_given(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """These columns, with each doc_id as it came."""
-    return docs.withColumn("doc_id", F.col("given_id")).select(*columns)
-
-
 def drop_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that ten documents or more hold; n_chars follows the text."""
-    kept = as_given(repeated_lines.drop_repeated_lines(told_apart(docs)), docs.columns)
-    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
+    kept = repeated_lines.drop_repeated_lines(docs.select("doc_id", "text", F.struct(*docs.columns).alias("row")))
+    new = {"text": F.col("text")} | ({"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {})
+    return with_results(kept, new).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     own = told_apart(docs)
     kept = near_duplicates.near_duplicates(own).where("kept").select("doc_id")
-    return as_given(own.join(kept, "doc_id", "left_semi"), docs.columns)
+    return own.join(kept, "doc_id", "left_semi").select("row.*")
 
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
