@@ -33,3 +33,12 @@ def test_documents_without_id_and_repeated_rows(spark, small_dir):
     left = corpus_pipeline.drop_lines(spark, lines, small_dir).collect()
     assert len(left) == 12 and not any("shared" in x.text for x in left)
     assert corpus_pipeline.pack(spark, kept, small_dir).select("ids_crc32").count() == 6
+
+
+def test_columns_named_like_those_of_the_stages(spark, small_dir):
+    docs = spark.createDataFrame([(i, f"text of {i}\nsame line", -1, -2, -3, -4) for i in range(12)],
+                                 "doc_id long, text string, given_id long, n_lines long, n_dropped long, kept long")
+    for stage in (corpus_pipeline.drop_lines, corpus_pipeline.keep_one_copy):
+        docs = stage(spark, docs, small_dir)
+        assert {tuple(x)[2:] for x in docs.collect()} == {(-1, -2, -3, -4)}
+    assert {x.text for x in docs.collect()} == {f"text of {i}" for i in range(12)}
