@@ -124,8 +124,6 @@ class ModelConfig:
     max_features: int = 30
     select_features: bool = True
     include_gender: bool = False
-    # Boosted trees take by far the longest: the training job fits each family 20
-    # times, and each of their fits is 400 rounds one after another.
     include_boosted: bool = True
     # What the decision threshold of each trained model serves: "f1", "youden" or
     # "cost" (a missed claim costs five false alarms).

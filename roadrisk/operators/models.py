@@ -4,8 +4,9 @@ Preparation (split, labels, one-hot, scaling, selection) is fitted on train
 rows. Each model family is fitted with balanced class weights and calibrated
 by k-fold isotonic regression: per fold the base model is fitted on the other
 folds and a monotone map on this fold; the calibrated probability is the mean
-over folds. Thresholds are tuned on out-of-fold probabilities. Fold fits are
-independent Spark jobs and run concurrently.
+over folds. Thresholds are tuned on out-of-fold probabilities. Every driver gets its
+place in all these folds once. Boosted trees of all folds then grow in one pass;
+fold fits of the other families are independent Spark jobs and run concurrently.
 
 The fitted state (code book, scaler, selected features, fold models,
 thresholds, metrics) is saved as a bundle and can score rows in a new session
@@ -19,9 +20,8 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
-                                       LogisticRegressionModel, RandomForestClassificationModel,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import (LogisticRegression, LogisticRegressionModel,
+                                       RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -33,13 +33,13 @@ from roadrisk.functions.columns import round_even, score_category, score_tier
 from roadrisk.operators import encoding as enc
 from roadrisk.operators import evaluation as ev
 from roadrisk.operators import labels as lab
+from roadrisk.operators.boosting import BoostConfig, BoostedModel, fit_boosted
 
 log = logging.getLogger(__name__)
 
 MODEL_ORDER = ("logreg", "rf", "xgb")
 ID_COLUMNS = ["_row_id", "user_id", "vehicle_id", "split", "label"]
-_LOADERS = {"logreg": LogisticRegressionModel, "rf": RandomForestClassificationModel,
-            "xgb": GBTClassificationModel}
+_LOADERS = {"logreg": LogisticRegressionModel, "rf": RandomForestClassificationModel}
 
 
 # ----------------------------------------------------------------- preparation
@@ -120,21 +120,27 @@ def estimator(name: str, cfg: ModelConfig, n_rows: int):
                                       numTrees=cfg.rf_trees, maxDepth=cfg.rf_depth,
                                       minInstancesPerNode=cfg.rf_min_leaf, featureSubsetStrategy="sqrt",
                                       seed=cfg.seed)
-    if name == "xgb":
-        return GBTClassifier(featuresCol="features", labelCol="label",
-                             maxIter=cfg.gbt_rounds, maxDepth=cfg.gbt_depth, stepSize=cfg.gbt_step,
-                             subsamplingRate=cfg.gbt_subsample,
-                             featureSubsetStrategy=str(cfg.gbt_feature_subsample), seed=cfg.seed)
     raise ValueError(f"unknown model {name!r}")
 
 
+def _boosted(rows: DataFrame, parts: dict, cfg: ModelConfig) -> dict:
+    """Boosted trees for each part of the rows, given as a condition."""
+    config = BoostConfig(cfg.gbt_rounds, cfg.gbt_depth, cfg.gbt_step, cfg.gbt_subsample, cfg.gbt_feature_subsample, seed=cfg.seed)
+    keyed = rows.select("features", "label", F.xxhash64("user_id", "vehicle_id").alias("key"), *(c for c in rows.columns if c.startswith(FOLD)))
+    return fit_boosted(keyed, {name: (on, config) for name, on in parts.items()})
+
+
 def fit_base(df: DataFrame, name: str, cfg: ModelConfig):
+    if name == "xgb":
+        return _boosted(df, {name: F.lit(True)}, cfg)[name]
     weighted, n = _with_weights(df.select("features", "label"))
     return estimator(name, cfg, n).fit(weighted)
 
 
 def _prob(model, df: DataFrame, tag: str) -> DataFrame:
     """Add column ``tag`` = probability of label 1 from a fitted classifier."""
+    if isinstance(model, BoostedModel):
+        return df.withColumn(tag, model.prediction("features"))
     m = model.copy()
     m.setProbabilityCol(f"_prob_{tag}").setRawPredictionCol(f"_raw_{tag}").setPredictionCol(f"_pred_{tag}")
     out = m.transform(df)
@@ -182,7 +188,10 @@ class Calibrated:
 
     def save(self, path: str) -> None:
         for i, (base, cal) in enumerate(self.pairs):
-            base.write().overwrite().save(f"{path}/fold_{i}/base")
+            if isinstance(base, BoostedModel):
+                write_text(SparkSession.getActiveSession(), f"{path}/fold_{i}/base/trees.json", base.to_json())
+            else:
+                base.write().overwrite().save(f"{path}/fold_{i}/base")
             if isinstance(cal, PlattMap):
                 spark = SparkSession.getActiveSession()
                 write_text(spark, f"{path}/fold_{i}/platt.json", json.dumps({"a": cal.a, "b": cal.b}))
@@ -196,7 +205,8 @@ class Calibrated:
         spark = SparkSession.getActiveSession()
         pairs = []
         for i in range(k):
-            base = _LOADERS[name].load(f"{path}/fold_{i}/base")
+            place = f"{path}/fold_{i}/base"
+            base = BoostedModel.from_json(read_text(spark, f"{place}/trees.json")) if name == "xgb" else _LOADERS[name].load(place)
             if method == "sigmoid":
                 d = json.loads(read_text(spark, f"{path}/fold_{i}/platt.json"))
                 cal = PlattMap(d["a"], d["b"])
@@ -213,16 +223,38 @@ class Calibrated:
         total = [0.0] * n_features
         for base, _ in self.pairs:
             vals = (base.coefficients.toArray() if isinstance(base, LogisticRegressionModel)
-                    else base.featureImportances.toArray())
+                    else base.importances if isinstance(base, BoostedModel) else base.featureImportances.toArray())
             for j in range(n_features):
                 total[j] += abs(float(vals[j]))
         return [t / max(len(self.pairs), 1) for t in total]
 
 
-def _fit_fold(j: DataFrame, f: int, name: str, cfg: ModelConfig):
-    """Fit on every fold but ``f`` and calibrate on fold ``f`` (``j`` carries the fold)."""
-    fit_part, cal_part = j.filter(F.col("fold") != f), j.filter(F.col("fold") == f)
-    base = fit_base(fit_part, name, cfg)
+#: Columns that hold a driver's folds: "_fold" for out-of-fold probabilities, "_fold_all" for the
+#: calibration of the final models, and "_fold_<k>" for that of the models that never see fold k.
+FOLD = "_fold"
+
+
+def with_folds(train: DataFrame, cfg: ModelConfig) -> DataFrame:
+    """Train rows with the fold columns of their driver (checkpointed)."""
+    drivers = train.select("user_id", "label")
+    outer = lab.stratified_folds(drivers, cfg.folds, cfg.seed).select("user_id", F.col("fold").alias(FOLD)).checkpoint()
+    parts = [(f"{FOLD}_all", drivers, cfg.calibration_folds, "cal")]
+    parts += [(f"{FOLD}_{f}", drivers.join(outer.filter(F.col(FOLD) != f), "user_id"), cfg.inner_calibration_folds, f"cal{f}") for f in range(cfg.folds)]
+    table = outer
+    for name, part, k, salt in parts:
+        table = table.join(lab.stratified_folds(part, k, cfg.seed, salt).select("user_id", F.col("fold").alias(name)), "user_id", "left")
+    return train.join(table, "user_id").checkpoint()
+
+
+def _calibration_columns(cfg: ModelConfig) -> dict[str, int]:
+    """The number of folds in each column that models are calibrated by."""
+    return {f"{FOLD}_all": cfg.calibration_folds} | {f"{FOLD}_{f}": cfg.inner_calibration_folds for f in range(cfg.folds)}
+
+
+def _fit_fold(train: DataFrame, column: str, f: int, name: str, cfg: ModelConfig, base=None):
+    """Fit on every fold of ``column`` but ``f``, unless ``base`` is that model, and calibrate on fold ``f``."""
+    fit_part, cal_part = train.filter(F.col(column) != f), train.filter(F.col(column) == f)
+    base = base or fit_base(fit_part, name, cfg)
     if not cfg.calibrate:
         return base, IdentityMap()
     scored = _prob(base, cal_part.select("features", "label"), "_s")
@@ -232,38 +264,28 @@ def _fit_fold(j: DataFrame, f: int, name: str, cfg: ModelConfig):
     return base, ev.fit_isotonic(py)
 
 
-def fit_calibrated(train: DataFrame, name: str, k: int, cfg: ModelConfig, salt: str = "cal",
-                   pool: ThreadPoolExecutor | None = None) -> Calibrated:
-    """k-fold isotonic calibration of one model family over ``train`` rows."""
-    folds = lab.stratified_folds(train.select("user_id", "label"), k, cfg.seed, salt)
-    # The fold column is joined once and the result checkpointed; every fold fit reads it.
-    j = train.select("user_id", "features", "label").join(
-        folds.select("user_id", "fold"), "user_id").checkpoint()
-    if pool is None:
-        pairs = [_fit_fold(j, f, name, cfg) for f in range(k)]
-    else:
-        pairs = list(pool.map(lambda f: _fit_fold(j, f, name, cfg), range(k)))
-    return Calibrated(name, pairs)
-
-
-def out_of_fold(train: DataFrame, name: str, cfg: ModelConfig,
-                pool: ThreadPoolExecutor | None = None) -> DataFrame:
-    """Out-of-fold calibrated probabilities on train rows from stratified driver folds."""
-    folds = lab.stratified_folds(train.select("user_id", "label"), cfg.folds, cfg.seed).checkpoint()
-    j = train.join(folds.select("user_id", "fold"), "user_id")
-
-    def one(f: int) -> DataFrame:
-        model = fit_calibrated(j.filter(F.col("fold") != f).drop("fold"), name,
-                               cfg.inner_calibration_folds, cfg, salt=f"cal{f}")
-        held = j.filter(F.col("fold") == f)
-        return model.predict(held, "oof_probability").select(
-            "_row_id", "user_id", "vehicle_id", "label", "fold", "oof_probability").checkpoint()
-
-    parts = list(pool.map(one, range(cfg.folds))) if pool else [one(f) for f in range(cfg.folds)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("model", F.lit(name))
+def fit_calibrated(train: DataFrame, cfg: ModelConfig, names: list[str], pool: ThreadPoolExecutor) -> dict[tuple[str, str], Calibrated]:
+    """The calibrated model of each family and fold column of ``with_folds``."""
+    columns = _calibration_columns(cfg)
+    fits = {(name, column, f): None for name in names for column, k in columns.items() for f in range(k)}
+    waiting = {x: pool.submit(_fit_fold, train, x[1], x[2], x[0], cfg) for x in fits if x[0] != "xgb"}
+    if "xgb" in names:
+        boosted = {x: F.col(x[1]) != x[2] for x in fits if x[0] == "xgb"}
+        for x, base in _boosted(train, boosted, cfg).items():
+            waiting[x] = pool.submit(_fit_fold, train, x[1], x[2], x[0], cfg, base)
+    return {(name, column): Calibrated(name, [waiting[name, column, f].result() for f in range(k)])
+            for name in names for column, k in columns.items()}
+
+
+def out_of_fold(train: DataFrame, models: dict[tuple[str, str], Calibrated], name: str, cfg: ModelConfig) -> DataFrame:
+    """Calibrated probability of each train row from the model that never saw its driver's fold."""
+    out = None
+    for f in range(cfg.folds):
+        held = train.filter(F.col(FOLD) == f)
+        part = models[name, f"{FOLD}_{f}"].predict(held, "oof_probability").select(
+            "_row_id", "user_id", "vehicle_id", "label", F.col(FOLD).alias("fold"), "oof_probability")
+        out = part if out is None else out.unionByName(part)
+    return out.withColumn("model", F.lit(name)).checkpoint()
 
 
 THRESHOLDS = {"f1": ev.threshold_f1, "youden": ev.threshold_youden, "cost": ev.threshold_cost}
@@ -299,23 +321,23 @@ def model_names(cfg: ModelConfig) -> list[str]:
 
 def train_models(prepared: Prepared, cfg: ModelConfig = ModelConfig()) -> Trained:
     spark = prepared.rows.sparkSession
-    train = prepared.train.select(*ID_COLUMNS, "features").checkpoint()
-    test = prepared.rows.filter(F.col("split") == "test").select(*ID_COLUMNS, "features")
-    models, thresholds, oofs, metric_rows = {}, {}, {}, []
+    train = with_folds(prepared.train.select(*ID_COLUMNS, "features"), cfg)
+    test = prepared.rows.filter(F.col("split") == "test").select(*ID_COLUMNS, "features").checkpoint()
     names = model_names(cfg)
-    # All families share one pool of fits; the threads that wait for them have their own.
-    with (ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool,
-          ThreadPoolExecutor(max_workers=2 * len(names)) as waiting):
-        held_out = {name: waiting.submit(out_of_fold, train, name, cfg, pool) for name in reversed(names)}
-        final = {name: waiting.submit(fit_calibrated, train, name, cfg.calibration_folds, cfg, "cal", pool)
-                 for name in reversed(names)}
-        for name in names:
-            oofs[name], models[name] = held_out[name].result(), final[name].result()
-            thresholds[name] = tuned_threshold(oofs[name], cfg.objective)
-            m = test_metrics(models[name], test, thresholds[name]).first()
-            metric_rows.append((name, m["roc_auc"], m["average_precision"], m["f1"], m["accuracy"],
-                                m["brier"], m["log_loss"], thresholds[name]))
-            log.info("model %s: test auc=%s threshold=%.4f", name, m["roc_auc"], thresholds[name])
+
+    def judge(name: str) -> tuple[DataFrame, float, tuple]:
+        oof = out_of_fold(train, fitted, name, cfg)
+        threshold = tuned_threshold(oof, cfg.objective)
+        m = test_metrics(models[name], test, threshold).first()
+        log.info("model %s: test auc=%s threshold=%.4f", name, m["roc_auc"], threshold)
+        return oof, threshold, (name, m["roc_auc"], m["average_precision"], m["f1"], m["accuracy"], m["brier"], m["log_loss"], threshold)
+
+    with ThreadPoolExecutor(max_workers=max(1, cfg.parallelism)) as pool:
+        fitted = fit_calibrated(train, cfg, names, pool)
+        models = {name: fitted[name, f"{FOLD}_all"] for name in names}
+        judged = dict(zip(names, pool.map(judge, names), strict=True))
+    oofs, thresholds = ({name: x[k] for name, x in judged.items()} for k in (0, 1))
+    metric_rows = [x[2] for x in judged.values()]
     best = None
     for row in metric_rows:
         if row[1] is not None and (best is None or row[1] > best[1]):
