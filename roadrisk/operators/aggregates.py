@@ -7,7 +7,9 @@ per input partition rather than a third of the data to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import flag, safe_div
@@ -138,8 +140,9 @@ def driver_claim_rate(flags: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("driver_claim_rate", safe_div(F.col("claims_sum"), F.col("n_trips"))))
 
 
-def trip_summary(clean: DataFrame, period_s: float = 30.0) -> DataFrame:
-    """Per-trip exposure and behaviour shares over clean points."""
+def trip_summary(clean: DataFrame, period_s: float = 30.0, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Per-trip exposure and behaviour shares over clean points; ``extra`` adds aggregates of the caller's own."""
+    extra = extra or {}
     h = F.col("hour")
     agg = clean.groupBy("trip_id").agg(
         F.min("user_id").alias("user_id"),
@@ -151,11 +154,12 @@ def trip_summary(clean: DataFrame, period_s: float = 30.0) -> DataFrame:
         F.stddev_samp("speed").alias("_std"),
         F.avg(flag((h >= 22) | (h <= 5))).alias("night_share"),
         F.avg(flag(F.col("rain") > 0)).alias("rain_share"),
+        *(value.alias(name) for name, value in extra.items()),
     )
-    return summarize_trip_columns(agg, period_s)
+    return summarize_trip_columns(agg, period_s, list(extra))
 
 
-def summarize_trip_columns(agg: DataFrame, period_s: float = 30.0) -> DataFrame:
+def summarize_trip_columns(agg: DataFrame, period_s: float = 30.0, extra: Sequence[str] = ()) -> DataFrame:
     duration = (F.col("_max_ts") + 1).cast("double") * F.lit(float(period_s))
     return agg.select(
         "trip_id", "user_id", "points",
@@ -164,7 +168,7 @@ def summarize_trip_columns(agg: DataFrame, period_s: float = 30.0) -> DataFrame:
         "over_limit_share", F.col("brake_share").cast("double").alias("brake_share"),
         "speed_mean",
         F.coalesce(F.col("_std"), F.lit(0.0)).alias("speed_std"),
-        "night_share", "rain_share")
+        "night_share", "rain_share", *extra)
 
 
 def cell_keys(df: DataFrame) -> DataFrame:

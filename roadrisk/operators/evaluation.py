@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import edges_below, safe_div
+from roadrisk.functions.percentiles import exact_percentiles_of
 from roadrisk.functions.ranking import numeric_bucket, quantile_edges, with_global_order
 
 
@@ -207,11 +208,13 @@ def calibration_curve(sd: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def quantile_bins(df: DataFrame, value: str, probs: Sequence[float], out: str) -> DataFrame:
-    """Add ``out`` = 1 + number of interpolated quantile edges strictly below ``value``."""
-    edges = df.agg(F.percentile(value, list(probs)).alias("_edges"))
-    return (df.crossJoin(F.broadcast(edges))
-            .withColumn(out, (F.lit(1) + edges_below(F.col(value), F.col("_edges"))).cast("int"))
-            .drop("_edges"))
+    """Add ``out`` = 1 + number of interpolated quantile edges strictly below ``value``.
+
+    ``df`` is written first, as it is read several times.
+    """
+    df = df.checkpoint()
+    edges = F.array(*(F.lit(x).cast("double") for x in exact_percentiles_of(df, [value], probs)[value]))
+    return df.withColumn(out, (F.lit(1) + edges_below(F.col(value), edges)).cast("int"))
 
 
 def decile_lift(sd: DataFrame) -> DataFrame:

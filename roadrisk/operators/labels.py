@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.config import LabelConfig
+from roadrisk.functions.percentiles import exact_percentiles_of
 from roadrisk.functions.ranking import hex_bucket, with_global_order
 
 log = logging.getLogger(__name__)
@@ -37,18 +38,15 @@ def driver_split(features: DataFrame, cfg: LabelConfig = LabelConfig()) -> DataF
                     .otherwise(F.lit("train")).alias("split")))
 
 
-def with_split(features: DataFrame, split: DataFrame) -> DataFrame:
-    return features.join(split, "user_id")
-
-
 def guarded_threshold(train: DataFrame, score: str, cfg: LabelConfig = LabelConfig()) -> DataFrame:
     """One row: the first preferred positive share whose quantile threshold leaves
     at least ``min_positives`` rows at or above it and ``min_negatives`` below it;
     else the train median with a null share."""
     qs = [1 - s for s in cfg.shares]
-    fitted = train.agg(F.percentile(score, qs).alias("_q"), F.median(score).alias("_med"))
+    train = train.select(score).checkpoint()
+    *edges, median = exact_percentiles_of(train, [score], [*qs, 0.5])[score]
     s = F.col(score)
-    counted = train.select(score).crossJoin(F.broadcast(fitted)).agg(
+    counted = train.select(score, F.array(*(F.lit(x).cast("double") for x in edges)).alias("_q"), F.lit(median).cast("double").alias("_med")).agg(
         *[F.count_if(s >= F.col("_q")[i]).alias(f"_pos{i}") for i in range(len(qs))],
         *[F.count_if(s < F.col("_q")[i]).alias(f"_neg{i}") for i in range(len(qs))],
         F.count_if(s >= F.col("_med")).alias("_pos_med"), F.count_if(s < F.col("_med")).alias("_neg_med"),
@@ -149,10 +147,9 @@ def composite_label(rows: DataFrame, quantile: float = 0.7) -> DataFrame:
     scaled = [_scaled(c, F.col(f"_min_{c}"), F.col(f"_max_{c}")) for c in COMPOSITE_MEASURES]
     scored = rows.crossJoin(F.broadcast(mm)).withColumn(
         "composite", sum(scaled[1:], scaled[0]) / F.lit(float(len(scaled))))
-    cut = scored.agg(F.percentile("composite", quantile).alias("_cut"))
-    return (scored.crossJoin(F.broadcast(cut))
-            .withColumn("label", F.when(F.col("composite") >= F.col("_cut"), 1).otherwise(0))
-            .drop("_cut", *mm.columns))
+    scored = scored.drop(*mm.columns).checkpoint()
+    cut, = exact_percentiles_of(scored, ["composite"], [quantile])["composite"]
+    return scored.withColumn("label", F.when(F.col("composite") >= F.lit(cut), 1).otherwise(0))
 
 
 def stratified_folds(labelled: DataFrame, k: int, seed: int = 42, salt: str = "") -> DataFrame:

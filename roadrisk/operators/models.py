@@ -123,10 +123,10 @@ def estimator(name: str, cfg: ModelConfig, n_rows: int):
     raise ValueError(f"unknown model {name!r}")
 
 
-def _boosted(rows: DataFrame, parts: dict, cfg: ModelConfig) -> dict:
-    """Boosted trees for each part of the rows, given as a condition."""
+def _boosted(rows: DataFrame, parts: dict, cfg: ModelConfig, names: tuple[str, ...] = ("user_id", "vehicle_id")) -> dict:
+    """Boosted trees for each part of the rows, given as a condition. names: the columns that tell rows apart."""
     config = BoostConfig(cfg.gbt_rounds, cfg.gbt_depth, cfg.gbt_step, cfg.gbt_subsample, cfg.gbt_feature_subsample, seed=cfg.seed)
-    keyed = rows.select("features", "label", F.xxhash64("user_id", "vehicle_id").alias("key"), *(c for c in rows.columns if c.startswith(FOLD)))
+    keyed = rows.select("features", "label", F.xxhash64(*names).alias("key"), *(c for c in rows.columns if c.startswith(FOLD)))
     return fit_boosted(keyed, {name: (on, config) for name, on in parts.items()})
 
 
@@ -277,6 +277,26 @@ def fit_calibrated(train: DataFrame, cfg: ModelConfig, names: list[str], pool: T
             for name in names for column, k in columns.items()}
 
 
+def fit_claim_model(train: DataFrame, cfg: ModelConfig, name: str) -> Calibrated:
+    """Boosted trees for rare claims, split by driver, with one isotonic map for all folds.
+
+    train: user_id, label, features and ``name``, which tells rows apart. Each fold's trees
+    judge the drivers that they never saw; the map is fitted to all these judgements, as a
+    single fold may hold no claim. If all labels are equal, every probability is that label.
+    """
+    folds = lab.stratified_folds(train.select("user_id", "label"), cfg.calibration_folds, cfg.seed, "cal")
+    rows = train.join(folds.select("user_id", F.col("fold").alias(FOLD)), "user_id").checkpoint()
+    if rows.isEmpty():
+        raise ValueError("no rows to learn claims from")
+    bases = _boosted(rows, {f: F.col(FOLD) != f for f in range(cfg.calibration_folds)}, cfg, (name,))
+    judged = None
+    for f, base in bases.items():
+        part = _prob(base, rows.filter(F.col(FOLD) == f).select("features", "label"), "p").select("p", F.col("label").alias("y"))
+        judged = part if judged is None else judged.unionByName(part)
+    shared = ev.fit_isotonic(judged)
+    return Calibrated("xgb", [(base, shared) for base in bases.values()])
+
+
 def out_of_fold(train: DataFrame, models: dict[tuple[str, str], Calibrated], name: str, cfg: ModelConfig) -> DataFrame:
     """Calibrated probability of each train row from the model that never saw its driver's fold."""
     out = None

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.config import DashboardConfig, PricingConfig, PricingDefaults
 from roadrisk.functions.columns import clip, round_even, safe_div, utc_instant, zero_if_null
+from roadrisk.functions.percentiles import exact_percentiles_of
 
 
 def pricing_inputs(scores: DataFrame, profiles: DataFrame, assignments: DataFrame,
@@ -156,19 +157,19 @@ def _pearson(x: str, y: str) -> Column:
 
 
 def portfolio_stats(quotes: DataFrame) -> DataFrame:
+    quotes = quotes.select("annual_premium", "risk_score").checkpoint()
+    found = exact_percentiles_of(quotes, quotes.columns, [0.25, 0.5, 0.75])
+    quartile = lambda column, k: F.lit(found[column][k]).cast("double")
     return quotes.agg(
         F.count(F.lit(1)).cast("long").alias("quotes"),
         F.avg("annual_premium").alias("premium_mean"),
-        F.median("annual_premium").alias("premium_median"),
         F.min("annual_premium").alias("premium_min"),
         F.max("annual_premium").alias("premium_max"),
         F.avg("risk_score").alias("score_mean"),
         F.stddev_samp("risk_score").alias("score_std"),
-        F.percentile("risk_score", [0.25, 0.5, 0.75]).alias("_q"),
         _pearson("risk_score", "annual_premium").alias("score_premium_corr"),
-    ).select("quotes", "premium_mean", "premium_median", "premium_min", "premium_max",
-             "score_mean", "score_std", F.col("_q")[0].alias("score_q1"),
-             F.col("_q")[1].alias("score_q2"), F.col("_q")[2].alias("score_q3"),
+    ).select("quotes", "premium_mean", quartile("annual_premium", 1).alias("premium_median"), "premium_min", "premium_max",
+             "score_mean", "score_std", *(quartile("risk_score", k).alias(f"score_q{k + 1}") for k in range(3)),
              "score_premium_corr")
 
 

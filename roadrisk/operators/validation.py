@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.functions.columns import edges_below
+from roadrisk.functions.percentiles import exact_percentiles_of
 from roadrisk.operators.cleaning import POINT_COLUMNS
 from roadrisk.sources.tables import strip_id
 
@@ -90,15 +91,12 @@ def feature_psi(values: DataFrame, features: Sequence[str], epsilon: float = 1e-
     value's bin is 1 + the number of cut points strictly below it.
     """
     probs = [i / 10 for i in range(1, 10)]
-    train = values.filter(F.col("split") == "train")
-    edges = train.agg(*[F.percentile(f, probs).alias(f) for f in features])
-    long = values.crossJoin(F.broadcast(edges.select(
-        *[F.array_distinct(F.col(f)).alias(f"_e_{f}") for f in features]))).select(
-        "split", F.explode(F.array(*[
-            F.struct(F.lit(f).alias("feature"),
-                     (F.lit(1) + edges_below(F.col(f), F.col(f"_e_{f}"))).alias("bin"),
-                     F.size(F.col(f"_e_{f}")).alias("n_edges"))
-            for f in features])).alias("_f"))
+    values = values.checkpoint()
+    deciles = exact_percentiles_of(values.filter(F.col("split") == "train"), features, probs)
+    edges = {f: F.array(*(F.lit(x).cast("double") for x in dict.fromkeys(deciles[f]))) for f in features}
+    long = values.select("split", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), (F.lit(1) + edges_below(F.col(f), edges[f])).alias("bin"), F.size(edges[f]).alias("n_edges"))
+        for f in features])).alias("_f"))
     counts = long.groupBy(F.col("_f.feature").alias("feature"), F.col("_f.bin").alias("bin"),
                           F.col("_f.n_edges").alias("n_edges")).agg(
         F.count_if(F.col("split") == "train").alias("_tr"),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from roadrisk.plans import dashboard, evaluation, features, modeling, portfolio, refresh
+from roadrisk.plans import claims, dashboard, evaluation, features, modeling, portfolio, refresh
 from roadrisk.streaming import ingest as streaming
 
 QUERIES = {
+    "pricing_features": claims.pricing_features,
+    "trip_claim_pricing": claims.trip_claim_pricing,
+    "claim_forecast": claims.claim_forecast,
+    "accident_map": claims.accident_map,
     "driver_premium_dashboard": dashboard.driver_premium_dashboard,
     "behavior_flags": dashboard.behavior_flags,
     "behavior_summary": dashboard.behavior_summary,
