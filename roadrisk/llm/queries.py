@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadrisk.llm import (centroids, decontamination, embedding_links, exact_duplicates, html_text, language, language_model, near_duplicates, packing,
+from roadrisk.llm import (centroids, decontamination, embedding_links, exact_duplicates, html_text, labelled_urls, language, language_model, near_duplicates, packing,
                           quality, repeated_lines, token_alignment, urls)
 
 #: Sites and parts of sites that are blocked or allowed outright.
@@ -87,12 +87,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Pages to crawl or not; addresses that a rule decides teach the model for the others."""
-    pages = _table(spark, folder, "pages")
-    host, path = urls.url_host("url"), urls.url_path("url")
-    rule = urls.matching_rule(host, path, URL_RULES)
-    verdict = F.create_map(*(F.lit(x) for pair in URL_RULES.items() for x in pair))[rule]
-    return urls.judge_urls(pages, URL_RULES, pages.select(host.alias("host"), path.alias("path"), verdict.alias("verdict")))
+    """Pages to crawl or not, by rules and by a small table of labelled addresses."""
+    labelled = spark.createDataFrame(labelled_urls.labelled_addresses(), "host string, path string, verdict string")
+    return urls.judge_urls(_table(spark, folder, "pages"), URL_RULES, labelled)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from roadrisk.llm.labelled_urls import labelled_addresses
 from roadrisk.llm.urls import judge_urls
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -33,3 +34,22 @@ def test_learned_verdicts_carry_over(spark):
     assert [x.verdict for x in judge_urls(pages, RULES, labelled).orderBy("page_id").collect()] == ["block", "allow"]
     one = labelled.where("verdict = 'block'")
     assert {x.verdict for x in judge_urls(pages, RULES, one).collect()} == {"block"}
+
+
+def test_shipped_table_tells_kinds_of_sites_apart(spark):
+    """Hosts made up for this test, none of them in the table."""
+    labelled = spark.createDataFrame(labelled_addresses(), "host string, path string, verdict string")
+    bad = ["casino-win.com", "free-bets.io", "cheap-pills-here.com", "spam-farm.org", "ads-track.com", "xxx-porn.com"]
+    good = ["thren.example.com", "www.cooking-school.org", "blog.thewh.com", "stadtarchiv.org", "m.ththda.example.com", "gazette.org"]
+    rows = [(f"https://{host}/{lang}/{k}", host in bad) for host in bad + good for lang in ("en", "de", "fr", "es") for k in (7, 460)]
+    pages = spark.createDataFrame([(i, url) for i, (url, _) in enumerate(rows)], "page_id long, url string")
+    got = {x.page_id: x.verdict == "block" for x in judge_urls(pages, {}, labelled).collect()}
+    assert sum(got[i] == x[1] for i, x in enumerate(rows)) >= 0.95 * len(rows)
+    # No ordinary page is blocked for its language.
+    assert not any(got[i] for i, x in enumerate(rows) if not x[1])
+
+
+def test_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string")
+    labelled = spark.createDataFrame(labelled_addresses(), "host string, path string, verdict string")
+    assert judge_urls(pages, RULES, labelled).count() == 0
