@@ -50,10 +50,11 @@ www.example-school.com/en/977 m.family-doctor.com/en/332 old.townhistory.net/es/
 
 
 def labelled_addresses() -> list[tuple[str, str, str]]:
-    """(host, path, verdict) of all addresses of both lists."""
+    """(host, path, verdict) of all addresses of both lists, and of each host's numbered pages in four languages."""
     found = []
     for verdict, addresses in (("block", UNWANTED), ("allow", ORDINARY)):
         for address in addresses.split():
             host, slash, path = address.partition("/")
-            found.append((host, slash + path, verdict))
+            paths = [slash + path, *(f"/{language}/{len(found) % 1000}" for language in ("de", "en", "es", "fr"))]
+            found += [(host, x, verdict) for x in paths]
     return found

@@ -46,7 +46,7 @@ def test_shipped_table_tells_kinds_of_sites_apart(spark):
     got = {x.page_id: x.verdict == "block" for x in judge_urls(pages, {}, labelled).collect()}
     assert sum(got[i] == x[1] for i, x in enumerate(rows)) >= 0.95 * len(rows)
     # No ordinary page is blocked for its language.
-    assert not any(got[i] for i, x in enumerate(rows) if not x[1])
+    assert [url for i, (url, unwanted) in enumerate(rows) if got[i] and not unwanted] == []
 
 
 def test_no_pages(spark):
