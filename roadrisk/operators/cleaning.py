@@ -50,6 +50,22 @@ def point_caps(rows: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataF
     ).select("speed_cap", F.col("_aq")[0].alias("accel_low"), F.col("_aq")[1].alias("accel_high"))
 
 
+def value_counts(rows: DataFrame) -> DataFrame:
+    """(speed, accel, n): how often each speed and each acceleration occurs; the other column is null."""
+    both = F.explode(F.array(F.struct("speed", F.lit(None).cast("double").alias("accel")), F.struct(F.lit(None).cast("double").alias("speed"), "accel")))
+    return (rows.select(both.alias("_v")).select("_v.speed", "_v.accel").filter("speed is not null or accel is not null")
+            .groupBy("speed", "accel").agg(F.count(F.lit(1)).alias("n")))
+
+
+def caps_of_counts(counts: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
+    """The same row as ``point_caps``, from the value counts of any number of batches."""
+    counts = counts.groupBy("speed", "accel").agg(F.sum("n").alias("n"))
+    return counts.agg(
+        F.percentile("speed", cfg.speed_cap_quantile, F.col("n")).alias("speed_cap"),
+        F.percentile("accel", [cfg.accel_low_quantile, cfg.accel_high_quantile], F.col("n")).alias("_aq"),
+    ).select("speed_cap", F.col("_aq")[0].alias("accel_low"), F.col("_aq")[1].alias("accel_high"))
+
+
 def approximate_point_caps(points: DataFrame, cfg: CleaningConfig = CleaningConfig()) -> DataFrame:
     """Caps from ``percentile_approx``: actual column values within a rank error.
 

@@ -1,11 +1,12 @@
 """Incremental refresh of the driver feature table, scores and quotes.
 
-The store keeps every received point batch (one partition per batch id), the
-current feature table as numbered versions, the caps each version used and a
-record of merged batches. Merging a batch:
+The store keeps all distinct points by day, how often each speed and acceleration
+occurs, the current feature table as numbered versions, the caps each version used
+and a record of merged batches. Merging a batch:
 
-1. writes the batch's raw points to its own partition (a retry overwrites it);
-2. refits the exact speed and acceleration caps over all points received;
+1. stores those of its points that are new, compared only with the days they were
+   recorded on, and counts their values (a retry replaces both);
+2. takes the exact speed and acceleration caps from the counts of all batches;
 3. if the caps are unchanged, recomputes only the drivers in the batch and
    keeps every other row as stored; if they moved, every driver's features
    depend on them and the table is rebuilt;
@@ -28,10 +29,10 @@ from roadrisk.operators import models as mdl
 from roadrisk.plans.features import driver_feature_frame
 from roadrisk.plans.modeling import PROFILE_COLUMNS, quote_scored, train_bundle
 from roadrisk.plans.portfolio import DEFAULT_QUOTED_AT
+from roadrisk.sources.point_store import PointStore, replace_batch, utc_day
 from roadrisk.sources.sinks import write_table
 from roadrisk.sources.tables import Tables, strip_id
 from roadrisk.session import work_path
-from roadrisk.streaming.ingest import utc_day
 
 
 class FeatureStore:
@@ -78,11 +79,11 @@ class FeatureStore:
     def merge(self, batch: DataFrame, batch_id: str) -> DataFrame:
         if batch_id in self.merged_batches():
             return self.current()
-        (batch.select(*clean_ops.POINT_COLUMNS).write.mode("overwrite")
-         .parquet(f"{self.root}/points/batch={batch_id}"))
-        received = self.spark.read.parquet(f"{self.root}/points").select(*clean_ops.POINT_COLUMNS)
-        rows = clean_ops.valid_speed_rows(received).checkpoint()
-        caps_row = clean_ops.point_caps(rows, self.ccfg).first().asDict()
+        points = PointStore(self.spark, f"{self.root}/points")
+        new = points.add(clean_ops.valid_speed_rows(batch.select(*clean_ops.POINT_COLUMNS)), batch_id)
+        replace_batch(clean_ops.value_counts(new).withColumn("batch", F.lit(batch_id)), f"{self.root}/values", "batch")
+        rows = points.rows()
+        caps_row = clean_ops.caps_of_counts(self.spark.read.parquet(f"{self.root}/values"), self.ccfg).first().asDict()
         caps = self.spark.createDataFrame([caps_row], "speed_cap double, accel_low double, accel_high double")
         clean = clean_ops.valid_coordinates(clean_ops.apply_caps(rows, caps))
         current, previous_caps = self.current(), self._current_caps()

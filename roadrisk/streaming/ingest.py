@@ -1,46 +1,33 @@
 """Streaming ingestion and rollups of uploaded trip points.
 
-* ``stream_ingest_points``: uploads -> valid rows -> dedup across batches and
-  restarts (state keyed by the whole row) -> parquet file sink. The sink's
-  commit log plus the query checkpoint give exactly-once output: a batch that
-  is replayed after a crash rewrites nothing twice.
-* ``stream_trip_summary``: valid, deduplicated rows -> per-trip aggregation in
-  update mode -> each micro-batch's changed trips written to a change log
-  partitioned by batch id (a replayed batch overwrites its own partition). The
-  current trip table is the latest change per trip.
-* ``stream_driver_daily_events``: same, per driver and UTC day, with a 21-day
-  event-time watermark that bounds the dedup and aggregation state.
-
-State lives in the query checkpoint under the session's checkpoint folder;
-RocksDB state is used when the session has not chosen a provider.
+Every micro-batch adds its valid rows to a table of distinct points, which compares
+them only with the days they were recorded on. So no state grows with the stream, and
+uploads may come late, again and in any order.
+
+* ``stream_ingest_points``: that table itself.
+* ``stream_trip_summary`` and ``stream_driver_daily_events``: what the new rows of each
+  batch add to their trips or days. These parts add up to the current table.
+
+A batch that is repeated after a crash replaces what it had written.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadrisk.config import StreamConfig
+from roadrisk.operators.aggregates import summarize_trip_columns
 from roadrisk.operators.cleaning import POINT_COLUMNS, conform_point_ids, valid_coordinates
+from roadrisk.sources.point_store import PointStore, replace_batch, utc_day
+from roadrisk.sources.sinks import write_and_reload, write_table
 from roadrisk.sources.tables import ALIASES, POINTS, conform, table_path
 from roadrisk.session import work_path
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _prefer_rocksdb(spark: SparkSession) -> None:
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        try:
-            spark.conf.set(key, ROCKSDB)
-        except Exception:
-            pass
-
-
 def read_point_stream(spark: SparkSession, source: str, cfg: StreamConfig = StreamConfig()) -> DataFrame:
     """Uploaded point files as a stream, conformed to the declared point schema."""
     raw_schema = spark.read.parquet(source).schema
@@ -70,93 +57,76 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _stream(spark: SparkSession, source: str, checkpoint: str, cfg: StreamConfig, each: Callable[[DataFrame, int], None],
+            available_now: bool = True) -> StreamingQuery:
+    """Give the valid rows of every micro-batch to ``each``."""
+    writer = (valid_stream_rows(read_point_stream(spark, source, cfg)).writeStream
+              .option("checkpointLocation", checkpoint).foreachBatch(each))
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def stream_ingest(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                   cfg: StreamConfig = StreamConfig(), available_now: bool = True) -> StreamingQuery:
-    """Start the ingest stream; each distinct valid row is appended once."""
-    _prefer_rocksdb(spark)
-    rows = valid_stream_rows(read_point_stream(spark, source, cfg)).dropDuplicates(POINT_COLUMNS)
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start the ingest stream; each distinct valid row is stored once."""
+    return _stream(spark, source, checkpoint, cfg, lambda rows, batch: PointStore(rows.sparkSession, out_path).add(rows, str(batch)), available_now)
 
 
-def _trip_aggregates() -> list[Column]:
+def stream_trip_rollup(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                       cfg: StreamConfig = StreamConfig()) -> StreamingQuery:
+    """Write what each batch adds to its trips; ``current_trips`` adds it up."""
     h = F.col("hour")
-    return [F.min("user_id").alias("user_id"), F.count(F.lit(1)).cast("long").alias("points"),
-            F.max("ts").alias("_max_ts"),
-            F.avg(F.when(F.col("speed") > F.col("speed_limit"), 1).otherwise(0)).alias("over_limit_share"),
-            F.avg(F.coalesce(F.col("is_brake"), F.lit(0))).alias("brake_share"),
-            F.avg("speed").alias("speed_mean"), F.stddev_samp("speed").alias("_std"),
-            F.avg(F.when((h >= 22) | (h <= 5), 1).otherwise(0)).alias("night_share"),
-            F.avg(F.when(F.col("rain") > 0, 1).otherwise(0)).alias("rain_share")]
 
+    def each(rows: DataFrame, batch: int) -> None:
+        new = PointStore(rows.sparkSession, f"{out_dir}/points").add(rows, str(batch))
+        parts = new.groupBy("trip_id").agg(
+            F.min("user_id").alias("user_id"), F.count(F.lit(1)).alias("n"), F.max("ts").alias("_max_ts"),
+            F.avg("speed").alias("mean"), F.coalesce(F.var_pop("speed"), F.lit(0.0)).alias("spread"),
+            F.count_if(F.col("speed") > F.col("speed_limit")).alias("over"), F.sum(F.coalesce("is_brake", F.lit(0))).alias("brakes"),
+            F.count_if((h >= 22) | (h <= 5)).alias("night"), F.count_if(F.col("rain") > 0).alias("rain"))
+        replace_batch(parts.withColumn("batch", F.lit(batch)), f"{out_dir}/parts", "batch")
 
-def _change_log_writer(path: str, key_cols: list[str]):
-    """foreachBatch sink: overwrite this batch's partition of the change log."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-    return write
+    return _stream(spark, source, checkpoint, cfg, each)
 
 
-def latest_changes(spark: SparkSession, path: str, key_cols: list[str], value_cols: list[str]) -> DataFrame:
-    """Current table from a change log: the row of the highest batch id per key."""
-    log = spark.read.parquet(path)
-    latest = log.groupBy(*key_cols).agg(
-        F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
-    return latest.select(*key_cols, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
+def current_trips(spark: SparkSession, out_dir: str, period_s: float = 30.0) -> DataFrame:
+    """One row per trip from the parts that its batches brought."""
+    n, mean = F.sum("n"), F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n"))
+    trips = spark.read.parquet(f"{out_dir}/parts").groupBy("trip_id").agg(
+        F.min("user_id").alias("user_id"), n.cast("long").alias("points"), F.max("_max_ts").alias("_max_ts"), mean.alias("speed_mean"),
+        F.collect_list(F.struct("n", "mean", "spread")).alias("_parts"),
+        *((F.sum(c) / n).alias(name) for c, name in (("over", "over_limit_share"), ("brakes", "brake_share"), ("night", "night_share"), ("rain", "rain_share"))))
+    # Deviations within each part, and of the parts from the whole; a trip has a part for each batch that reached it.
+    squares = F.aggregate("_parts", F.lit(0.0), lambda total, x: total + x["n"] * (x["spread"] + (x["mean"] - F.col("speed_mean")) ** 2))
+    trips = trips.withColumn("_std", F.when(F.col("points") > 1, F.sqrt(squares / (F.col("points") - 1))))
+    return summarize_trip_columns(trips, period_s)
 
 
-TRIP_VALUES = ["user_id", "points", "duration_sec", "miles", "over_limit_share", "brake_share",
-               "speed_mean", "speed_std", "night_share", "rain_share"]
+def on_time(rows: DataFrame, late_days: int) -> DataFrame:
+    """Rows that say when they were recorded and were received within so many days of that."""
+    late = F.unix_micros("received_at") - F.unix_micros("recorded_at") > late_days * 86_400_000_000
+    return rows.filter(F.col("recorded_at").isNotNull() & ~F.coalesce(late, F.lit(False)))
 
 
-def stream_trip_rollup(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
-                       cfg: StreamConfig = StreamConfig(), period_s: float = 30.0) -> StreamingQuery:
-    _prefer_rocksdb(spark)
-    rows = valid_stream_rows(read_point_stream(spark, source, cfg)).dropDuplicates(POINT_COLUMNS)
-    agg = rows.groupBy("trip_id").agg(*_trip_aggregates())
-    duration = (F.col("_max_ts") + 1).cast("double") * F.lit(float(period_s))
-    out = agg.select("trip_id", "user_id", "points", duration.alias("duration_sec"),
-                     (F.col("speed_mean") * duration / F.lit(3600.0)).alias("miles"),
-                     "over_limit_share", F.col("brake_share").cast("double").alias("brake_share"),
-                     "speed_mean", F.coalesce(F.col("_std"), F.lit(0.0)).alias("speed_std"),
-                     "night_share", "rain_share")
-    return (out.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(_change_log_writer(changes_path, ["trip_id"]))
-            .trigger(availableNow=True).start())
-
-
-DAILY_VALUES = ["points", "over_limit", "excessive", "hard_accel", "hard_brake", "km"]
+def stream_daily_events(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
+                        cfg: StreamConfig = StreamConfig()) -> StreamingQuery:
+    """Write what each batch adds to its drivers' days; ``current_days`` adds it up."""
+    s, lim, a = F.col("speed"), F.col("speed_limit"), F.col("accel")
 
+    def each(rows: DataFrame, batch: int) -> None:
+        new = PointStore(rows.sparkSession, f"{out_dir}/points").add(on_time(rows, cfg.late_days), str(batch))
+        parts = new.groupBy("user_id", utc_day(F.col("recorded_at")).alias("day")).agg(
+            F.count(F.lit(1)).alias("points"), F.count_if(s > lim).alias("over_limit"), F.count_if(s > F.lit(1.25) * lim).alias("excessive"),
+            F.count_if(a > 2.5).alias("hard_accel"), F.count_if(a < -3.0).alias("hard_brake"),
+            F.sum(F.coalesce(F.col("distance_km"), F.lit(0.0))).alias("km"), F.max("received_at").alias("_received"))
+        replace_batch(parts.withColumn("batch", F.lit(batch)), f"{out_dir}/parts", "batch")
 
-def utc_day(ts: Column) -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+    return _stream(spark, source, checkpoint, cfg, each)
 
 
-def stream_daily_events(spark: SparkSession, source: str, changes_path: str, checkpoint: str,
-                        cfg: StreamConfig = StreamConfig()) -> StreamingQuery:
-    _prefer_rocksdb(spark)
-    rows = (valid_stream_rows(read_point_stream(spark, source, cfg))
-            .filter(F.col("recorded_at").isNotNull())
-            .withWatermark("recorded_at", f"{cfg.late_days} days")
-            .dropDuplicates(POINT_COLUMNS))
-    s, lim, a = F.col("speed"), F.col("speed_limit"), F.col("accel")
-    agg = rows.groupBy("user_id", utc_day(F.col("recorded_at")).alias("day")).agg(
-        F.count(F.lit(1)).cast("long").alias("points"),
-        F.count_if(s > lim).cast("long").alias("over_limit"),
-        F.count_if(s > F.lit(1.25) * lim).cast("long").alias("excessive"),
-        F.count_if(a > 2.5).cast("long").alias("hard_accel"),
-        F.count_if(a < -3.0).cast("long").alias("hard_brake"),
-        F.sum(F.coalesce(F.col("distance_km"), F.lit(0.0))).alias("km"))
-    return (agg.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .foreachBatch(_change_log_writer(changes_path, ["user_id", "day"]))
-            .trigger(availableNow=True).start())
+def current_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per driver and day from the parts that its batches brought."""
+    counts = ["points", "over_limit", "excessive", "hard_accel", "hard_brake"]
+    return spark.read.parquet(f"{out_dir}/parts").groupBy("user_id", "day").agg(*(F.sum(c).alias(c) for c in counts), F.sum("km").alias("km"))
 
 
 # ------------------------------------------------------------- named queries
@@ -173,37 +143,22 @@ def stream_ingest_points(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/points").select(*POINT_COLUMNS)
 
 
-def compact(spark: SparkSession, changes: DataFrame, table_root: str) -> DataFrame:
-    """Write the current table from a change log as the next numbered version."""
-    jp = spark._jvm.org.apache.hadoop.fs.Path(table_root)
-    fs = jp.getFileSystem(spark._jsc.hadoopConfiguration())
-    versions = ([int(st.getPath().getName()[2:]) for st in fs.listStatus(jp)
-                 if st.getPath().getName().startswith("v=")] if fs.exists(jp) else [])
-    path = f"{table_root}/v={max(versions) + 1 if versions else 0}"
-    changes.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def stream_trip_summary(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         cfg: StreamConfig = StreamConfig()) -> DataFrame:
-    """Run the per-trip rollup until caught up; upsert the changed trips into the trip table."""
+    """Run the per-trip rollup until caught up and write the current trip table."""
     out_dir = out_dir or work_path(spark, "stream_trips")
-    _run(stream_trip_rollup(spark, _points_source(spark, base_dir), f"{out_dir}/changes",
-                            f"{out_dir}/_checkpoint", cfg))
-    current = latest_changes(spark, f"{out_dir}/changes", ["trip_id"], TRIP_VALUES)
-    return compact(spark, current, f"{out_dir}/trips")
+    _run(stream_trip_rollup(spark, _points_source(spark, base_dir), out_dir, f"{out_dir}/_checkpoint", cfg))
+    return write_and_reload(spark, current_trips(spark, out_dir), f"{out_dir}/trips")
 
 
 def stream_driver_daily_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                cfg: StreamConfig = StreamConfig()) -> DataFrame:
+    """Run the daily rollup until caught up; write the days that take no more uploads, and return all."""
     out_dir = out_dir or work_path(spark, "stream_daily")
-    query = stream_daily_events(spark, _points_source(spark, base_dir), f"{out_dir}/changes",
-                                f"{out_dir}/_checkpoint", cfg)
-    _run(query)
-    current = latest_changes(spark, f"{out_dir}/changes", ["user_id", "day"], DAILY_VALUES)
-    # Days that ended before the watermark take no more rows: they are final.
-    watermark = ((query.lastProgress or {}).get("eventTime") or {}).get("watermark")
-    if watermark:
-        finished = current.filter(F.col("day") < F.to_date(F.to_timestamp(F.lit(watermark))))
-        compact(spark, finished, f"{out_dir}/finished_days")
+    _run(stream_daily_events(spark, _points_source(spark, base_dir), out_dir, f"{out_dir}/_checkpoint", cfg))
+    current = current_days(spark, out_dir)
+    # What is received from now on can only belong to the last late_days days.
+    newest = spark.read.parquet(f"{out_dir}/parts").agg(utc_day(F.max("_received")).alias("newest"))
+    finished = current.crossJoin(F.broadcast(newest)).filter(F.date_add("day", cfg.late_days + 1) < F.col("newest")).drop("newest")
+    write_table(finished, f"{out_dir}/finished_days")
     return current

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roadrisk.plans.features import ingest_points
 from roadrisk.plans.portfolio import quote_batch
 from roadrisk.sources.tables import SCHEMAS
-from roadrisk.streaming.ingest import DAILY_VALUES, latest_changes, stream_daily_events, utc_day, valid_stream_rows
+from roadrisk.sources.point_store import utc_day
+from roadrisk.streaming.ingest import current_days, stream_daily_events, valid_stream_rows
 
 
 def _copy_tables(spark, small_dir):
@@ -54,7 +55,7 @@ def test_daily_events_restart(spark, small_dir):
     b.write.parquet(os.path.join(src, "u2"))
     a.limit(100).write.parquet(os.path.join(src, "u3"))          # re-sent rows
     stream_daily_events(spark, os.path.join(src, "*"), changes, ckpt).awaitTermination()
-    got = latest_changes(spark, changes, ["user_id", "day"], DAILY_VALUES)
+    got = current_days(spark, changes)
     valid = valid_stream_rows(pts).filter(F.col("recorded_at").isNotNull()).distinct()
     exp = valid.groupBy("user_id", utc_day(F.col("recorded_at")).alias("day")).agg(
         F.count(F.lit(1)).alias("points"))
