@@ -103,13 +103,14 @@ def behavior_label(rows: DataFrame, cfg: LabelConfig = LabelConfig()) -> DataFra
 
 
 def label_cascade(rows: DataFrame, cfg: LabelConfig = LabelConfig()) -> DataFrame:
-    """Claims label if it has both classes, else the behaviour label, else the any-claim flag.
+    """Claims label if there are claims and it has both classes, else the behaviour label, else the any-claim flag.
 
     Logs the label source, threshold, positive share and split sizes, and warns
     when a split holds one class.
     """
-    claims = claims_label(rows, cfg)
-    first = claims.select("accepted").first()
+    known = {"claim_rate", "severity_per_trip"} <= set(rows.columns)
+    claims = claims_label(rows, cfg) if known else None
+    first = claims.select("accepted").first() if known else None
     if first is not None and bool(first["accepted"]):
         out = claims.drop("claims_score", "accepted").withColumn("label_source", F.lit("claims"))
     elif all(c in rows.columns for c in RATE_COLUMNS):

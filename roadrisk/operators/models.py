@@ -72,9 +72,9 @@ def prepare(features: DataFrame, cfg: ModelConfig = ModelConfig(),
             lcfg: LabelConfig = LabelConfig()) -> Prepared:
     labelled = label_rows(features, lcfg)
     train = labelled.filter(F.col("split") == "train")
-    text = list(enc.TEXT_FEATURES) + (["gender"] if cfg.include_gender else [])
-    entries = enc.book_entries(enc.one_hot_book(train, text, cfg.max_onehot_levels), text)
-    coded = enc.apply_one_hot(labelled, entries)
+    text = [c for c in (*enc.TEXT_FEATURES, *(["gender"] if cfg.include_gender else [])) if c in features.columns]
+    entries = enc.book_entries(enc.one_hot_book(train, text, cfg.max_onehot_levels), text) if text else []
+    coded = enc.apply_one_hot(labelled, entries) if entries else labelled
     numeric = enc.numeric_features(features, list(cfg.excluded_features))
     cols, names = enc.model_inputs(numeric, entries)
     scaler = enc.fit_scaler(coded.filter(F.col("split") == "train"), cols, names)
@@ -90,7 +90,7 @@ def prepare(features: DataFrame, cfg: ModelConfig = ModelConfig(),
 
 def featurize(features: DataFrame, entries, scaler: enc.Scaler, selected, keep) -> DataFrame:
     """Apply a fitted code book, scaler and selection to any feature rows."""
-    coded = enc.apply_one_hot(features, entries)
+    coded = enc.apply_one_hot(features, entries) if entries else features
     std = scaler.transform(coded, keep=keep)
     return VectorAssembler(inputCols=list(selected), outputCol="features").transform(std)
 

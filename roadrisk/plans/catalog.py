@@ -97,6 +97,7 @@ QUERIES = {
     "feature_importance": modeling.feature_importance,
     "score_drivers": modeling.score_drivers,
     "rescore_from_bundle": modeling.rescore_from_bundle,
+    "points_only_scores": modeling.points_only_scores,
     "score_and_quote": modeling.score_and_quote,
     "severity_model": modeling.severity_model,
     "stream_ingest_points": streaming.stream_ingest_points,

@@ -8,6 +8,8 @@ forces the dedup to run again.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,13 +128,14 @@ def area_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def driver_feature_frame(spark: SparkSession, base_dir: str, clean: DataFrame,
                          cfg: FeatureConfig = FeatureConfig(),
-                         all_clean: DataFrame | None = None) -> DataFrame:
+                         all_clean: DataFrame | None = None, only: Collection[str] | None = None) -> DataFrame:
     """The driver feature table from given clean points (lazy).
 
     Missing profile, vehicle or assignment tables leave their columns empty. Claims
     without a driver go to the trip's owner among ``all_clean``, by default ``clean``.
+    Tables outside ``only``, if given, count as missing.
     """
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, only)
     feats = agg_ops.with_event_rates(agg_ops.driver_features(flag_ops.event_flags(clean)))
     # Vehicles, claims and the result all start from these drivers.
     eligible = agg_ops.eligible_drivers(feats, cfg.min_trips).checkpoint()
@@ -163,6 +166,25 @@ def build_driver_features(spark: SparkSession, base_dir: str,
     return write_and_reload(spark, features, out_path or work_path(spark, "driver_features"))
 
 
+#: The columns of the feature table that come from each table an insurer may not deliver.
+FROM_TABLE = {
+    "driver_profile": ("policy_id", "num_drivers", "primary_use", "annual_mileage_declared", "prior_claims_count", "tickets_count", "dui_flag",
+                       "age", "gender", "height_cm", "years_licensed", "coverage_level", "num_vehicles", "good_student"),
+    "vehicle_info": ("make", "model", "variant", "year", "vehicle_age", "total_safety_features"),
+    "area_context": ("matched_points", "crime_index", "accident_index", "repair_cost_index", "parts_availability_index"),
+    "trip_labels": ("total_claims", "total_severity", "claim_rate", "severity_per_trip", "has_any_claim"),
+}
+
+
+def delivered_features(spark: SparkSession, base_dir: str, only: Collection[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """The driver feature table without the columns of tables that are absent or empty, and the names of these tables."""
+    tables = Tables(spark, base_dir, only)
+    skipped = [name for name in FROM_TABLE if tables.or_empty(name).isEmpty()]
+    features = driver_feature_frame(spark, base_dir, ingest_points(spark, base_dir), only=only)
+    features = features.drop(*(c for name in skipped for c in FROM_TABLE[name]))
+    return write_and_reload(spark, features, work_path(spark, "driver_features")), skipped
+
+
 def normalize_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_ops.normalize_scores(Tables(spark, base_dir).score_feed)
 

@@ -10,6 +10,7 @@ reuse it instead of refitting.
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +26,14 @@ from roadrisk.operators import models as mdl
 from roadrisk.operators import pricing as price_ops
 from roadrisk.operators import scoring as score_ops
 from roadrisk.operators import validation as valid_ops
-from roadrisk.plans.features import build_driver_features
+from roadrisk.plans.features import build_driver_features, delivered_features
 from roadrisk.plans.portfolio import DEFAULT_QUOTED_AT
-from roadrisk.sources.sinks import write_table
+from roadrisk.sources.sinks import write_and_reload, write_table
 from roadrisk.sources.tables import SCHEMAS, Tables, path_exists, table_path
 from roadrisk.session import ensure_checkpoint_dir, work_path
 
+log = logging.getLogger(__name__)
+
 LABEL_COLUMNS = ["user_id", "vehicle_id", "split"]
 
 
@@ -265,6 +268,23 @@ def score_drivers(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelCo
     return scores.select(*SCORE_COLUMNS)
 
 
+def points_only_scores(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig(), out_path: str | None = None) -> DataFrame:
+    """Train on and score the drivers of an insurer that delivers trip points and nothing else.
+
+    Without claims, the label is the behaviour label. Writes the models and the score table.
+    """
+    features, skipped = delivered_features(spark, base_dir, only=("trip_points",))
+    if features.isEmpty():
+        raise ValueError("trip_points hold no driver with enough trips")
+    log.warning("tables not delivered, trained without them: %s", ", ".join(skipped))
+    trained = mdl.train_models(mdl.prepare(features, cfg), cfg)
+    out_path = out_path or work_path(spark, "points_only")
+    mdl.save_bundle(trained, f"{out_path}/bundle", cfg)
+    scores = mdl.load_bundle(spark, f"{out_path}/bundle").score(trained.prepared.labelled, extra=["n_trips", "events_per_trip", "label_source"])
+    scores = write_and_reload(spark, scores.withColumnRenamed("actual_risk", "label"), f"{out_path}/scores")
+    return scores.select("user_id", "n_trips", "events_per_trip", "split", "label", "risk_probability", "risk_score", "risk_category")
+
+
 def rescore_from_bundle(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig(),
                         path: str | None = None) -> DataFrame:
     """Load a saved bundle (no refit) and score the feature rows as the scoring job does."""

@@ -8,6 +8,8 @@ operator can rely on one schema per table whatever the file carried.
 from __future__ import annotations
 
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -149,10 +151,10 @@ def read_points(spark: SparkSession, base_dir: str, require_rows: bool = False)
 
 
 class Tables:
-    """Lazy accessor for the tables under one folder."""
+    """Lazy accessor for the tables under one folder; those outside ``only``, if given, count as not delivered."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, base_dir: str, only: Collection[str] | None = None):
+        self.spark, self.only = spark, only
         self.base_dir = base_dir.rstrip("/")
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -166,4 +168,6 @@ class Tables:
         return found if found is not None else self.spark.createDataFrame([], SCHEMAS[name])
 
     def optional(self, name: str) -> DataFrame | None:
+        if self.only is not None and name not in self.only:
+            return None
         return read_table(self.spark, self.base_dir, name, required=False)

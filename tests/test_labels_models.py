@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from roadrisk.config import LabelConfig, ModelConfig
 from roadrisk.operators import labels as lab
 from roadrisk.operators import models as mdl
-from roadrisk.plans.features import build_driver_features
+from roadrisk.plans import modeling
+from roadrisk.plans.features import FROM_TABLE, build_driver_features, delivered_features
 
 
 def test_split_is_by_driver_and_sized(spark, small_dir):
@@ -83,3 +84,19 @@ def test_sigmoid_calibrated_bundle_reloads(spark, small_dir):
     a = mdl.load_bundle(spark, path).score(labelled)
     assert a.exceptAll(mdl.load_bundle(spark, path).score(labelled)).count() == 0
     assert a.filter((F.col("risk_probability") < 0) | (F.col("risk_probability") > 1)).count() == 0
+
+
+def test_absent_and_empty_tables_give_the_same_scores(spark, small_dir, tmp_path):
+    cfg = ModelConfig(rf_trees=5, gbt_rounds=5, folds=2, calibration_folds=2, inner_calibration_folds=2)
+    found = modeling.points_only_scores(spark, small_dir, cfg, f"{tmp_path}/out")
+    feats = build_driver_features(spark, small_dir).select("user_id", "n_trips", "events_per_trip").distinct()
+    assert found.select("user_id", "n_trips", "events_per_trip").exceptAll(feats).count() == 0 and found.count() == feats.count()
+    assert {x.label_source for x in spark.read.parquet(f"{tmp_path}/out/scores").collect()} == {"behavioral_synthetic"}
+    for kind in ("absent", "empty"):
+        for name in ("trip_points", *FROM_TABLE, "vehicle_assignments"):
+            table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+            if name == "trip_points" or kind == "empty":
+                (table if name == "trip_points" else table.limit(0)).write.parquet(f"{tmp_path}/{kind}/{name}.parquet")
+    (a, skipped), (b, also) = (delivered_features(spark, f"{tmp_path}/{kind}") for kind in ("absent", "empty"))
+    assert skipped == also == list(FROM_TABLE) and a.columns == b.columns and a.count() == b.count() == feats.count()
+    assert set(a.columns) >= {"user_id", "vehicle_id", "n_trips", "hard_brake_rate"} and "claim_rate" not in a.columns
