@@ -70,10 +70,16 @@ def _counts(labelled: DataFrame) -> dict[str, np.ndarray]:
                     at += 1
         yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string()), pa.array([x.tobytes() for x in found.values()], pa.binary())], ["lang", "counts"])
 
-    total: dict[str, np.ndarray] = {}
-    for lang, counts in labelled.select("lang", "text").mapInArrow(run, "lang string, counts binary").toLocalIterator():
-        total[lang] = total.get(lang, 0) + np.frombuffer(counts, np.int64)
-    return dict(sorted(total.items()))
+    def add_up(batches):
+        total: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for lang, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                total[lang] = total.get(lang, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["lang", "counts"])
+
+    schema = "lang string, counts binary"
+    found = labelled.select("lang", "text").mapInArrow(run, schema).repartition("lang").mapInArrow(add_up, schema).collect()
+    return {x.lang: np.frombuffer(x.counts, np.int64) for x in sorted(found, key=lambda x: x.lang)}
 
 
 def codewords(languages: int) -> np.ndarray:
