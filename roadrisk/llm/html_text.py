@@ -19,8 +19,9 @@ _TOKEN = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*+)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|[^\s>]*+))?""")
 #: Tags whose attributes hold none of these need no parsing.
-_TELLING = re.compile("hidden|style|colspan|display|visibility|selected|disabled|multiple|size|label", re.I)
+_TELLING = re.compile("hidden|style|span|display|visibility|selected|disabled|multiple|size|label|open|start|value", re.I)
 _NUMBER = re.compile(r"\s*(\d{1,3})")
+_START = re.compile(r"\s*([+-]?\d{1,9})")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style title textarea noscript template iframe xmp noembed noframes".split())
@@ -65,15 +66,17 @@ class _Select:
         return selected[-1:] or [text for own, text in self.options if "disabled" not in own][:1]
 
 
-def _concealed(attributes: dict[str, str]) -> bool:
-    """Whether the attribute ``hidden`` or the element's own style hides it; the last declaration of a property counts."""
-    if "hidden" in attributes:
-        return True
+def _visibility(attributes: dict[str, str]) -> tuple[bool, bool | None]:
+    """Whether an element is left out with all inside it, and whether its own style shows or hides it, if either.
+
+    What is inside a hidden element may be shown again. The last declaration of a property counts.
+    """
     style = {}
     for declaration in attributes.get("style", "").lower().split(";"):
         name, _, value = declaration.partition(":")
         style[name.strip()] = value.replace("!important", "").strip()
-    return style.get("display") == "none" or style.get("visibility") in ("hidden", "collapse")
+    seen = style.get("visibility")
+    return "hidden" in attributes or style.get("display") == "none", None if seen not in ("visible", "hidden", "collapse") else seen == "visible"
 
 
 class _Lines:
@@ -123,16 +126,23 @@ def _aligned(rows: list[list[str]]) -> str:
 
 class _Page:
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []
-        self.hidden = self.pre = 0
+        self.open: list[tuple[str, bool, bool]] = []
+        self.left_out = self.pre = 0
+        self.shown = True
         self.lines = [_Lines()]
         self.tables: list[list[list[str]]] = []
+        #: For each open table, the last row that a cell above reaches down to, by column.
+        self.reached: list[dict[int, int]] = []
         self.cells: list[int] = []
         self.lists: list[int | None] = []
         self.foreign: list[bool] = []
         self.selects: list[_Select] = []
         self.options: list[dict[str, str]] = []
 
+    @property
+    def hidden(self) -> bool:
+        return self.left_out > 0 or not self.shown
+
     def start(self, tag: str, attributes: dict[str, str], closed: bool = False) -> None:
         """An element begins; closed: its tag ends in ``/>``."""
         if tag in BLOCK and self.drawing():
@@ -142,19 +152,22 @@ class _Page:
         if tag in ENDS:
             self.end_through(*ENDS[tag])
         if tag == "br":
-            self.lines[-1].breaks, self.lines[-1].space = self.lines[-1].breaks + (not self.hidden), False
+            self.lines[-1].breaks, self.lines[-1].space = self.lines[-1].breaks + (not self.left_out), False
+        before, (hidden, seen) = self.shown, _visibility(attributes) if attributes else (False, None)
         if tag == "option" and self.selects and not self.selects[-1].opened:
-            hidden = False
-        else:
-            hidden = tag in UNSEEN or bool(attributes and _concealed(attributes))
+            hidden, seen = False, None
+        hidden |= tag in UNSEEN or (tag == "dialog" and "open" not in attributes)
+        self.shown = self.shown if seen is None else seen
         if self.foreign:
             hidden |= tag in UNDRAWN or attributes.get("display") == "none" or attributes.get("visibility") in ("hidden", "collapse")
-        self.hidden += hidden
+        self.left_out += hidden
         self.apart(tag)
         if tag in VOID:
-            self.hidden -= hidden
+            if tag == "input" and attributes.get("type", "").lower() in ("submit", "button", "reset") and not self.hidden:
+                self.lines[-1].add(attributes.get("value", ""))
+            self.left_out, self.shown = self.left_out - hidden, before
             return
-        self.open.append((tag, hidden))
+        self.open.append((tag, hidden, before))
         self.pre += tag == "pre"
         if tag in FOREIGN and (self.foreign or FOREIGN[tag]):
             self.foreign.append(FOREIGN[tag])
@@ -165,22 +178,30 @@ class _Page:
             self.options.append(attributes)
             self.lines.append(_Lines())
         elif tag in ("ul", "ol", "menu"):
-            self.lists.append(0 if tag == "ol" else None)
+            first = _START.match(attributes.get("start", "")) if tag == "ol" else None
+            self.lists.append(int(first[1]) - 1 if first else 0 if tag == "ol" else None)
         elif tag == "li" and not self.hidden:
             number = self.lists[-1] if self.lists else None
             if number is not None:
-                self.lists[-1] = number = number + 1
-            self.lines[-1].mark = "  " * max(0, len(self.lists) - 1) + (f"{number}. " if number else "- ")
+                own = _START.match(attributes.get("value", ""))
+                self.lists[-1] = number = int(own[1]) if own else number + 1
+            self.lines[-1].mark = "  " * max(0, len(self.lists) - 1) + (f"{number}. " if number is not None else "- ")
         elif tag == "table":
             self.tables.append([])
+            self.reached.append({})
         elif tag == "tr" and self.tables:
             self.tables[-1].append([])
         elif tag in CELL and self.tables:
             if not self.tables[-1]:
                 self.tables[-1].append([])
-            span = _NUMBER.match(attributes.get("colspan", ""))
-            self.cells.append(len(self.tables[-1][-1]))
-            self.tables[-1][-1] += [""] * (max(1, int(span[1])) if span else 1)
+            row, number, reached = self.tables[-1][-1], len(self.tables[-1]), self.reached[-1]
+            while reached.get(len(row), 0) >= number:
+                row.append("")
+            wide, high = (max(1, int(x[1])) if (x := _NUMBER.match(attributes.get(name, ""))) else 1 for name in ("colspan", "rowspan"))
+            self.cells.append(len(row))
+            if high > 1:
+                reached.update(dict.fromkeys(range(len(row), len(row) + wide), number + high - 1))
+            row += [""] * wide
             self.lines.append(_Lines())
         if closed and self.drawing():
             self.pop()
@@ -190,7 +211,7 @@ class _Page:
         return bool(self.foreign) and self.foreign[-1]
 
     def pop(self) -> None:
-        tag, hidden = self.open.pop()
+        tag, hidden, before = self.open.pop()
         self.pre -= tag == "pre"
         if tag in FOREIGN and self.foreign:
             self.foreign.pop()
@@ -211,17 +232,18 @@ class _Page:
             cell = _SPACE.sub(" ", self.lines.pop().text())
             self.tables[-1][-1][self.cells.pop()] = cell
         elif tag == "table":
-            if (text := _aligned(self.tables.pop())) and not self.hidden:
+            self.reached.pop()
+            if (text := _aligned(self.tables.pop())) and not self.left_out:
                 self.lines[-1].block(2)
                 self.lines[-1].add(text, keep=True)
         elif tag in ("ul", "ol", "menu"):
             self.lists.pop()
         self.apart(tag)
-        self.hidden -= hidden
+        self.left_out, self.shown = self.left_out - hidden, before
 
     def apart(self, tag: str) -> None:
         """A visible block begins or ends: one line break, or two around paragraphs and their like."""
-        if tag in BLOCK and not self.hidden:
+        if tag in BLOCK and not self.left_out:
             self.lines[-1].block(2 if tag in APART and not (tag in ("ul", "ol") and self.lists) else 1)
         elif tag == "text" and self.foreign and not self.hidden:
             self.lines[-1].add(" ")
@@ -258,7 +280,8 @@ def visible_text(source: str | None) -> str:
             continue
         elif tag in RAW:
             close = re.compile(f"</{tag}(?=[\\s/>])[^>]*>?", re.I).search(source, at)
-            if tag == "textarea" and not _concealed(_attributes(found[3])):
+            gone, seen = _visibility(_attributes(found[3]))
+            if tag == "textarea" and not gone and seen is not False:
                 page.text(source[at: close.start() if close else len(source)])
             at = close.end() if close else len(source)
         elif tag:

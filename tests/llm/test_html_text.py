@@ -26,6 +26,14 @@ PAGES = {
     "<select>no<option disabled>no<option label=One>1</option><optgroup label=no><option>no</select>": "One",
     "a<select multiple><option>b<option hidden>no<option>c</select>d": "a\nb\nc\nd",
     "a<div hidden><select><option>no</select><svg><text>no</text></svg></div>b": "ab",
+    "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>": "a  b\n   c\nd  e",
+    "<table><tr><td rowspan=2 colspan=2>wide<td>x<tr><td>y</table>": "wide    x\n        y",
+    "a<dialog>no</dialog><dialog open>yes</dialog>b": "a\nyes\nb",
+    "<input type=submit value='Send it'><input type=text value=no> <input type=hidden value=no>": "Send it",
+    "a<div style='visibility:hidden'>no<b style='visibility:visible'>yes</b>no</div>b": "a\nyes\nb",
+    "<table style='visibility:hidden'><tr><td>no<td style='visibility:visible'>yes</table>": "  yes",
+    "<ol start=3><li>c<li>d<li value=9>i<li>j</ol>": "3. c\n4. d\n9. i\n10. j",
+    "<ol start=0><li>z</ol>": "0. z",
     "": "", None: "", "<!doctype html>": "", "plain": "plain",
 }
 
