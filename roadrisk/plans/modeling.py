@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import logging
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -327,16 +327,24 @@ def quote_scored(scored: DataFrame, quoted_at: str, cfg: PricingConfig = Pricing
         "annual_premium", "monthly_premium", "pricing_tier", "behavioral_factor", "traditional_factor")
 
 
-def fit_severity(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig()):
-    """Linear model of log1p(cost per claim) on train claimant rows; returns (model, all rows)."""
+def severity_rows(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """Model rows with their selected features and what their claims cost."""
     feats = _features(spark, base_dir)
     p = mdl.prepare(feats, cfg)
     claims = p.labelled.select("_row_id", "total_claims", "total_severity")
-    rows = p.rows.join(claims, "_row_id")
-    claimants = (rows.filter(F.col("total_claims") > 0)
+    return p.rows.join(claims, "_row_id")
+
+
+def fit_severity(rows: DataFrame) -> LinearRegressionModel:
+    """Linear model of log1p(cost per claim) on train claimant rows."""
+    claimants = (rows.filter((F.col("total_claims") > 0) & (F.col("split") == "train"))
                  .withColumn("target", F.log1p(F.col("total_severity") / F.col("total_claims"))))
-    lr = LinearRegression(featuresCol="features", labelCol="target", regParam=0.0)
-    return lr.fit(claimants.filter(F.col("split") == "train")), rows
+    return LinearRegression(featuresCol="features", labelCol="target", regParam=0.0).fit(claimants)
+
+
+def _severity_path(spark: SparkSession, base_dir: str, cfg: ModelConfig) -> str:
+    """Where the severity model for these settings and input files is kept."""
+    return f"{bundle_path(spark, base_dir, cfg)}/severity"
 
 
 def severity_model(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig(),
@@ -345,8 +353,9 @@ def severity_model(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelC
 
     The model is saved for the expected-loss job.
     """
-    model, rows = fit_severity(spark, base_dir, cfg)
-    model.write().overwrite().save(out_path or work_path(spark, "severity_model"))
+    rows = severity_rows(spark, base_dir, cfg)
+    model = fit_severity(rows)
+    model.write().overwrite().save(out_path or _severity_path(spark, base_dir, cfg))
     rows = rows.filter(F.col("total_claims") > 0)
     pred = model.transform(rows).withColumns({
         "_pred": F.greatest(F.expm1("prediction"), F.lit(0.0)),
@@ -364,10 +373,14 @@ def expected_loss_modelled(spark: SparkSession, base_dir: str, cfg: ModelConfig
     """Expected loss with learned severity: p x max(expm1(prediction), 0) per scored driver.
 
     A driver's severity is the mean prediction over its feature rows; drivers
-    without feature rows keep the observed mean severity (or the fallback).
+    without feature rows keep the observed mean severity (or the fallback). Uses the
+    model that the severity job saved for these tables, and fits one only without it.
     """
     t = Tables(spark, base_dir)
-    model, rows = fit_severity(spark, base_dir, cfg)
+    rows, path = severity_rows(spark, base_dir, cfg), _severity_path(spark, base_dir, cfg)
+    if not path_exists(spark, f"{path}/metadata/_SUCCESS"):
+        fit_severity(rows).write().overwrite().save(path)
+    model = LinearRegressionModel.load(path)
     per_driver = (model.transform(rows).groupBy("user_id")
                   .agg(F.avg(F.greatest(F.expm1("prediction"), F.lit(0.0))).alias("_sev"))
                   .withColumnRenamed("user_id", "driver_id"))
