@@ -1,12 +1,15 @@
 """Log probability of texts under a word model with backoff.
 
-Every word of the corpus has a smoothed probability. All pairs and triples of
-words are counted, however rare: a context gives its continuations their share,
-less a discount, and leaves the rest to the context without its first word.
-
-At most 1 / share words or sequences can each make up that share of a corpus,
-however large, so the tables of common ones that every task gets have a fixed
-bound. All other counts stay tables; texts meet them in joins.
+The model counts all words, pairs and triples of words of a corpus, however rare.
+They form an automaton: a state is the last two words, an arc adds a word, and where
+the corpus never had that word after the state, a failure arc leads at a price to the
+state without its first word. One walk over a text adds up the prices of its arcs.
+
+The automaton of a whole corpus fits no machine, and a text needs little of it. So
+documents are cut into blocks of bounded size. Each block sends its distinct sequences
+once, as sorted codes cut into ranges; each range adds up what all blocks sent and
+returns how often the others had each code. With that, a block builds the arcs that its
+own texts take, with the counts of the whole corpus.
 """
 
 from __future__ import annotations
@@ -18,167 +21,195 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadrisk.llm.textscan import mix, scan_words
+from roadrisk.llm.textscan import chunks, mix, scan_words, text_bytes
 from roadrisk.session import ensure_checkpoint_dir
 
 END, START = np.uint64(1), np.uint64(2)
+CODE_BITS = 56
+_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class LanguageModelConfig:
-    """word_share and state_share: least share of all tokens for the tables of common words and triples that every task gets."""
-
-    smoothing: float = 0.1
-    discount: float = 0.5
-    word_share: float = 1e-6
-    state_share: float = 1e-4
+    """prior: weight, in occurrences, of the shorter context's probability.
 
+    block_bytes and range_bytes: text for one block and for one range of codes; they
+    bound the memory of a task and change no result.
+    """
 
-def _tokens(column: pa.Array):
-    """Token hashes of a run of texts, each text's end included, and where each text begins."""
-    for words in scan_words(column):
-        ends = words.first[1:] + np.arange(len(words.first) - 1)
-        tokens = np.insert(words.hash, words.first[1:], END)
-        yield tokens, np.concatenate([[0], ends + 1])
-
+    smoothing: float = 0.1
+    prior: float = 2.0
+    block_bytes: int = 8 << 20
+    range_bytes: int = 8 << 20
 
-def _count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) of all tokens; each batch sends a word once."""
 
-    def run(batches):
-        for batch in batches:
-            parts = [np.unique(tokens, return_counts=True) for tokens, _ in _tokens(batch.column(0))]
-            words, n = (np.concatenate([x[k] for x in parts]) if parts else np.zeros(0, np.uint64) for k in (0, 1))
-            names, at = np.unique(words, return_inverse=True)
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(np.bincount(at, n, len(names)).astype(np.int64))], ["word", "n"])
+def _packed(**columns) -> bytes:
+    """Columns as compressed Arrow data."""
+    batch = pa.RecordBatch.from_pydict(columns)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
 
-    return texts.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
+def _unpacked(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data).read_next_batch()
 
-def _positions(names: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Place of each value in the sorted names, or -1."""
-    if not len(names):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(names, values), len(names) - 1)
-    return np.where(names[at] == values, at, -1)
 
+def _pack_codes(codes: np.ndarray) -> bytes:
+    """Sorted codes by their gaps, byte by byte, so that leading zeros take no room."""
+    gaps = np.diff(codes, prepend=np.uint64(0))
+    return _packed(gaps=np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 8).T).ravel())
 
-def _pair_codes(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token the one before it, the code of both, and the code of the pair before; texts begin after two START."""
-    before = np.concatenate([[START], tokens[:-1]]).astype(np.uint64)
-    before[first[:-1]] = START
-    pair = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens)
-    context = np.concatenate([[START], pair[:-1]]).astype(np.uint64)
-    context[first[:-1]] = START
-    return before, pair, context
 
+def _unpack_codes(data: bytes) -> np.ndarray:
+    planes = np.asarray(_unpacked(data).column(0)).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
-def _count_sequences(corpus: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """All sequences of two or three tokens: n in the corpus, asked in docs; each batch sends a sequence once.
 
-    Pairs have the columns pair, context (the first word) and word; triples have pair and context, the codes of
-    their last and first two words.
-    """
-    names = ["pair", "context", "word"][: 5 - size]
+def _blocks(docs: DataFrame, size: int) -> DataFrame:
+    """(block, n_bytes, texts): documents packed together, about ``size`` bytes of text each."""
 
     def run(batches):
         for batch in batches:
-            for_batch = [[np.zeros(0, np.uint64)] * len(names)]
-            for tokens, first in _tokens(batch.column(0)):
-                before, pair, context = _pair_codes(tokens, first)
-                for_batch.append([pair, before, tokens] if size == 2 else [pair, context])
-            columns = [np.concatenate(x) for x in zip(*for_batch, strict=True)]
-            code = columns[0] if size == 2 else mix(columns[1] * np.uint64(0x9E3779B97F4A7C15) + columns[0])
-            _, at, n = np.unique(code, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([*(pa.array(x[at].view(np.int64)) for x in columns), pa.array(n)], [*names, "n"])
+            _, offsets = text_bytes(batch.column(1))
+            for rows in chunks(offsets, size):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                texts = _packed(doc_id=part.column(0), text=part.column(1), learn=part.column(2))
+                yield pa.RecordBatch.from_pydict({"n_bytes": [int(offsets[rows.stop] - offsets[rows.start])], "texts": pa.array([texts], pa.binary())})
 
-    found = [x.select("text").mapInArrow(run, ", ".join(f"{name} long" for name in [*names, "n"])) for x in (corpus, docs)]
-    both = found[0].withColumn("asked", F.lit(0).cast("long")).unionByName(found[1].select(*names, F.lit(0).cast("long").alias("n"), F.col("n").alias("asked")))
-    return both.groupBy(*names).agg(F.sum("n").alias("n"), F.sum("asked").alias("asked"))
+    rows = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    return rows.mapInArrow(run, "n_bytes long, texts binary").withColumn("block", F.monotonically_increasing_id())
 
 
-def _with_context(sequences: DataFrame, lower: DataFrame, discount: float) -> DataFrame:
-    """Sequences of docs with ``chance``: the discounted share of their context, whose rest goes by the chance without its first word.
+@dataclass(frozen=True)
+class _Sequences:
+    """Words, pairs and triples of a block.
 
-    lower: that chance, as ``lower``, and other columns, by the column that it shares with sequences.
+    codes: distinct and sorted, those of single words even; n: how often the block's part of the corpus has each;
+    first: where each text begins; words, pairs, triples: for each token, the place in codes of what ends with it.
     """
-    # Each use of sequences reads both counts, so that Spark counts once for all.
-    contexts = sequences.where("n > 0 and asked >= 0").groupBy("context").agg(F.sum("n").alias("all"), F.count("*").alias("kinds"))
-    own = (F.greatest(F.col("n") - discount, F.lit(0.0)) + discount * F.col("kinds") * F.col("lower")) / F.col("all")
-    return (sequences.where("asked > 0").join(contexts, "context", "left").join(lower, lower.columns[0])
-            .withColumn("chance", F.coalesce(own, "lower")))
-
 
-def _gains(corpus: DataFrame, docs: DataFrame, counts: DataFrame, whole: float, config: LanguageModelConfig) -> DataFrame:
-    """(context, pair, asked, gain) of all triples in docs: what context adds to the log probability of the last word."""
-    pairs = _count_sequences(corpus, docs, 2)
-    words = pairs.where("asked > 0 and n >= 0").select("word").distinct().join(counts, "word", "left")
-    words = words.select("word", ((F.coalesce("n", F.lit(0)) + config.smoothing) / 10**whole).alias("lower"))
-    pairs = _with_context(pairs, words, config.discount).select("pair", F.col("lower").alias("alone"), F.col("chance").alias("lower"))
-    triples = _with_context(_count_sequences(corpus, docs, 3), pairs, config.discount)
-    return triples.select("context", "pair", "asked", F.log10(F.col("chance") / F.col("alone")).alias("gain"))
+    codes: np.ndarray
+    n: np.ndarray
+    first: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    triples: np.ndarray
 
 
-def score_texts(docs: DataFrame, corpus: DataFrame, config: LanguageModelConfig = LanguageModelConfig()) -> DataFrame:
-    """Log10 probability of every text under a model of the corpus.
+def _sequences(texts: pa.RecordBatch) -> _Sequences:
+    found, first, at = [], [np.zeros(1, np.int64)], 0
+    for words in scan_words(texts.column(1)):
+        ends = words.first[1:] + np.arange(len(words.first) - 1)
+        found.append(np.insert(words.hash, words.first[1:], END))
+        first.append(ends + 1 + at)
+        at += len(found[-1])
+    tokens, first = np.concatenate(found), np.concatenate(first)
+
+    def before(values):
+        shifted = np.concatenate([[START], values[:-1]])
+        shifted[first[:-1]] = START
+        return shifted
+
+    pairs = mix(before(tokens) * _RATIO + tokens)
+    triples = mix(before(pairs) * _RATIO + pairs)
+    cut, one = np.uint64(64 - CODE_BITS), np.uint64(1)
+    codes = np.concatenate([tokens >> cut & ~one, pairs >> cut | one, triples >> cut | one])
+    order = np.argsort(codes)
+    codes = codes[order]
+    new = np.concatenate([[True], codes[1:] != codes[:-1]])
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    learn = np.repeat(np.asarray(texts.column(2).to_numpy(zero_copy_only=False), bool), np.diff(first))
+    codes = codes[new]
+    return _Sequences(codes, np.bincount(place, np.tile(learn, 3), len(codes)).astype(np.int64), first, *np.split(place, 3))
+
+
+def _sent(blocks: DataFrame, range_bits: int) -> DataFrame:
+    """(part, block, codes, n): the distinct sequences of each block, with a row for every range of codes."""
+    edges = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(CODE_BITS - range_bits)
 
-    docs: doc_id (long; rows with equal or null ids are scored apart) and text; corpus: text. Tokens are runs of
+    def run(batches):
+        for batch in batches:
+            for block, texts in zip(batch.column(0), batch.column(1), strict=True):
+                own = _sequences(_unpacked(texts.as_py()))
+                cuts = [*np.searchsorted(own.codes, edges).tolist(), len(own.codes)]
+                for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                    yield pa.RecordBatch.from_pydict({
+                        "part": pa.array([part], pa.int64()), "block": pa.array([block.as_py()], pa.int64()),
+                        "codes": pa.array([_pack_codes(own.codes[a:b])], pa.binary()), "n": pa.array([_packed(n=own.n[a:b])], pa.binary())})
+
+    return blocks.select("block", "texts").mapInArrow(run, "part long, block long, codes binary, n binary")
+
+
+def _add_up(sent: pa.Table) -> pa.Table:
+    """For each block, how often the others have its codes of one range, and the range's words in all and distinct ones."""
+    codes = [_unpack_codes(x.as_py()) for x in sent["codes"]]
+    cuts = np.cumsum([len(x) for x in codes])[:-1]
+    codes, own = np.concatenate(codes), np.concatenate([np.asarray(_unpacked(x.as_py()).column(0)) for x in sent["n"]])
+    others, total, distinct = np.zeros(len(codes), np.int64), 0, 0
+    if len(codes):
+        order = np.argsort(codes, kind="stable")  # merges the sorted runs
+        codes = codes[order]
+        new = np.concatenate([[True], codes[1:] != codes[:-1]])
+        n = np.add.reduceat(own[order], np.flatnonzero(new))
+        others[order] = n[np.cumsum(new) - 1]
+        others -= own
+        of_words = n[codes[new] & np.uint64(1) == 0]
+        total, distinct = int(of_words.sum()), int(np.count_nonzero(of_words))
+    rows = sent.num_rows
+    return pa.table({"block": sent["block"], "part": sent["part"], "others": pa.array([_packed(n=x) for x in np.split(others, cuts)], pa.binary()),
+                     "total": np.full(rows, total), "distinct": np.full(rows, distinct)})
+
+
+def _walk(texts: pa.RecordBatch, others: np.ndarray, total: int, distinct: int, config: LanguageModelConfig) -> dict[str, object]:
+    """Scores of a block's texts, from the arcs that they take."""
+    own = _sequences(texts)
+    n = own.n + others
+    starts = int(n[own.words[own.first[1] - 1]])  # every text has one end, and one start
+
+    def arcs(longer, state, shorter):
+        """Chance of each token after a state: its own arc, or the failure arc and what follows from there."""
+        seen = np.concatenate([[starts], n[state[:-1]]])
+        seen[own.first[:-1]] = starts
+        fail = config.prior / (seen + config.prior)
+        return n[longer] / (seen + config.prior) + fail * shorter
+
+    alone = (n[own.words] + config.smoothing) / (total + config.smoothing * (distinct + 1))
+    chance = arcs(own.triples, own.pairs, arcs(own.pairs, own.words, alone))
+    begin = own.first[:-1]
+    return {"doc_id": texts.column(0), "n_tokens": np.diff(own.first), "n_known": np.add.reduceat(n[own.words] > 0, begin, dtype=np.int64),
+            "train_tokens": np.full(len(begin), total), "base_score": np.add.reduceat(np.log10(alone), begin), "score": np.add.reduceat(np.log10(chance), begin)}
+
+
+def score_texts(docs: DataFrame, config: LanguageModelConfig = LanguageModelConfig()) -> DataFrame:
+    """Log10 probability of every text under a model of those marked for learning.
+
+    docs: doc_id (long; rows with equal or null ids are scored apart), text, and learn, a
+    boolean that is true for texts of the corpus (null: false). Tokens are runs of
     characters other than ASCII white space, A-Z in lower case, and one end for each
     text; a null text is empty. A token without context has the probability
     (c + 0.1) / (N + 0.1 * (V + 1)) with its count c, all N and the V distinct tokens.
-    After a context that the corpus has C times with K continuations, it has
-    (max(c - 0.5, 0) + 0.5 * K * p) / C, where p is its probability after the shorter one.
+    After a context that the corpus has C times, c times with this token, it has
+    (c + 2 * p) / (C + 2), where p is its probability after the context without its
+    first word.
 
     Returns doc_id, n_tokens, n_known (tokens that the corpus has), train_tokens (N),
     base_score (without context) and score. Over an empty corpus every token has
     probability 1. No documents give no rows.
     """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    counts = _count_words(corpus).checkpoint()
-    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    common = counts.where(F.col("n") >= max(1.0, config.word_share * total)).toArrow()
-    names, n = np.asarray(common["word"]).view(np.uint64), np.asarray(common["n"])
-    order = np.argsort(names)
-    names, n = names[order], n[order]
-    whole = np.log10(total + config.smoothing * (distinct + 1))
-    logs = np.log10(n + config.smoothing) - whole
-
-    model = spark.sparkContext.broadcast((names, logs))
-
-    def run(batches):
-        names, logs = model.value
-        for batch in batches:
-            n_tokens, known, base, rare, pairs = ([np.zeros(0, kind)] for kind in (np.int64, np.int64, float, np.uint64, np.uint64))
-            for tokens, first in _tokens(batch.column(1)):
-                at = _positions(names, tokens)
-                in_table = at >= 0
-                n_tokens.append(np.diff(first))
-                known.append(np.add.reduceat(in_table, first[:-1], dtype=np.int64))
-                base.append(np.add.reduceat(np.where(in_table, logs[at], 0.0) if len(logs) else np.zeros(len(at)), first[:-1]))
-                rare.append(tokens[~in_table])
-                pairs.append(_pair_codes(tokens, first)[1])
-            n_tokens, known, base, rare, pairs = (np.concatenate(x) for x in (n_tokens, known, base, rare, pairs))
-            lists = [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), x.view(np.int64)) for n, x in ((n_tokens - known, rare), (n_tokens, pairs))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, (n_tokens, known, base)), *lists], ["doc_id", "n_tokens", "n_known", "base", "rare", "pairs"])
-
-    walked = (docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, n_known long, base double, rare array<long>, pairs array<long>")
-              .withColumn("row", F.monotonically_increasing_id()).checkpoint())
-    # Words outside the table of common ones find their counts by a join.
-    others = counts.where(F.col("n") < max(1.0, config.word_share * total))
-    met = (walked.select("row", F.explode("rare").alias("word")).join(others, "word", "left").groupBy("row")
-           .agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + config.smoothing) - float(whole)).alias("more")))
-    # So do triples; every task gets the most common ones.
-    gains = _gains(corpus, docs, counts, float(whole), config).checkpoint()
-    often = F.col("asked") >= config.state_share * int(walked.agg(F.sum("n_tokens")).first()[0] or 0)
-    common = F.broadcast(gains.where(often).drop("asked"))
-    before = F.concat(F.array(F.lit(int(START)).cast("long")), F.slice("pairs", 1, F.size("pairs") - 1))
-    places = walked.select("row", F.explode(F.arrays_zip(before.alias("context"), F.col("pairs").alias("pair"))).alias("at")).select("row", "at.context", "at.pair")
-    key = ["context", "pair"]
-    gained = places.join(common, key).select("row", "gain").unionByName(
-        places.join(common, key, "left_anti").join(gains.where(~often).drop("asked"), key).select("row", "gain"))
-    context = gained.groupBy("row").agg(F.sum("gain").alias("context"))
-    base = F.col("base") + F.coalesce("more", F.lit(0.0))
-    return (walked.drop("rare", "pairs").join(met, "row", "left").join(context, "row", "left")
-            .select("doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                    base.alias("base_score"), (base + F.coalesce("context", F.lit(0.0))).alias("score")))
+    ensure_checkpoint_dir(docs.sparkSession)
+    blocks = _blocks(docs, config.block_bytes).checkpoint()
+    size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    range_bits = max(0, (size // config.range_bytes).bit_length())
+    counts = _sent(blocks, range_bits).groupBy("part").applyInArrow(_add_up, "block long, part long, others binary, total long, distinct long")
+
+    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        counts = counts.sort_by("part")
+        others = np.concatenate([np.asarray(_unpacked(x.as_py()).column(0)) for x in counts["others"]])
+        total, distinct = (int(np.asarray(counts[x]).sum()) for x in ("total", "distinct"))
+        return pa.table(_walk(_unpacked(texts["texts"][0].as_py()), others, total, distinct, config))
+
+    return (blocks.select("block", "texts").groupBy("block").cogroup(counts.groupBy("block"))
+            .applyInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -82,7 +82,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a word model of nine tenths of them."""
     docs = _table(spark, folder, "documents")
-    scores = language_model.score_texts(docs, docs.where(~in_fold("doc_id", 10)))
+    scores = language_model.score_texts(docs.select("doc_id", "text", (~in_fold("doc_id", 10)).alias("learn")))
     return scores.select("doc_id", in_fold("doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
