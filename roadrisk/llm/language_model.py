@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadrisk.llm.textscan import chunks, mix, scan_words, text_bytes
-from roadrisk.session import ensure_checkpoint_dir
 
 END, START = np.uint64(1), np.uint64(2)
 CODE_BITS = 56
@@ -56,19 +55,23 @@ def _unpacked(data: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(data).read_next_batch()
 
 
-def _pack_codes(codes: np.ndarray) -> bytes:
-    """Sorted codes by their gaps, byte by byte, so that leading zeros take no room."""
-    gaps = np.diff(codes, prepend=np.uint64(0))
-    return _packed(gaps=np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 8).T).ravel())
+def _pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers from 0 on, with each of their bytes in a column of its own, which compresses far better."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8)
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    return _packed(**{str(k): np.ascontiguousarray(planes[:, k]) for k in range(max(width, 1))})
 
 
-def _unpack_codes(data: bytes) -> np.ndarray:
-    planes = np.asarray(_unpacked(data).column(0)).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+def _unpack_numbers(data: bytes) -> np.ndarray:
+    columns = _unpacked(data).columns
+    planes = np.zeros((len(columns[0]), 8), np.uint8)
+    for k, column in enumerate(columns):
+        planes[:, k] = column
+    return planes.view(np.uint64).ravel()
 
 
 def _blocks(docs: DataFrame, size: int) -> DataFrame:
-    """(block, n_bytes, texts): documents packed together, about ``size`` bytes of text each."""
+    """(block, texts): documents packed together, about ``size`` bytes of text each."""
 
     def run(batches):
         for batch in batches:
@@ -76,10 +79,10 @@ def _blocks(docs: DataFrame, size: int) -> DataFrame:
             for rows in chunks(offsets, size):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 texts = _packed(doc_id=part.column(0), text=part.column(1), learn=part.column(2))
-                yield pa.RecordBatch.from_pydict({"n_bytes": [int(offsets[rows.stop] - offsets[rows.start])], "texts": pa.array([texts], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"texts": pa.array([texts], pa.binary())})
 
     rows = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    return rows.mapInArrow(run, "n_bytes long, texts binary").withColumn("block", F.monotonically_increasing_id())
+    return rows.mapInArrow(run, "texts binary").select(F.monotonically_increasing_id().alias("block"), "texts")
 
 
 @dataclass(frozen=True)
@@ -127,7 +130,7 @@ def _sequences(texts: pa.RecordBatch) -> _Sequences:
 
 
 def _sent(blocks: DataFrame, range_bits: int) -> DataFrame:
-    """(part, block, codes, n): the distinct sequences of each block, with a row for every range of codes."""
+    """(part, block, gaps, n): the gaps between sorted codes of each block, with a row for every range of codes."""
     edges = np.arange(1 << range_bits, dtype=np.uint64) << np.uint64(CODE_BITS - range_bits)
 
     def run(batches):
@@ -138,16 +141,16 @@ def _sent(blocks: DataFrame, range_bits: int) -> DataFrame:
                 for part, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([part], pa.int64()), "block": pa.array([block.as_py()], pa.int64()),
-                        "codes": pa.array([_pack_codes(own.codes[a:b])], pa.binary()), "n": pa.array([_packed(n=own.n[a:b])], pa.binary())})
+                        "gaps": pa.array([_pack_numbers(np.diff(own.codes[a:b], prepend=np.uint64(0)))], pa.binary()), "n": pa.array([_pack_numbers(own.n[a:b])], pa.binary())})
 
-    return blocks.select("block", "texts").mapInArrow(run, "part long, block long, codes binary, n binary")
+    return blocks.mapInArrow(run, "part long, block long, gaps binary, n binary")
 
 
 def _add_up(sent: pa.Table) -> pa.Table:
     """For each block, how often the others have its codes of one range, and the range's words in all and distinct ones."""
-    codes = [_unpack_codes(x.as_py()) for x in sent["codes"]]
+    codes = [np.cumsum(_unpack_numbers(x.as_py()), dtype=np.uint64) for x in sent["gaps"]]
     cuts = np.cumsum([len(x) for x in codes])[:-1]
-    codes, own = np.concatenate(codes), np.concatenate([np.asarray(_unpacked(x.as_py()).column(0)) for x in sent["n"]])
+    codes, own = np.concatenate(codes), np.concatenate([_unpack_numbers(x.as_py()).view(np.int64) for x in sent["n"]])
     others, total, distinct = np.zeros(len(codes), np.int64), 0, 0
     if len(codes):
         order = np.argsort(codes, kind="stable")  # merges the sorted runs
@@ -159,7 +162,7 @@ def _add_up(sent: pa.Table) -> pa.Table:
         of_words = n[codes[new] & np.uint64(1) == 0]
         total, distinct = int(of_words.sum()), int(np.count_nonzero(of_words))
     rows = sent.num_rows
-    return pa.table({"block": sent["block"], "part": sent["part"], "others": pa.array([_packed(n=x) for x in np.split(others, cuts)], pa.binary()),
+    return pa.table({"block": sent["block"], "part": sent["part"], "others": pa.array([_pack_numbers(x) for x in np.split(others, cuts)], pa.binary()),
                      "total": np.full(rows, total), "distinct": np.full(rows, distinct)})
 
 
@@ -199,17 +202,17 @@ def score_texts(docs: DataFrame, config: LanguageModelConfig = LanguageModelConf
     base_score (without context) and score. Over an empty corpus every token has
     probability 1. No documents give no rows.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    blocks = _blocks(docs, config.block_bytes).checkpoint()
-    size = blocks.agg(F.sum("n_bytes")).first()[0] or 0
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # Both uses of blocks read this one exchange, which already groups them for the walk.
+    blocks = _blocks(docs, config.block_bytes).repartition("block")
     range_bits = max(0, (size // config.range_bytes).bit_length())
     counts = _sent(blocks, range_bits).groupBy("part").applyInArrow(_add_up, "block long, part long, others binary, total long, distinct long")
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         counts = counts.sort_by("part")
-        others = np.concatenate([np.asarray(_unpacked(x.as_py()).column(0)) for x in counts["others"]])
+        others = np.concatenate([_unpack_numbers(x.as_py()).view(np.int64) for x in counts["others"]])
         total, distinct = (int(np.asarray(counts[x]).sum()) for x in ("total", "distinct"))
         return pa.table(_walk(_unpacked(texts["texts"][0].as_py()), others, total, distinct, config))
 
-    return (blocks.select("block", "texts").groupBy("block").cogroup(counts.groupBy("block"))
+    return (blocks.groupBy("block").cogroup(counts.groupBy("block"))
             .applyInArrow(score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
