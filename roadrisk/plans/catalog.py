@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from roadrisk.plans import claims, dashboard, evaluation, features, modeling, portfolio, refresh
+from roadrisk.plans import claims, dashboard, evaluation, features, modeling, portfolio, refresh, reviews
 from roadrisk.streaming import ingest as streaming
 
 QUERIES = {
@@ -10,6 +10,9 @@ QUERIES = {
     "trip_claim_pricing": claims.trip_claim_pricing,
     "claim_forecast": claims.claim_forecast,
     "accident_map": claims.accident_map,
+    "claim_dossiers": reviews.claim_dossiers,
+    "weekly_driver_feedback": reviews.weekly_driver_feedback,
+    "rating_plan_comparison": reviews.rating_plan_comparison,
     "driver_premium_dashboard": dashboard.driver_premium_dashboard,
     "behavior_flags": dashboard.behavior_flags,
     "behavior_summary": dashboard.behavior_summary,
