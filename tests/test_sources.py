@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from roadrisk.operators.cleaning import valid_speed_rows
 from roadrisk.plans import dashboard
-from roadrisk.sources.tables import POINTS, SCHEMAS, conform
+from roadrisk.sources.tables import POINTS, SCHEMAS, conform, read_points
 
 from helpers import assert_same_rows
 
@@ -54,3 +57,10 @@ def test_approximate_ingest_keeps_rows(spark, small_dir):
     exact = ingest_points(spark, small_dir)
     approx = ingest_points(spark, small_dir, approximate=True)
     assert exact.count() == approx.count()
+
+
+def test_cleaning_brings_the_points_of_a_trip_together(spark, small_dir):
+    """So that later sums by trip and driver shuffle a row for each trip, not for each point."""
+    rows = valid_speed_rows(read_points(spark, small_dir).repartition(8))
+    places = rows.groupBy("user_id", "trip_id", "hour").agg(F.countDistinct(F.spark_partition_id()).alias("n"))
+    assert places.filter("n > 1").isEmpty() and rows.count() == rows.distinct().count()
