@@ -145,8 +145,10 @@ def claim_forecast(spark: SparkSession, base_dir: str, cutoff: str = "2026-05-01
               .withColumn("month", F.months_between(F.trunc("day", "month"), start).cast("int"))
               .join(claims, "trip_id", "left").checkpoint())
 
-    known = rows.join(months.filter(F.col("month") < 0).select("trip_id"), "trip_id", "left_semi")
-    trips = agg_ops.trip_summary(clean_ops.clean_points(known)).drop("user_id").join(months.select("trip_id", "user_id", "month"), "trip_id")
+    # These rows are distinct already: only their own bounds are still to be applied.
+    known = write_and_reload(spark, rows.join(months.filter(F.col("month") < 0).select("trip_id"), "trip_id", "left_semi"), work_path(spark, "known_points"))
+    clean = clean_ops.apply_caps(known, clean_ops.point_caps(known))
+    trips = agg_ops.trip_summary(clean).drop("user_id").join(months.select("trip_id", "user_id", "month"), "trip_id")
     driving = trips.filter(F.col("month").isin(-2, -1)).groupBy("user_id", "month").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("miles").alias("miles"), F.avg("over_limit_share").alias("over_limit"),
         F.avg("brake_share").alias("brakes"), F.avg("speed_mean").alias("speed"), F.avg("speed_std").alias("speed_spread"),
