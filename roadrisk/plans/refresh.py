@@ -30,7 +30,7 @@ from roadrisk.plans.features import driver_feature_frame
 from roadrisk.plans.modeling import PROFILE_COLUMNS, quote_scored, train_bundle
 from roadrisk.plans.portfolio import DEFAULT_QUOTED_AT
 from roadrisk.sources.point_store import PointStore, replace_batch, utc_day
-from roadrisk.sources.sinks import write_table
+from roadrisk.sources.sinks import write_and_reload, write_table
 from roadrisk.sources.tables import Tables, strip_id
 from roadrisk.session import work_path
 
@@ -91,10 +91,12 @@ class FeatureStore:
             table = driver_feature_frame(self.spark, self.base_dir, clean, self.cfg)
         else:
             # New points can move a trip's claims between the drivers who share the trip.
-            trips = batch.select(strip_id("trip_id").alias("trip_id")).distinct()
+            # Both lists are written, so that Spark knows how short they are and leaves all points where they lie.
+            trips = write_and_reload(self.spark, batch.select(strip_id("trip_id").alias("trip_id")).distinct(), work_path(self.spark, "batch_trips"))
             sharing = clean.join(trips, "trip_id", "left_semi").select("user_id")
             affected = (batch.select(strip_id("user_id").alias("user_id")).unionByName(sharing)
                         .filter(F.col("user_id").isNotNull()).distinct())
+            affected = write_and_reload(self.spark, affected, work_path(self.spark, "batch_drivers"))
             fresh = driver_feature_frame(self.spark, self.base_dir,
                                          clean.join(affected, "user_id", "left_semi"), self.cfg, clean)
             table = current.join(affected, "user_id", "left_anti").unionByName(fresh)

@@ -24,7 +24,7 @@ def utc_day(ts: Column) -> Column:
 
 def replace_batch(rows: DataFrame, path: str, *folders: str) -> None:
     """Write rows into the folders that they name, each of which is replaced; so a repeated batch does no harm."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).option("compression", "zstd").parquet(path)
 
 
 class PointStore:
@@ -42,8 +42,8 @@ class PointStore:
     def add(self, points: DataFrame, batch: str) -> DataFrame:
         """Store those points that no other batch has brought, and return them. The same batch may be added again."""
         fresh = points.select(*POINT_COLUMNS).distinct().withColumn("day", F.coalesce(utc_day(F.col("recorded_at")).cast("string"), F.lit(UNDATED)))
-        fresh = fresh.checkpoint()
         if path_exists(self.spark, self.path):
+            fresh = fresh.checkpoint()
             days = [x.day for x in fresh.select("day").distinct().collect()]
             known = self._stored().filter(F.col("day").isin(days) & (F.col("batch") != batch))
             fresh = fresh.subtract(known.select(*fresh.columns))
