@@ -57,6 +57,16 @@ def test_forecast_knows_nothing_of_what_comes_after(spark, small_dir, tmp_path):
     assert sum(x.claimed for x in again.values()) > sum(x.claimed for x in found.values())
 
 
+def test_forecast_drops_duplicates_once(spark, small_dir, monkeypatch):
+    """``clean_points`` would shuffle and write rows that are distinct already."""
+
+    def refuse(*_):
+        raise AssertionError("distinct points were cleaned from the start")
+
+    monkeypatch.setattr(claims.clean_ops, "clean_points", refuse)
+    assert not claims.claim_forecast(spark, small_dir, cfg=QUICK).isEmpty()
+
+
 def test_map_levels_add_up(spark, small_dir):
     cells = claims.accident_map(spark, small_dir)
     base = cells.filter("level = 0").select("lat_cell", "lon_cell", "points", "drivers")

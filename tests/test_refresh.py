@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.plans.features import build_driver_features
 from roadrisk.plans.refresh import FeatureStore, daily_batches
+from roadrisk.sources.point_store import PointStore
 from roadrisk.sources.tables import Tables
 
 
@@ -36,3 +37,15 @@ def test_merge_equals_rebuild_and_is_idempotent(spark, small_dir):
     _close(once, twice, full.columns)
     _close(once, full, full.columns)
     assert once.filter(F.col("n_trips") < 5).count() == 0
+
+
+def test_first_batch_is_stored_without_a_copy(spark, small_dir, tmp_path, monkeypatch):
+    """The largest batch of a store has nothing to be compared with."""
+    points = Tables(spark, small_dir).trip_points
+
+    def refuse(*_):
+        raise AssertionError("all points were copied")
+
+    monkeypatch.setattr(type(points), "checkpoint", refuse)
+    stored = PointStore(spark, f"{tmp_path}/points").add(points, "history")
+    assert stored.count() == points.distinct().count()

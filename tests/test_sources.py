@@ -62,5 +62,9 @@ def test_approximate_ingest_keeps_rows(spark, small_dir):
 def test_cleaning_brings_the_points_of_a_trip_together(spark, small_dir):
     """So that later sums by trip and driver shuffle a row for each trip, not for each point."""
     rows = valid_speed_rows(read_points(spark, small_dir).repartition(8))
-    places = rows.groupBy("user_id", "trip_id", "hour").agg(F.countDistinct(F.spark_partition_id()).alias("n"))
-    assert places.filter("n > 1").isEmpty() and rows.count() == rows.distinct().count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        places = rows.select("user_id", "trip_id", "hour", F.spark_partition_id().alias("place")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len({tuple(x) for x in places}) == len({tuple(x)[:3] for x in places}) and len({x.place for x in places}) > 1
