@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from roadrisk.functions import percentiles
+from roadrisk.operators import boosting
 from roadrisk.operators.boosting import BoostConfig, BoostedModel, fit_boosted
 
 
@@ -88,3 +89,29 @@ def test_models_grown_together_equal_those_grown_apart(spark):
     # Rows outside a model's part never change it.
     other = df.withColumn("label", F.when(F.col("key") % 3 == 0, 1 - F.col("label")).otherwise(F.col("label")))
     assert fit_boosted(other, {0: models[0]})[0].trees == apart[0].trees
+
+
+def test_only_the_smaller_of_two_siblings_is_added_up():
+    rng = np.random.default_rng(8)
+    bins, y = rng.integers(0, 64, (3, 900)), rng.normal(size=900)
+    config = BoostConfig(depth=4, feature_share=1.0, loss="squared")
+    growth, open_ = boosting._Growth(3, 0, config), 900
+    for level in range(config.depth):
+        node = growth.tree.place(bins.T, level)
+        place = growth.places(node)
+        rows = np.flatnonzero(place >= 0)
+        assert len(rows) <= open_ / (2 if level else 1)
+        growth.split(boosting._sums(bins[:, rows], place[rows], y[rows], np.ones(len(rows)), len(growth.wanted)))
+        open_ = int((growth.tree.feature[node[node >= 2**level - 1]] >= 0).sum())
+    # The sums taken from the parents give each leaf the mean of all its rows.
+    node = growth.tree.place(bins.T, config.depth)
+    for k in np.unique(node):
+        own = y[node == k]
+        assert growth.tree.value[k] == pytest.approx(-config.step * own.sum() / (len(own) + config.penalty))
+
+
+def test_margins_are_kept_between_rounds(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_HELD", 3)
+    df, _, _ = _rows(spark, 200, 6)
+    models = {f: (F.col("key") % 2 == f, BoostConfig(rounds=8 - 4 * f, depth=2, step=0.2)) for f in range(2)}
+    assert fit_boosted(df.repartition(3), models, most_cells=0) == fit_boosted(df, models)
