@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadrisk.config import LabelConfig, ModelConfig
@@ -100,3 +101,19 @@ def test_absent_and_empty_tables_give_the_same_scores(spark, small_dir, tmp_path
     (a, skipped), (b, also) = (delivered_features(spark, f"{tmp_path}/{kind}") for kind in ("absent", "empty"))
     assert skipped == also == list(FROM_TABLE) and a.columns == b.columns and a.count() == b.count() == feats.count()
     assert set(a.columns) >= {"user_id", "vehicle_id", "n_trips", "hard_brake_rate"} and "claim_rate" not in a.columns
+
+
+@pytest.mark.parametrize("job", [modeling.score_drivers, modeling.rescore_from_bundle, modeling.score_and_quote])
+def test_scoring_builds_features_once_for_training_too(spark, monkeypatch, tmp_path, job):
+    built, given = [], []
+
+    def train(spark, base_dir, cfg, features=None):
+        given.append(features)
+        raise InterruptedError
+
+    monkeypatch.setattr(modeling, "_features", lambda *_: built.append("features") or built[-1])
+    monkeypatch.setattr(modeling, "_bundle_note", lambda *_: f"{tmp_path}/none")
+    monkeypatch.setattr(modeling, "_train_anew", train)
+    with pytest.raises(InterruptedError):
+        job(spark, str(tmp_path))
+    assert built == given == ["features"]
