@@ -143,10 +143,14 @@ def refresh_quotes(spark: SparkSession, store: FeatureStore, batch: DataFrame, b
 
 def daily_risk_refresh(spark: SparkSession, base_dir: str, cfg: ModelConfig = ModelConfig(),
                        out_dir: str | None = None) -> DataFrame:
-    """Daily job: merge the last day's uploads, refresh features, rescore and requote."""
+    """Daily job: merge the last day's uploads, refresh features, rescore and requote.
+
+    The merged feature table covers all points received, so without saved models they are
+    trained from it; the points are not aggregated once more for that.
+    """
     out_dir = out_dir or work_path(spark, "daily_refresh")
-    bundle_dir = train_bundle(spark, base_dir, cfg)
     store = FeatureStore(spark, f"{out_dir}/store", base_dir)
     history, today, day = daily_batches(Tables(spark, base_dir).trip_points)
     store.merge(history, "history")
+    bundle_dir = train_bundle(spark, base_dir, cfg, features=store.merge(today, f"day-{day}"))
     return refresh_quotes(spark, store, today, f"day-{day}", bundle_dir, out_dir)

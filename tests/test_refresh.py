@@ -5,8 +5,10 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from roadrisk.plans import refresh
 from roadrisk.plans.features import build_driver_features
 from roadrisk.plans.refresh import FeatureStore, daily_batches
 from roadrisk.sources.point_store import PointStore
@@ -49,3 +51,19 @@ def test_first_batch_is_stored_without_a_copy(spark, small_dir, tmp_path, monkey
     monkeypatch.setattr(type(points), "checkpoint", refuse)
     stored = PointStore(spark, f"{tmp_path}/points").add(points, "history")
     assert stored.count() == points.distinct().count()
+
+
+def test_daily_refresh_trains_from_the_merged_table(spark, small_dir, tmp_path, monkeypatch):
+    """Without saved models, points are not aggregated a second time for the training."""
+    given = []
+
+    def train(spark, base_dir, cfg, features=None):
+        given.append(features)
+        raise InterruptedError
+
+    monkeypatch.setattr(refresh, "train_bundle", train)
+    with pytest.raises(InterruptedError):
+        refresh.daily_risk_refresh(spark, small_dir, out_dir=str(tmp_path))
+    full = build_driver_features(spark, small_dir)
+    assert given[0].dtypes == full.dtypes
+    _close(given[0], full, full.columns)
