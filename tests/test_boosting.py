@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadrisk.functions import percentiles
 from roadrisk.operators import boosting
-from roadrisk.operators.boosting import BoostConfig, BoostedModel, fit_boosted
+from roadrisk.operators.boosting import BoostConfig, BoostedModel, fit_boosted, leaves_reached
 
 
 @pytest.mark.parametrize("few", [0, 50_000])
@@ -115,3 +115,13 @@ def test_margins_are_kept_between_rounds(spark, monkeypatch):
     df, _, _ = _rows(spark, 200, 6)
     models = {f: (F.col("key") % 2 == f, BoostConfig(rounds=8 - 4 * f, depth=2, step=0.2)) for f in range(2)}
     assert fit_boosted(df.repartition(3), models, most_cells=0) == fit_boosted(df, models)
+
+
+@pytest.mark.parametrize("kind", [np.float64, np.uint8])
+def test_rows_reach_their_leaf_at_any_depth(kind):
+    """Nodes 1, 3 and 4 are leaves; the highest value there is goes right at inner nodes and stays in leaves."""
+    most = np.inf if kind is np.float64 else 255
+    values = np.array([[1, most], [5, 2], [5, 3], [most, most]], kind)
+    feature, cut, left = np.array([0, -1, 1, -1, -1]), np.array([4, 0, 2, 0, 0], kind), np.array([1, 0, 3, 0, 0])
+    assert leaves_reached(values, feature, cut, left, feature >= 0).tolist() == [1, 3, 4, 4]
+    assert leaves_reached(values, feature[1:2], cut[1:2], left[1:2], feature[1:2] >= 0).tolist() == [0] * 4
