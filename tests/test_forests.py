@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
@@ -70,3 +73,20 @@ def test_training_holds_forests_in_a_few_bytes_a_node_and_fits_them_in_few_jobs(
     assert len(fitted) == 13 and len(tracker.getJobIdsForGroup("forests")) < 40
     nodes = sum(len(cut) for _, cut, _ in fitted[f"{mdl.FOLD}_all", 0].trees)
     assert sum(len(part) for tree in fitted[f"{mdl.FOLD}_all", 0].trees for part in tree) < 6 * nodes
+
+
+def test_families_of_trees_grow_side_by_side(spark, monkeypatch):
+    """Each family waits here until the other has begun too."""
+    both = Barrier(2, timeout=20)
+
+    def grow(name, rows, parts, cfg):
+        both.wait()
+        return {x: name for x in parts}
+
+    monkeypatch.setattr(mdl, "_fit_trees", grow)
+    monkeypatch.setattr(mdl, "_fit_fold", lambda train, column, f, name, cfg, base=None: (base, f))
+    cfg = ModelConfig(folds=2, calibration_folds=3, inner_calibration_folds=2)
+    with ThreadPoolExecutor(4) as pool:
+        fitted = mdl.fit_calibrated(None, cfg, ["logreg", "rf", "xgb"], pool)
+    assert len(fitted) == 9 and fitted["rf", "_fold_all"].pairs == [("rf", 0), ("rf", 1), ("rf", 2)]
+    assert fitted["xgb", "_fold_1"].pairs == [("xgb", 0), ("xgb", 1)] and fitted["logreg", "_fold_0"].pairs == [(None, 0), (None, 1)]
