@@ -29,6 +29,26 @@ def test_percentiles_equal_linear_interpolation(spark, monkeypatch, few):
     assert found["e"] == [None] * 6 and found["f"] == [7.0] * 6
 
 
+def test_percentiles_of_many_columns_bring_few_counts_into_the_session(spark, monkeypatch):
+    monkeypatch.setattr(percentiles, "FEW", 1000)
+    monkeypatch.setattr(percentiles, "MOST_COUNTS", 16_000, raising=False)
+    brought, count = [], percentiles._counts
+
+    def counted(*args):
+        found = count(*args)
+        brought.append(sum(len(own[0]) if isinstance(own, tuple) else len(own) for own in found))
+        return found
+
+    monkeypatch.setattr(percentiles, "_counts", counted)
+    x = np.random.default_rng(5).normal(size=(20_000, 6))
+    df = spark.createDataFrame(x.tolist(), [f"c{i}" for i in range(6)])
+    probs = [k / 40 for k in range(1, 40)]
+    found = percentiles.exact_percentiles_of(df, df.columns, probs)
+    assert max(brought) <= 16_000
+    for i, c in enumerate(df.columns):
+        assert np.allclose(found[c], np.quantile(x[:, i], probs), rtol=1e-12, atol=0)
+
+
 def plain_boosting(x: list[list[float]], y: list[float], config: BoostConfig) -> list[float]:
     """Probabilities after boosting with every possible cut tried in turn, without sampling."""
     margin = [0.0] * len(y)
