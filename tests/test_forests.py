@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from threading import Barrier
+from threading import Barrier, Event
 
 import numpy as np
 import pytest
@@ -90,3 +90,24 @@ def test_families_of_trees_grow_side_by_side(spark, monkeypatch):
         fitted = mdl.fit_calibrated(None, cfg, ["logreg", "rf", "xgb"], pool)
     assert len(fitted) == 9 and fitted["rf", "_fold_all"].pairs == [("rf", 0), ("rf", 1), ("rf", 2)]
     assert fitted["xgb", "_fold_1"].pairs == [("xgb", 0), ("xgb", 1)] and fitted["logreg", "_fold_0"].pairs == [(None, 0), (None, 1)]
+
+
+def test_trees_are_calibrated_while_another_family_still_grows(monkeypatch):
+    """The forests here end only after boosted trees were calibrated."""
+    calibrated = Event()
+
+    def grow(name, rows, parts, cfg):
+        assert name != "rf" or calibrated.wait(20)
+        return {x: name for x in parts}
+
+    def calibrate(train, column, f, name, cfg, base=None):
+        if name == "xgb":
+            calibrated.set()
+        return base, f
+
+    monkeypatch.setattr(mdl, "_fit_trees", grow)
+    monkeypatch.setattr(mdl, "_fit_fold", calibrate)
+    cfg = ModelConfig(folds=2, calibration_folds=3, inner_calibration_folds=2)
+    with ThreadPoolExecutor(4) as pool:
+        fitted = mdl.fit_calibrated(None, cfg, ["rf", "xgb"], pool)
+    assert fitted["rf", "_fold_all"].pairs == [("rf", 0), ("rf", 1), ("rf", 2)]
