@@ -111,3 +111,14 @@ def test_trees_are_calibrated_while_another_family_still_grows(monkeypatch):
     with ThreadPoolExecutor(4) as pool:
         fitted = mdl.fit_calibrated(None, cfg, ["rf", "xgb"], pool)
     assert fitted["rf", "_fold_all"].pairs == [("rf", 0), ("rf", 1), ("rf", 2)]
+
+
+def test_regression_of_a_small_table_takes_one_task_a_step(spark, rows):
+    tracker, df = spark.sparkContext.statusTracker(), rows[0].repartition(12).checkpoint()
+    spark.sparkContext.setJobGroup("regression", "")
+    model = mdl._fit_with_spark(df, "logreg", ModelConfig())
+    spark.sparkContext.setJobGroup("others", "")
+    stages = [tracker.getStageInfo(i) for j in tracker.getJobIdsForGroup("regression") for i in tracker.getJobInfo(j).stageIds]
+    steps = [x.numTasks for x in stages if x is not None and "treeAggregate" in x.name]
+    assert steps and max(steps) == 1
+    assert abs(model.coefficients[0]) > 1 > abs(model.coefficients[1])
